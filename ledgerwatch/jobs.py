@@ -9,6 +9,7 @@ is one lazy plan, so Catalyst prunes columns and pushes filters through all of i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import cleaning, profiling, scoring
 from ledgerwatch.operators.activity import daily_activity as _daily_activity
@@ -234,3 +235,48 @@ def amount_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def busiest_senders_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Senders holding a large share of all facts."""
     return profiling.busiest_senders_approx(transaction_fact(spark, tables_dir))
+
+
+def land_bronze(spark: SparkSession, tables_dir: str, mode: str = "full", folder_date: str | None = None) -> DataFrame:
+    """Transaction feed lines parsed by position into bronze rows (full load by
+    default, or one daily folder)."""
+    from ledgerwatch.sources import feeds
+    from ledgerwatch.sources.tables import read_ledger_lines
+
+    rows, _ = feeds.land_bronze(read_ledger_lines(spark, tables_dir), mode, folder_date)
+    return rows
+
+
+def read_feeds_by_header(spark: SparkSession, tables_dir: str, prefix: str = "raw/") -> DataFrame:
+    """Feed files read by their own headers into canonical text columns."""
+    from ledgerwatch.sources import feeds
+    from ledgerwatch.sources.tables import read_ledger_lines
+
+    rows, _, _ = feeds.read_feeds_by_header(read_ledger_lines(spark, tables_dir), prefix)
+    return rows
+
+
+# Column profiled by default: the event time, the field most often malformed.
+PROFILE_COLUMN = "Timestamp"
+
+
+def csv_column_profile(spark: SparkSession, tables_dir: str, column: str = PROFILE_COLUMN) -> DataFrame:
+    """Per-file profile of one named CSV column."""
+    from ledgerwatch.sources import feeds
+    from ledgerwatch.sources.tables import read_ledger_lines
+
+    return feeds.csv_column_profile(read_ledger_lines(spark, tables_dir), column)
+
+
+def read_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw folder's CSV files read with headers and inferred types. The files are
+    first written out from the line table to a fresh folder below the shared folder."""
+    from ledgerwatch.session import new_work_dir
+    from ledgerwatch.sources import feeds
+    from ledgerwatch.sources.tables import read_ledger_lines
+
+    lines = read_ledger_lines(spark, tables_dir).filter(
+        F.col("file_path").startswith("raw/") & F.col("file_path").endswith(".csv")
+    )
+    folder = feeds.write_feed_files(lines, new_work_dir(spark, "raw-feeds"))
+    return feeds.read_csv_inferred(spark, folder)
