@@ -280,3 +280,33 @@ def read_csv_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     folder = feeds.write_feed_files(lines, new_work_dir(spark, "raw-feeds"))
     return feeds.read_csv_inferred(spark, folder)
+
+
+def rolling_distinct_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct counterparties per account over 7, 30 and 90 days."""
+    from ledgerwatch.operators.distinct import rolling_distinct_counterparties as run
+
+    return run(transaction_fact(spark, tables_dir))
+
+
+def approx_rolling_distinct_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based distinct counterparties per account over 7, 30 and 90 days."""
+    from ledgerwatch.operators.distinct import approx_rolling_distinct_counterparties as run
+
+    return run(transaction_fact(spark, tables_dir))
+
+
+def pending_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily folders found in the ledger that the manifest has not marked done."""
+    from ledgerwatch.sources import manifest
+    from ledgerwatch.sources.tables import read_manifest
+
+    requested = manifest.folder_dates(bronze_rows(spark, tables_dir))
+    return manifest.pending_partitions(read_manifest(spark, tables_dir), requested)
+
+
+def rebuild_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows recreated from bronze with the strict time parser."""
+    bronze = bronze_rows(spark, tables_dir)
+    rows, _ = cleaning.rebuild_cleaned(bronze, latest_loaded_at(bronze))
+    return rows

@@ -188,6 +188,7 @@ def cleaning_rejects(bronze: DataFrame) -> DataFrame:
         *fact_tie_break(),
         F.col("_loaded").desc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
+        F.col("timestamp").asc_nulls_last(),
     )
     superseded = candidates.withColumn("_rank", F.row_number().over(ordered)).filter(
         F.col("_rank") > 1

@@ -364,3 +364,81 @@ FEATURE_CORRELATION_SQL = (
         for b in _CORRELATION_FEATURES
     )
 )
+
+_PARSED_TIME = (
+    "try_strptime(trim(timestamp), ['%Y/%m/%d %H:%M', '%Y/%m/%d %H:%M:%S', '%Y-%m-%d %H:%M:%S'])"
+)
+
+ROLLING_DISTINCT_COUNTERPARTIES_SQL = "WITH" + CLEANED_CTE + "," + FACT_CTE + r"""
+SELECT DISTINCT customer_id, feature_date,
+  CAST(count(DISTINCT counterparty_id) OVER (PARTITION BY customer_id ORDER BY dn
+       RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS BIGINT) AS distinct_counterparties_7d,
+  CAST(count(DISTINCT counterparty_id) OVER (PARTITION BY customer_id ORDER BY dn
+       RANGE BETWEEN 29 PRECEDING AND CURRENT ROW) AS BIGINT) AS distinct_counterparties_30d,
+  CAST(count(DISTINCT counterparty_id) OVER (PARTITION BY customer_id ORDER BY dn
+       RANGE BETWEEN 89 PRECEDING AND CURRENT ROW) AS BIGINT) AS distinct_counterparties_90d
+FROM (SELECT *, date_diff('day', DATE '1970-01-01', feature_date) AS dn FROM fact) f"""
+
+PENDING_PARTITIONS_SQL = r"""
+WITH requested AS (
+  SELECT DISTINCT regexp_extract(source_file, '^partitions/([^/]+)/', 1) AS partition_date
+  FROM ledger WHERE regexp_extract(source_file, '^partitions/([^/]+)/', 1) <> ''
+)
+SELECT r.partition_date,
+  CAST((SELECT count(*) FROM ingestion_manifest m WHERE m.partition_date = r.partition_date) AS BIGINT)
+    AS attempts
+FROM requested r
+WHERE NOT EXISTS (SELECT 1 FROM ingestion_manifest m
+                  WHERE m.partition_date = r.partition_date AND m.status = 'SUCCESS')"""
+
+REBUILD_CLEANED_SQL = r"""
+SELECT try_strptime(timestamp, '%Y/%m/%d %H:%M') AS timestamp, from_bank, from_id, to_bank, to_id,
+  amount_received, receiving_currency, amount_paid, payment_currency, payment_format, is_laundering,
+  (SELECT max(CAST(loaded_at AS TIMESTAMP)) FROM ledger) AS _ingested_at
+FROM ledger
+WHERE timestamp IS NOT NULL AND timestamp <> '' AND from_id IS NOT NULL AND to_id IS NOT NULL
+  AND amount_received > 0 AND NOT isnan(amount_received)
+  AND try_strptime(timestamp, '%Y/%m/%d %H:%M') IS NOT NULL
+  AND regexp_matches(timestamp, '^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}$')"""
+
+CLEANING_REJECTS_SQL = r"""
+WITH r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY timestamp, from_bank, from_id, to_bank, to_id, amount_received,
+        receiving_currency, amount_paid, payment_currency, payment_format, is_laundering
+        ORDER BY CAST(loaded_at AS TIMESTAMP) DESC NULLS LAST, source_file ASC NULLS LAST) AS copy_rank,
+    max(CAST(loaded_at AS TIMESTAMP)) OVER (PARTITION BY timestamp, from_bank, from_id, to_bank, to_id,
+        amount_received, receiving_currency, amount_paid, payment_currency, payment_format,
+        is_laundering) AS ingested,
+    """ + _PARSED_TIME + r""" AS event_time
+  FROM ledger
+),
+reasons AS (
+  SELECT *, CASE
+    WHEN copy_rank > 1 THEN 'duplicate'
+    WHEN from_id IS NULL OR to_id IS NULL OR amount_paid IS NULL THEN 'missing_party'
+    WHEN NOT (amount_paid > 0 AND NOT isnan(amount_paid)) THEN 'non_positive_paid'
+    WHEN NOT coalesce(amount_received > 0 AND NOT isnan(amount_received), false)
+      THEN 'non_positive_received'
+    WHEN event_time IS NULL THEN 'bad_timestamp'
+  END AS reason
+  FROM r
+),
+candidates AS (
+  SELECT *, row_number() OVER (PARTITION BY from_id, to_id, amount_received, event_time
+      ORDER BY ingested DESC NULLS LAST, payment_format ASC NULLS LAST, payment_currency ASC NULLS LAST,
+               receiving_currency ASC NULLS LAST, is_laundering ASC NULLS LAST, from_bank ASC NULLS LAST,
+               to_bank ASC NULLS LAST, amount_paid ASC NULLS LAST,
+               CAST(loaded_at AS TIMESTAMP) DESC NULLS LAST, source_file ASC NULLS LAST,
+               timestamp ASC NULLS LAST) AS rk
+  FROM reasons WHERE reason IS NULL
+)
+SELECT timestamp, from_bank, from_id, to_bank, to_id, amount_received, receiving_currency, amount_paid,
+  payment_currency, payment_format, is_laundering, source_file, CAST(loaded_at AS TIMESTAMP) AS loaded_at,
+  reason
+FROM reasons WHERE reason IS NOT NULL
+UNION ALL
+SELECT timestamp, from_bank, from_id, to_bank, to_id, amount_received, receiving_currency, amount_paid,
+  payment_currency, payment_format, is_laundering, source_file, CAST(loaded_at AS TIMESTAMP),
+  'superseded'
+FROM candidates WHERE rk > 1"""

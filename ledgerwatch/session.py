@@ -31,6 +31,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+_CREATED: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/ledgerwatch/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/ledgerwatch/{purpose}-{uuid.uuid4().hex[:12]}"
+    _CREATED.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by :func:`new_work_dir` in this process. Any other path
+    is left alone."""
+    if path not in _CREATED:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _CREATED.discard(path)
