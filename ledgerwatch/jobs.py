@@ -310,3 +310,71 @@ def rebuild_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     bronze = bronze_rows(spark, tables_dir)
     rows, _ = cleaning.rebuild_cleaned(bronze, latest_loaded_at(bronze))
     return rows
+
+
+def _warehouse(spark: SparkSession, purpose: str):
+    from ledgerwatch.plans.refresh import Warehouse
+    from ledgerwatch.session import new_work_dir
+
+    return Warehouse(new_work_dir(spark, purpose))
+
+
+def refresh_full(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Full refresh from the landed feed files into a fresh warehouse folder; returns
+    the tested serving table. ``run_ts`` defaults to the current time."""
+    import datetime as dt
+
+    from ledgerwatch.plans.refresh import refresh_full as run
+    from ledgerwatch.sources.tables import read_ledger_lines
+
+    stamp = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return run(spark, read_ledger_lines(spark, tables_dir), _warehouse(spark, "refresh-full"), stamp)
+
+
+def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load, then every daily folder replayed in date order; the final serving
+    table."""
+    from ledgerwatch.plans.refresh import daily_backfill as run
+
+    return run(spark, bronze_rows(spark, tables_dir), _warehouse(spark, "backfill"))
+
+
+def clean_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows appended by cleaning every daily folder the ingestion manifest has not
+    marked done, on top of a cleaned table holding the full load."""
+    from ledgerwatch.plans.refresh import clean_daily_partitions as run
+    from ledgerwatch.plans.refresh import write_cleaned
+    from ledgerwatch.sources import manifest
+    from ledgerwatch.sources.tables import read_manifest
+
+    bronze = bronze_rows(spark, tables_dir)
+    wh = _warehouse(spark, "clean-daily")
+    write_cleaned(cleaning.clean_transactions(bronze.filter(F.col("source_file").startswith("raw/"))), wh, "full")
+    dates = [r.partition_date for r in manifest.folder_dates(bronze).collect()]
+    appended, processed = run(spark, bronze, wh, dates, read_manifest(spark, tables_dir))
+    return appended
+
+
+def transfer_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected transfer networks over the pair summary."""
+    from ledgerwatch.operators.network import transfer_network_components as run
+    from ledgerwatch.session import shared_dir
+
+    shared_dir(spark)
+    return run(pair_summary(spark, tables_dir))
+
+
+def laundering_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laundering probabilities for the last 30 days from a model trained on the
+    days before; the model and its report are saved below the shared folder."""
+    import logging
+
+    from ledgerwatch.operators.model import train_and_score
+    from ledgerwatch.session import new_work_dir
+
+    bronze = bronze_rows(spark, tables_dir)
+    fact = _transaction_fact(cleaning.clean_transactions(bronze))
+    serving = _publish_features(_customer_features(_daily_activity(fact), latest_loaded_at(bronze)))
+    scores, report = train_and_score(serving, fact, new_work_dir(spark, "risk-model"))
+    logging.getLogger(__name__).info("laundering model: %s", report)
+    return scores
