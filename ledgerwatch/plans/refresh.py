@@ -221,9 +221,10 @@ def clean_daily_partitions(
     """Clean the pending daily folders among ``dates`` and merge them into the cleaned
     table. Returns ``(appended_rows, processed_dates)``.
 
-    Copies are judged within this run. The merge is idempotent: existing rows carrying
-    this batch's landing stamps are replaced, so a rerun after a stop leaves the same
-    table. The manifest is not written here; the caller records it last.
+    Copies are judged within this run. The append is idempotent: when rows with this
+    batch's landing stamps are already in the table, an earlier attempt committed them
+    and nothing is appended again, so a rerun after a stop leaves the same table. The
+    manifest is not written here; the caller records it last.
     """
     pending = manifest.pending_partitions(done, manifest.requested_dates(spark, dates), force)
     todo = sorted(r.partition_date for r in pending.collect())
@@ -238,20 +239,15 @@ def clean_daily_partitions(
     write_table(clean_transactions(batch), staging)
     appended = _typed(spark.read.parquet(staging), _CLEANED_TYPES)
     stamps = [r[0] for r in appended.select("_ingested_at").distinct().collect()]
-    if table_exists(spark, wh.cleaned):
-        dates_touched = [r[0] for r in _with_event_date(appended).select("event_date").distinct().collect()]
-        existing = _with_event_date(read_cleaned(spark, wh))
-        in_touched = F.col("event_date").isin([d for d in dates_touched if d is not None])
-        if None in dates_touched:
-            in_touched = in_touched | F.col("event_date").isNull()
-        kept = existing.filter(in_touched & ~F.col("_ingested_at").isin(stamps))
-        merged = kept.unionByName(_with_event_date(appended))
-        merge_dir = new_work_dir(spark, "cleaned-merge")
-        write_table(merged, merge_dir)
-        write_partitioned(spark.read.parquet(merge_dir), wh.cleaned, "event_date", CLEANED_CLUSTER,
-                          mode="overwrite", dynamic=True)
-    else:
-        write_partitioned(_with_event_date(appended), wh.cleaned, "event_date", CLEANED_CLUSTER)
+    # The batch's rows carry its landing stamps; finding any of them means an earlier
+    # attempt already committed the append (a Spark write commits all files or none).
+    already = (
+        table_exists(spark, wh.cleaned)
+        and bool(stamps)
+        and read_cleaned(spark, wh).filter(F.col("_ingested_at").isin(stamps)).limit(1).count() > 0
+    )
+    if not already:
+        write_partitioned(_with_event_date(appended), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
     appended.write.mode("overwrite").parquet(f"{wh.cleaned_copy}/load={'+'.join(todo)}")
     return appended, todo
 

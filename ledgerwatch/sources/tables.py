@@ -73,11 +73,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", sort_cols: li
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
+    """True when ``path`` holds a table: a folder with at least one data file or
+    partition folder. (A dynamic-partition overwrite leaves no ``_SUCCESS`` marker at
+    the root, so the marker alone is no test.)"""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
