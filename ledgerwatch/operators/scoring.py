@@ -120,9 +120,15 @@ def latest_date(serving: DataFrame):
 
 
 def latest_snapshot(serving: DataFrame) -> DataFrame:
-    """Rows on the table's single latest feature date."""
-    last = latest_date(serving)
-    return serving.filter(F.col("feature_date") == F.lit(last))
+    """Rows on the table's single latest feature date.
+
+    The date is a scalar subquery inside the same plan: nothing round-trips through
+    the driver, the subquery's result prunes date partitions of a stored table at run
+    time, and over a computed chain adaptive execution reuses the shared stages
+    instead of building the chain twice.
+    """
+    last = serving.select(F.max("feature_date")).scalar()
+    return serving.filter(F.col("feature_date") == last)
 
 
 def top_suspicious_accounts(serving: DataFrame, k: int = 20) -> DataFrame:

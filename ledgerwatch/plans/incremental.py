@@ -98,8 +98,11 @@ def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) ->
     if not dates:
         return delta
     touched = target.filter(F.col("feature_date").isin(dates)).select(*FACT_COLUMNS)
-    staged = _stage(spark, merge_upsert(touched, delta, ["transaction_key"]), "fact-merge")
-    _overwrite_dates(staged, fact_path, "feature_date", ["customer_id", "payment_format"])
+    # The merge reads exactly the date folders it replaces. Dynamic overwrite swaps the
+    # folders in only when the job commits, after every read, so no staging copy is
+    # needed here; the delta itself is already staged.
+    _overwrite_dates(merge_upsert(touched, delta, ["transaction_key"]), fact_path, "feature_date",
+                     ["customer_id", "payment_format"])
     return delta
 
 
@@ -150,22 +153,23 @@ def incremental_features(
     new_facts: DataFrame,
     run_ts: dt.datetime,
     mode: str = EXACT,
-) -> dt.date | None:
+) -> tuple[dt.date | None, DataFrame]:
     """Refresh the computed feature table after ``new_facts`` arrived in ``facts``.
 
     ``exact``: every row dated on or after :func:`exact_start` is recomputed over all
     facts and replaces its date folder; earlier rows keep their values and stamps, so
     the table equals a full build. ``lookback``: features are recomputed from the
     last 90 days of facts alone and every resulting row is merged. An empty target
-    is a full build. Returns the first rewritten date (None for a full build).
+    is a full build. Returns the first rewritten date (None for a full build) and the
+    rewritten rows, staged, ready to publish.
     """
     target = _read_or_none(spark, computed_path)
     if target is not None and _scalar(target, F.max("feature_date")) is None:
         target = None
     if target is None:
-        full = customer_features(daily_activity(facts), run_ts)
+        full = _stage(spark, customer_features(daily_activity(facts), run_ts), "features")
         write_partitioned(full, computed_path, "feature_date", ["customer_id"])
-        return None
+        return None, full
     if mode == EXACT:
         start = exact_start(target, new_facts)
         rows = recompute_features_from(facts, start, run_ts, target)
@@ -179,18 +183,18 @@ def incremental_features(
         raise ValueError(f"unknown refresh mode {mode!r}")
     staged = _stage(spark, rows.select(*COMPUTED_COLUMNS), "features")
     _overwrite_dates(staged, computed_path, "feature_date", ["customer_id"])
-    return start
+    return start, staged
 
 
 def incremental_publish(spark: SparkSession, serving_path: str, computed: DataFrame, start: dt.date | None) -> None:
-    """Republish serving rows dated ``start`` or later from the computed table; a
-    ``None`` start (or a missing serving table) republishes everything."""
+    """Republish serving rows dated ``start`` or later from ``computed`` (the whole
+    computed table, or just the rows a refresh rewrote); a ``None`` start (or a
+    missing serving table) republishes everything."""
     if start is None or not table_exists(spark, serving_path):
         write_partitioned(publish_features(computed), serving_path, "feature_date", ["customer_id"])
         return
     rows = publish_features(computed.filter(F.col("feature_date") >= F.lit(start)))
-    staged = _stage(spark, rows.select(*SERVING_COLUMNS), "serving")
-    _overwrite_dates(staged, serving_path, "feature_date", ["customer_id"])
+    _overwrite_dates(rows.select(*SERVING_COLUMNS), serving_path, "feature_date", ["customer_id"])
 
 
 # --------------------------------------------------------------------------- pairs

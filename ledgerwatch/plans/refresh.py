@@ -218,8 +218,8 @@ def clean_daily_partitions(
     done: DataFrame | None,
     force: bool = False,
 ) -> tuple[DataFrame, list[str]]:
-    """Clean the pending daily folders among ``dates`` and merge them into the cleaned
-    table. Returns ``(appended_rows, processed_dates)``.
+    """Clean the pending daily folders among ``dates`` and append them to the cleaned
+    table. Returns ``(appended_rows, processed_dates)``; the rows are staged.
 
     Copies are judged within this run. The append is idempotent: when rows with this
     batch's landing stamps are already in the table, an earlier attempt committed them
@@ -279,19 +279,20 @@ def refresh_daily(
     appended, processed = clean_daily_partitions(spark, bronze, wh, [folder_date], done, force)
     if not processed:
         return read_serving(spark, wh)
-    stamps = [r[0] for r in appended.select("_ingested_at").distinct().collect()]
+    stamp_rows = appended.groupBy("_ingested_at").count().collect()
+    stamps = [r[0] for r in stamp_rows]
+    rows = sum(r[1] for r in stamp_rows)
     inc.incremental_fact(spark, wh.fact, read_cleaned(spark, wh))
     facts = read_fact(spark, wh)
     new_facts = facts.filter(F.col("_ingested_at").isin(stamps)) if stamps else facts.limit(0)
     inc.incremental_pairs(spark, wh.pairs, facts, new_facts)
-    start = inc.incremental_features(spark, wh.computed, facts, new_facts, run_ts)
-    computed = read_computed(spark, wh)
-    to_publish = publish_features(computed if start is None else computed.filter(F.col("feature_date") >= F.lit(start)))
+    start, rewritten = inc.incremental_features(spark, wh.computed, facts, new_facts, run_ts)
     profiling.assert_tests_pass(
-        profiling.schema_tests(facts, spark.read.parquet(wh.pairs), computed, to_publish)
+        profiling.schema_tests(
+            facts, spark.read.parquet(wh.pairs), read_computed(spark, wh), publish_features(rewritten)
+        )
     )
-    inc.incremental_publish(spark, wh.serving, computed, start)
-    rows = appended.count()
+    inc.incremental_publish(spark, wh.serving, rewritten, start)
     manifest.record_manifest(manifest.manifest_entries(spark, processed, rows, run_ts), wh.manifest)
     return read_serving(spark, wh)
 

@@ -57,7 +57,7 @@ def test_incremental_fact_pairs_and_features_equal_full_build(spark):
 
     computed_path = os.path.join(work, "computed")
     write_partitioned(customer_features(daily_activity(early_facts), cutoff), computed_path, "feature_date", ["customer_id"])
-    start = inc.incremental_features(spark, computed_path, facts_all, new_facts, latest_loaded_at(bronze))
+    start, _ = inc.incremental_features(spark, computed_path, facts_all, new_facts, latest_loaded_at(bronze))
     got = spark.read.parquet(computed_path).select(*COMPUTED_COLUMNS)
     full = customer_features(daily_activity(facts_all), latest_loaded_at(bronze))
     ok, msg = same_rows(_rows(got, ["feature_created_at"]), _rows(full, ["feature_created_at"]))
