@@ -331,9 +331,7 @@ def refresh_full(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame
     return run(spark, read_ledger_lines(spark, tables_dir), _warehouse(spark, "refresh-full"), stamp)
 
 
-def _source_digest() -> str:
-    """Digest of this library's source, so tables built by other code are never
-    mistaken for a finished replay."""
+def _digest_of_source() -> str:
     import hashlib
     import pathlib
 
@@ -344,6 +342,11 @@ def _source_digest() -> str:
     return h.hexdigest()
 
 
+# Digest of the library source as loaded, so tables built by other code are never
+# mistaken for a finished replay.
+_SOURCE_DIGEST = _digest_of_source()
+
+
 def backfill_warehouse(spark: SparkSession, tables_dir: str):
     """The warehouse a backfill of ``tables_dir`` builds: one fixed folder per input
     (named from its path, the ledger file's size and time and the library source), so
@@ -360,7 +363,7 @@ def backfill_warehouse(spark: SparkSession, tables_dir: str):
     summary = fs.getContentSummary(ledger)
     stamp = max(s.getModificationTime() for s in fs.listStatus(ledger))
     digest = hashlib.sha1(
-        f"{tables_dir.rstrip('/')}|{summary.getLength()}|{stamp}|{_source_digest()}".encode()
+        f"{tables_dir.rstrip('/')}|{summary.getLength()}|{stamp}|{_SOURCE_DIGEST}".encode()
     ).hexdigest()[:16]
     return Warehouse(f"{shared_dir(spark)}/ledgerwatch/backfill-{digest}")
 
