@@ -415,3 +415,10 @@ def laundering_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores, report = train_and_score(serving, fact, new_work_dir(spark, "risk-model"))
     logging.getLogger(__name__).info("laundering model: %s", report)
     return scores
+
+
+def counterparty_fan_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct senders, transfers and amount per receiving account over 7 days."""
+    from ledgerwatch.operators.distinct import counterparty_fan_in as run
+
+    return run(transaction_fact(spark, tables_dir))

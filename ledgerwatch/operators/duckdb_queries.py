@@ -442,3 +442,16 @@ SELECT timestamp, from_bank, from_id, to_bank, to_id, amount_received, receiving
   payment_currency, payment_format, is_laundering, source_file, CAST(loaded_at AS TIMESTAMP),
   'superseded'
 FROM candidates WHERE rk > 1"""
+
+COUNTERPARTY_FAN_IN_SQL = "WITH" + CLEANED_CTE + "," + FACT_CTE + r""",
+w AS (
+  SELECT DISTINCT counterparty_id AS account_id, feature_date,
+    CAST(count(DISTINCT customer_id) OVER win AS BIGINT) AS distinct_senders_7d,
+    CAST(count(*) OVER win AS BIGINT) AS received_count_7d,
+    sum(amount) OVER win AS received_amount_7d
+  FROM (SELECT *, date_diff('day', DATE '1970-01-01', feature_date) AS dn FROM fact) f
+  WINDOW win AS (PARTITION BY counterparty_id ORDER BY dn RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT account_id, feature_date, distinct_senders_7d, received_count_7d, received_amount_7d,
+  distinct_senders_7d >= 10 AS fan_in_flag
+FROM w"""

@@ -230,15 +230,33 @@ def csv_column_profile(lines: DataFrame, column: str) -> DataFrame:
     )
 
 
-def write_feed_files(lines: DataFrame, folder: str, prefix: str = "") -> str:
-    """Write the selected files' lines back out as text files, one folder per source
-    file, lines in order. Returns ``folder``. Each source file lands whole in one task
-    so its line order survives; files are small next to the whole landing zone."""
+# Data lines per written chunk of a feed file.
+CHUNK_LINES = 1_000_000
+
+
+def write_feed_files(lines: DataFrame, folder: str, prefix: str = "", chunk_lines: int = CHUNK_LINES) -> str:
+    """Write the selected files' lines back out as CSV text files, lines in order.
+
+    Each source file is cut into chunks of ``chunk_lines`` data lines, every chunk a
+    file of its own that starts with the source file's header line, so no task has to
+    hold a whole large file and a header-aware CSV reader sees the same records.
+    Returns ``folder``.
+    """
     chosen = lines.filter(F.col("file_path").startswith(prefix)) if prefix else lines
+    text = strip_line_end("line")
+    data = chosen.filter(F.col("line_no") > 1).select(
+        "file_path", "line_no", text.alias("value"),
+        F.floor((F.col("line_no") - 2) / F.lit(chunk_lines)).cast("long").alias("chunk"),
+    )
+    chunks = data.select("file_path", "chunk").distinct()
+    headers = chosen.filter(F.col("line_no") == 1).select("file_path", text.alias("value"), F.col("line_no"))
+    heads = headers.join(chunks, "file_path").select("file_path", "line_no", "value", "chunk")
+    safe = F.regexp_replace("file_path", "[^A-Za-z0-9_.-]", "_")
+    out = data.unionByName(heads).withColumn("file", F.concat(safe, F.lit("-"), F.col("chunk").cast("string")))
     (
-        chosen.repartition("file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .select(F.regexp_replace("file_path", "[^A-Za-z0-9_.-]", "_").alias("file"), strip_line_end("line").alias("value"))
+        out.repartition("file")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "value")
         .write.mode("overwrite")
         .partitionBy("file")
         .text(folder)

@@ -29,6 +29,7 @@ def fact_rows(spark):
         ("rebuild_cleaned", q.REBUILD_CLEANED_SQL),
         ("cleaning_rejects", q.CLEANING_REJECTS_SQL),
         ("feature_correlation", q.FEATURE_CORRELATION_SQL),
+        ("counterparty_fan_in", q.COUNTERPARTY_FAN_IN_SQL),
     ],
 )
 def test_more_jobs_match_duckdb(spark, job, sql):
