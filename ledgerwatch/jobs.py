@@ -76,15 +76,15 @@ def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.active_alerts(top_suspicious_accounts(spark, tables_dir))
 
 
-# Account followed by the behaviour-history job: the ledger's busiest sender.
-HISTORY_ACCOUNT = "8A0C31B47"
-
-
 def account_behaviour_history(
-    spark: SparkSession, tables_dir: str, customer_id: str = HISTORY_ACCOUNT
+    spark: SparkSession, tables_dir: str, customer_id: str | None = None
 ) -> DataFrame:
-    """Day-by-day scored history of one account."""
-    return scoring.account_behaviour_history(publish_features(spark, tables_dir), customer_id)
+    """Day-by-day scored history of one account; by default the account with the
+    most active days (ties to the smallest id)."""
+    serving = publish_features(spark, tables_dir)
+    if customer_id is None:
+        customer_id = scoring.most_active_account(serving)
+    return scoring.account_behaviour_history(serving, customer_id)
 
 
 def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,11 +384,17 @@ def clean_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerwatch.sources import manifest
     from ledgerwatch.sources.tables import read_manifest
 
+    import datetime as dt
+
     bronze = bronze_rows(spark, tables_dir)
     wh = _warehouse(spark, "clean-daily")
-    write_cleaned(cleaning.clean_transactions(bronze.filter(F.col("source_file").startswith("raw/"))), wh, "full")
+    write_cleaned(cleaning.clean_transactions(bronze.filter(F.col("source_file").startswith("raw/"))), wh)
     dates = [r.partition_date for r in manifest.folder_dates(bronze).collect()]
     appended, processed = run(spark, bronze, wh, dates, read_manifest(spark, tables_dir))
+    if processed:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        entries = manifest.manifest_entries(spark, processed, appended.count(), now)
+        manifest.record_manifest(entries, wh.manifest)
     return appended
 
 

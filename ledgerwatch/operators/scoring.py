@@ -214,6 +214,14 @@ def active_alerts(top_accounts: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def most_active_account(serving: DataFrame) -> str | None:
+    """The account with the most serving rows, ties to the smallest id. One row of a
+    per-account count reaches the driver."""
+    counts = serving.groupBy("customer_id").agg(F.count(F.lit(1)).alias("days"))
+    top = counts.orderBy(F.col("days").desc(), F.col("customer_id").asc()).limit(1).collect()
+    return top[0].customer_id if top else None
+
+
 def account_behaviour_history(serving: DataFrame, customer_id: str) -> DataFrame:
     """One account's scored history in date order. The id is compared as a value."""
     rows = with_risk(serving.filter(F.col("customer_id") == F.lit(customer_id)))

@@ -109,10 +109,11 @@ def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) ->
 # --------------------------------------------------------------------------- features
 
 
-def exact_start(target: DataFrame | None, new_facts: DataFrame) -> dt.date | None:
+def exact_start(target: DataFrame | None, new_facts: DataFrame, newest: dt.date | None = None) -> dt.date | None:
     """Earliest feature date an exact refresh must recompute: the earlier of the
     target's latest date minus 90 days and the earliest date among new facts."""
-    newest = _scalar(target, F.max("feature_date")) if target is not None else None
+    if newest is None and target is not None:
+        newest = _scalar(target, F.max("feature_date"))
     earliest_new = _scalar(new_facts, F.min("feature_date"))
     if newest is None:
         return None
@@ -164,17 +165,17 @@ def incremental_features(
     rewritten rows, staged, ready to publish.
     """
     target = _read_or_none(spark, computed_path)
-    if target is not None and _scalar(target, F.max("feature_date")) is None:
+    newest = _scalar(target, F.max("feature_date")) if target is not None else None
+    if newest is None:
         target = None
     if target is None:
         full = _stage(spark, customer_features(daily_activity(facts), run_ts), "features")
         write_partitioned(full, computed_path, "feature_date", ["customer_id"])
         return None, full
     if mode == EXACT:
-        start = exact_start(target, new_facts)
+        start = exact_start(target, new_facts, newest)
         rows = recompute_features_from(facts, start, run_ts, target)
     elif mode == LOOKBACK:
-        newest = _scalar(target, F.max("feature_date"))
         start = newest - dt.timedelta(days=LOOKBACK_DAYS)
         rows = customer_features(
             daily_activity(facts.filter(F.col("feature_date") >= F.lit(start))), run_ts

@@ -5,7 +5,7 @@ Layout below the warehouse root, one folder per table:
 - ``bronze``: landed feed rows (``loaded_at`` is the landing time); ``quarantine``
   holds unreadable feed lines.
 - ``cleaned``: cleaned transactions partitioned by ``event_date``; ``cleaned_copy``
-  holds the same rows, one sub-folder per load.
+  holds the same rows unpartitioned.
 - ``fact``, ``computed``, ``serving``: partitioned by ``feature_date``.
 - ``pairs``: the pair summary, rewritten whole.
 - ``manifest``: one row per finished daily folder, written last in a run.
@@ -143,11 +143,14 @@ def _with_event_date(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("event_date", F.to_date("timestamp"))
 
 
-def write_cleaned(cleaned: DataFrame, wh: Warehouse, load: str) -> None:
-    """Replace the cleaned table: rows partitioned by event date (rows without a time
-    in the default partition) and the same rows as this load's folder of the copy."""
+def write_cleaned(cleaned: DataFrame, wh: Warehouse) -> None:
+    """Replace the cleaned table (partitioned by event date, rows without a time in
+    the default partition) and its unpartitioned Parquet copy with the same rows."""
     write_partitioned(_with_event_date(cleaned), wh.cleaned, "event_date", CLEANED_CLUSTER)
-    cleaned.write.mode("overwrite").parquet(f"{wh.cleaned_copy}/load={load}")
+    spark = cleaned.sparkSession
+    spark.read.parquet(wh.cleaned).drop("event_date").select(*CLEANED_COLUMNS).write.mode("overwrite").parquet(
+        wh.cleaned_copy
+    )
 
 
 def _layer_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
@@ -188,11 +191,8 @@ def refresh_full(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_ts: d
     fact, pair, computed and serving tables. Returns the serving table.
     """
     use_utc(spark)
-    rows, quarantine = feeds.land_bronze(lines, "full")
-    rows.withColumn("loaded_at", F.lit(run_ts).cast("timestamp")).write.mode("overwrite").parquet(wh.bronze)
-    quarantine.write.mode("overwrite").parquet(wh.quarantine)
-    bronze = spark.read.parquet(wh.bronze)
-    write_cleaned(clean_transactions(bronze, run_ts), wh, "full")
+    bronze = land_bronze_table(spark, lines, wh, "full", run_ts)
+    write_cleaned(clean_transactions(bronze, run_ts), wh)
     build_and_publish(spark, read_cleaned(spark, wh), wh, run_ts)
     return read_serving(spark, wh)
 
@@ -201,7 +201,7 @@ def refresh_full_from_bronze(spark: SparkSession, bronze: DataFrame, wh: Warehou
     """Full refresh from bronze rows that keep their own landing times."""
     use_utc(spark)
     bronze.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(wh.bronze)
-    write_cleaned(clean_transactions(spark.read.parquet(wh.bronze)), wh, "full")
+    write_cleaned(clean_transactions(spark.read.parquet(wh.bronze)), wh)
     build_and_publish(spark, read_cleaned(spark, wh), wh, run_ts)
     return read_serving(spark, wh)
 
@@ -226,10 +226,26 @@ def clean_daily_partitions(
     and nothing is appended again, so a rerun after a stop leaves the same table. The
     manifest is not written here; the caller records it last.
     """
-    pending = manifest.pending_partitions(done, manifest.requested_dates(spark, dates), force)
-    todo = sorted(r.partition_date for r in pending.collect())
+    appended, todo, _ = _clean_daily(spark, bronze, wh, dates, done, force)
+    return appended, todo
+
+
+def _clean_daily(
+    spark: SparkSession,
+    bronze: DataFrame,
+    wh: Warehouse,
+    dates: list[str],
+    done: DataFrame | None,
+    force: bool,
+) -> tuple[DataFrame, list[str], dict]:
+    """:func:`clean_daily_partitions`, also returning the row count per landing stamp."""
+    if force:
+        todo = sorted({str(d) for d in dates})
+    else:
+        pending = manifest.pending_partitions(done, manifest.requested_dates(spark, dates))
+        todo = sorted(r.partition_date for r in pending.collect())
     if not todo:
-        return spark.createDataFrame([], clean_transactions(bronze.limit(0)).schema), []
+        return spark.createDataFrame([], clean_transactions(bronze.limit(0)).schema), [], {}
     prefixes = [F.col("source_file").startswith(f"partitions/{d}/") for d in todo]
     cond = prefixes[0]
     for p in prefixes[1:]:
@@ -238,7 +254,8 @@ def clean_daily_partitions(
     staging = new_work_dir(spark, "cleaned-batch")
     write_table(clean_transactions(batch), staging)
     appended = _typed(spark.read.parquet(staging), _CLEANED_TYPES)
-    stamps = [r[0] for r in appended.select("_ingested_at").distinct().collect()]
+    stamp_counts = {r[0]: r[1] for r in appended.groupBy("_ingested_at").count().collect()}
+    stamps = list(stamp_counts)
     # The batch's rows carry its landing stamps; finding any of them means an earlier
     # attempt already committed the append (a Spark write commits all files or none).
     already = (
@@ -248,8 +265,14 @@ def clean_daily_partitions(
     )
     if not already:
         write_partitioned(_with_event_date(appended), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
-    appended.write.mode("overwrite").parquet(f"{wh.cleaned_copy}/load={'+'.join(todo)}")
-    return appended, todo
+    copied = (
+        table_exists(spark, wh.cleaned_copy)
+        and bool(stamps)
+        and spark.read.parquet(wh.cleaned_copy).filter(F.col("_ingested_at").isin(stamps)).limit(1).count() > 0
+    )
+    if not copied:
+        appended.write.mode("append").parquet(wh.cleaned_copy)
+    return appended, todo, stamp_counts
 
 
 def _done_dates(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -274,14 +297,27 @@ def refresh_daily(
     The new facts are the fact rows carrying this batch's landing stamps, so a rerun
     after a stop at any step redoes the downstream steps in full.
     """
+    _refresh_daily(spark, bronze, wh, folder_date, run_ts, given_manifest, force)
+    return read_serving(spark, wh)
+
+
+def _refresh_daily(
+    spark: SparkSession,
+    bronze: DataFrame,
+    wh: Warehouse,
+    folder_date: str,
+    run_ts: dt.datetime,
+    given_manifest: DataFrame | None,
+    force: bool,
+) -> bool:
+    """:func:`refresh_daily` without reading the result back; True when it ran."""
     use_utc(spark)
-    done = given_manifest if given_manifest is not None else _done_dates(spark, wh)
-    appended, processed = clean_daily_partitions(spark, bronze, wh, [folder_date], done, force)
+    done = None if force else (given_manifest if given_manifest is not None else _done_dates(spark, wh))
+    appended, processed, stamp_counts = _clean_daily(spark, bronze, wh, [folder_date], done, force)
     if not processed:
-        return read_serving(spark, wh)
-    stamp_rows = appended.groupBy("_ingested_at").count().collect()
-    stamps = [r[0] for r in stamp_rows]
-    rows = sum(r[1] for r in stamp_rows)
+        return False
+    stamps = list(stamp_counts)
+    rows = sum(stamp_counts.values())
     inc.incremental_fact(spark, wh.fact, read_cleaned(spark, wh))
     facts = read_fact(spark, wh)
     new_facts = facts.filter(F.col("_ingested_at").isin(stamps)) if stamps else facts.limit(0)
@@ -294,7 +330,7 @@ def refresh_daily(
     )
     inc.incremental_publish(spark, wh.serving, rewritten, start)
     manifest.record_manifest(manifest.manifest_entries(spark, processed, rows, run_ts), wh.manifest)
-    return read_serving(spark, wh)
+    return True
 
 
 def daily_backfill(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataFrame:
@@ -325,5 +361,83 @@ def daily_backfill(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> Dat
     for folder in sorted(r.partition_date for r in folders.collect()):
         if folder in finished:
             continue
-        refresh_daily(spark, bronze, wh, folder, stamps[folder], force=False)
+        # Progress is checked above against the warehouse's own manifest.
+        _refresh_daily(spark, bronze, wh, folder, stamps[folder], None, force=True)
     return read_serving(spark, wh)
+
+
+BRONZE_VIEW = "bronze_transactions"
+
+
+def land_bronze_table(
+    spark: SparkSession,
+    lines: DataFrame,
+    wh: Warehouse,
+    mode: str,
+    run_ts: dt.datetime,
+    folder_date: str | None = None,
+) -> DataFrame:
+    """Land feed files into the bronze table and expose it as a temporary view.
+
+    Full mode replaces the table; daily mode appends one folder's files, and columns
+    new in the landed rows are accepted (older rows read them as NULL). Unreadable
+    lines go to the quarantine table with their file and line number. Returns the
+    bronze table as read back through the view.
+    """
+    rows, quarantine = feeds.land_bronze(lines, mode, folder_date)
+    landed = rows.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
+    write_mode = "overwrite" if mode == "full" else "append"
+    landed.write.mode(write_mode).parquet(wh.bronze)
+    quarantine.withColumn("loaded_at", F.lit(run_ts).cast("timestamp")).write.mode(write_mode).parquet(wh.quarantine)
+    bronze = spark.read.option("mergeSchema", True).parquet(wh.bronze)
+    bronze.createOrReplaceTempView(BRONZE_VIEW)
+    return spark.table(BRONZE_VIEW)
+
+
+def _coverage_row(report: DataFrame, label: str) -> dict:
+    row = report.first().asDict()
+    row["layer"] = label
+    return row
+
+
+def rebuild_cleaned_table(spark: SparkSession, wh: Warehouse, run_ts: dt.datetime) -> dict:
+    """Recreate the cleaned table from bronze with the strict time parser.
+
+    Reports time coverage of the cleaned table before and after and the number of
+    kept rows whose time did not parse (left out instead of failing the job). The
+    rebuilt rows are staged first, so the old table stays until they are complete.
+    """
+    from ledgerwatch.operators.cleaning import rebuild_cleaned, timestamp_coverage
+
+    before = _coverage_row(timestamp_coverage(read_cleaned(spark, wh), "cleaned"), "before") if table_exists(
+        spark, wh.cleaned) else None
+    rows, failures = rebuild_cleaned(spark.read.parquet(wh.bronze), run_ts)
+    staging = new_work_dir(spark, "rebuild")
+    write_table(rows, staging)
+    staged = _typed(spark.read.parquet(staging), _CLEANED_TYPES)
+    write_cleaned(staged, wh)
+    after = _coverage_row(timestamp_coverage(read_cleaned(spark, wh), "cleaned"), "after")
+    report = {"before": before, "after": after, "unparsed_rows": failures.first()[0]}
+    log.info("rebuild of cleaned table: %s", report)
+    remove_work_dir(spark, staging)
+    return report
+
+
+def repair_cleaned_table(spark: SparkSession, wh: Warehouse) -> dict:
+    """Fill cleaned event times from bronze where the match is unambiguous, rewrite
+    the cleaned table and report rows changed, keys left unresolved because bronze
+    disagrees, and time coverage before and after."""
+    from ledgerwatch.operators.cleaning import repair_timestamps, timestamp_coverage
+
+    cleaned = read_cleaned(spark, wh)
+    before = _coverage_row(timestamp_coverage(cleaned, "cleaned"), "before")
+    repaired, counts = repair_timestamps(cleaned, spark.read.parquet(wh.bronze))
+    staging = new_work_dir(spark, "repair")
+    write_table(repaired, staging)
+    summary = counts.first().asDict()
+    write_cleaned(_typed(spark.read.parquet(staging), _CLEANED_TYPES), wh)
+    after = _coverage_row(timestamp_coverage(read_cleaned(spark, wh), "cleaned"), "after")
+    report = {"before": before, "after": after, **summary}
+    log.info("timestamp repair of cleaned table: %s", report)
+    remove_work_dir(spark, staging)
+    return report
