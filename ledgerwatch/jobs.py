@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import cleaning, profiling, scoring
 from ledgerwatch.operators.activity import daily_activity as _daily_activity
-from ledgerwatch.operators.facts import transaction_fact as _transaction_fact
+from ledgerwatch.operators.facts import transaction_fact_from_bronze as _fact_from_bronze
 from ledgerwatch.operators.pairs import pair_summary as _pair_summary
 from ledgerwatch.operators.serving import publish_features as _publish_features
 from ledgerwatch.operators.windows import customer_features as _customer_features
@@ -33,8 +33,9 @@ def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transaction_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The deduplicated transaction fact over the whole ledger."""
-    return _transaction_fact(clean_transactions(spark, tables_dir))
+    """The deduplicated transaction fact over the whole ledger, cleaned and
+    de-duplicated with a single shuffle of the ledger."""
+    return _fact_from_bronze(bronze_rows(spark, tables_dir))
 
 
 def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def customer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuild over the same rows gives the same table."""
     bronze = bronze_rows(spark, tables_dir)
     run_ts = latest_loaded_at(bronze)
-    fact = _transaction_fact(cleaning.clean_transactions(bronze))
+    fact = _fact_from_bronze(bronze)
     return _customer_features(_daily_activity(fact), run_ts)
 
 
@@ -91,7 +92,7 @@ def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert levels against laundering labels."""
     bronze = bronze_rows(spark, tables_dir)
     run_ts = latest_loaded_at(bronze)
-    fact = _transaction_fact(cleaning.clean_transactions(bronze))
+    fact = _fact_from_bronze(bronze)
     serving = _publish_features(_customer_features(_daily_activity(fact), run_ts))
     return scoring.alert_backtest(scoring.risk_scores(serving), fact)
 
@@ -174,7 +175,7 @@ def fact_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _layers(spark: SparkSession, tables_dir: str):
     bronze = bronze_rows(spark, tables_dir)
     run_ts = latest_loaded_at(bronze)
-    fact = _transaction_fact(cleaning.clean_transactions(bronze))
+    fact = _fact_from_bronze(bronze)
     computed = _customer_features(_daily_activity(fact), run_ts)
     return fact, computed, _publish_features(computed)
 
@@ -200,7 +201,7 @@ def schema_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen schema tests over the four built tables."""
     bronze = bronze_rows(spark, tables_dir)
     run_ts = latest_loaded_at(bronze)
-    fact = _transaction_fact(cleaning.clean_transactions(bronze))
+    fact = _fact_from_bronze(bronze)
     computed = _customer_features(_daily_activity(fact), run_ts)
     return profiling.schema_tests(fact, _pair_summary(fact), computed, _publish_features(computed))
 
@@ -416,7 +417,7 @@ def laundering_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerwatch.session import new_work_dir
 
     bronze = bronze_rows(spark, tables_dir)
-    fact = _transaction_fact(cleaning.clean_transactions(bronze))
+    fact = _fact_from_bronze(bronze)
     serving = _publish_features(_customer_features(_daily_activity(fact), latest_loaded_at(bronze)))
     scores, report = train_and_score(serving, fact, new_work_dir(spark, "risk-model"))
     logging.getLogger(__name__).info("laundering model: %s", report)

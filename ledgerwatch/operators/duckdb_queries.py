@@ -455,3 +455,93 @@ w AS (
 SELECT account_id, feature_date, distinct_senders_7d, received_count_7d, received_amount_7d,
   distinct_senders_7d >= 10 AS fan_in_flag
 FROM w"""
+
+SCHEMA_TESTS_SQL = "WITH" + CHAIN + r""",
+pairs AS (SELECT customer_id, counterparty_id FROM fact GROUP BY customer_id, counterparty_id)
+SELECT table_name, test_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM (
+  SELECT 'fact' AS table_name, 'not_null' AS test_name, 'transaction_key' AS column_name,
+         count_if(transaction_key IS NULL) AS failures FROM fact
+  UNION ALL SELECT 'fact', 'not_null', 'customer_id', count_if(customer_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact', 'not_null', 'counterparty_id', count_if(counterparty_id IS NULL) FROM fact
+  UNION ALL SELECT 'fact', 'not_null', 'amount', count_if(amount IS NULL) FROM fact
+  UNION ALL SELECT 'fact', 'not_null', 'event_time', count_if(event_time IS NULL) FROM fact
+  UNION ALL SELECT 'fact', 'not_null', 'feature_date', count_if(feature_date IS NULL) FROM fact
+  UNION ALL SELECT 'fact', 'unique', 'transaction_key',
+    (SELECT count(*) FROM (SELECT transaction_key FROM fact GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'pairs', 'not_null', 'customer_id', count_if(customer_id IS NULL) FROM pairs
+  UNION ALL SELECT 'pairs', 'not_null', 'counterparty_id', count_if(counterparty_id IS NULL) FROM pairs
+  UNION ALL SELECT 'computed', 'not_null', 'customer_id', count_if(customer_id IS NULL) FROM computed
+  UNION ALL SELECT 'computed', 'not_null', 'feature_date', count_if(feature_date IS NULL) FROM computed
+  UNION ALL SELECT 'serving', 'not_null', 'customer_id', count_if(customer_id IS NULL) FROM serving
+  UNION ALL SELECT 'serving', 'not_null', 'feature_date', count_if(feature_date IS NULL) FROM serving
+) t"""
+
+ACTIVE_ALERTS_SQL = "WITH" + CHAIN + r""",
+top AS (
+  SELECT customer_id, feature_date, risk_score, alert_level,
+    floor(velocity_spike_ratio_7d * 100.0 + 0.500001) / 100.0 AS velocity_spike_ratio_7d,
+    floor(cross_currency_ratio_30d * 100.0 + 0.500001) / 100.0 AS cross_currency_ratio_30d,
+    tx_count_7d, primary_signal
+  FROM scored
+  WHERE feature_date = (SELECT max(feature_date) FROM serving)
+  ORDER BY risk_score DESC NULLS LAST, velocity_spike_ratio_7d DESC NULLS LAST,
+           tx_count_7d DESC, customer_id
+  LIMIT 20
+),
+live AS (
+  SELECT *, row_number() OVER (ORDER BY risk_score DESC NULLS LAST,
+      velocity_spike_ratio_7d DESC NULLS LAST, tx_count_7d DESC, customer_id) AS r
+  FROM top WHERE risk_score >= 70
+)
+SELECT CAST(r AS INTEGER) AS alert_rank, customer_id,
+  CASE WHEN risk_score >= 85 THEN 'error' ELSE 'warning' END AS severity,
+  alert_level || ' | score ' || printf('%.1f', risk_score) || ' — Customer ' || customer_id
+    || ' on ' || strftime(feature_date, '%Y-%m-%d') || ': ' || primary_signal
+    || '. 7d activity=' || format('{:,}', tx_count_7d) || ', cross-currency ratio 30d='
+    || CASE WHEN cross_currency_ratio_30d IS NULL THEN 'nan'
+            ELSE printf('%.2f', cross_currency_ratio_30d) END || '.' AS message
+FROM live WHERE r <= 5"""
+
+ACCOUNT_BEHAVIOUR_HISTORY_SQL = "WITH" + CHAIN + r""",
+busiest AS (
+  SELECT customer_id FROM serving GROUP BY customer_id ORDER BY count(*) DESC, customer_id LIMIT 1
+)
+SELECT feature_date, tx_count_7d,
+  floor(tx_count_90d / 90.0 * 7.0 * 100.0 + 0.500001) / 100.0 AS tx_count_90d_baseline_7d,
+  tx_amount_sum_7d,
+  floor(tx_amount_sum_90d / 90.0 * 7.0 * 100.0 + 0.500001) / 100.0 AS tx_amount_90d_baseline_7d,
+  cross_currency_ratio_30d, velocity_spike_ratio_7d, risk_score
+FROM scored WHERE customer_id = (SELECT customer_id FROM busiest)
+ORDER BY feature_date"""
+
+BUSIEST_SENDERS_SQL = "WITH" + CLEANED_CTE + "," + FACT_CTE + r"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS est_tx_count
+FROM fact GROUP BY customer_id
+HAVING count(*) > (SELECT count(*) FROM fact) * 0.0045"""
+
+CLEAN_DAILY_PARTITIONS_SQL = r"""
+WITH pending AS (
+  SELECT DISTINCT regexp_extract(source_file, '^partitions/([^/]+)/', 1) AS d
+  FROM ledger
+  WHERE regexp_extract(source_file, '^partitions/([^/]+)/', 1) <> ''
+    AND regexp_extract(source_file, '^partitions/([^/]+)/', 1) NOT IN (
+      SELECT partition_date FROM ingestion_manifest WHERE status = 'SUCCESS')
+),
+batch AS (
+  SELECT * FROM ledger
+  WHERE regexp_extract(source_file, '^partitions/([^/]+)/', 1) IN (SELECT d FROM pending)
+)
+SELECT
+  try_strptime(trim(timestamp), ['%Y/%m/%d %H:%M', '%Y/%m/%d %H:%M:%S', '%Y-%m-%d %H:%M:%S'])
+    AS timestamp,
+  from_bank, from_id, to_bank, to_id, amount_received, receiving_currency, amount_paid,
+  payment_currency, payment_format, is_laundering, _ingested_at
+FROM (
+  SELECT timestamp, from_bank, from_id, to_bank, to_id, amount_received, receiving_currency,
+         amount_paid, payment_currency, payment_format, is_laundering,
+         max(CAST(loaded_at AS TIMESTAMP)) AS _ingested_at
+  FROM batch GROUP BY ALL
+) d
+WHERE from_id IS NOT NULL AND to_id IS NOT NULL AND amount_paid IS NOT NULL
+  AND amount_paid > 0 AND NOT isnan(amount_paid)"""

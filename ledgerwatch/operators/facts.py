@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.expressions import default_category, positive, transaction_key
-from ledgerwatch.schemas import FACT_COLUMNS
+from ledgerwatch.functions.expressions import (
+    default_category,
+    event_time_from_text,
+    positive,
+    transaction_key,
+)
+from ledgerwatch.schemas import FACT_COLUMNS, VALUE_COLUMNS
 
 # Cleaned rows equal in these columns are one transaction.
 NATURAL_KEY = ["from_id", "to_id", "amount_received", "timestamp"]
@@ -67,3 +72,39 @@ def to_fact_columns(rows: DataFrame) -> DataFrame:
 def transaction_fact(cleaned: DataFrame) -> DataFrame:
     """Cleaned transactions to the fact table (filter, de-duplicate, key, default)."""
     return to_fact_columns(dedup_latest(filter_valid_facts(cleaned))).select(*FACT_COLUMNS)
+
+
+def _amount_text(c: str):
+    """Text that is equal exactly when Spark's grouping treats two doubles as equal
+    (all NaNs alike, 0.0 and -0.0 alike)."""
+    x = F.col(c)
+    return F.when(F.isnan(x), F.lit("NaN")).when(x == 0, F.lit("0.0")).otherwise(x.cast("string"))
+
+
+def transaction_fact_from_bronze(bronze: DataFrame) -> DataFrame:
+    """Bronze rows straight to the fact table with a single shuffle of the ledger.
+
+    Equal to ``transaction_fact(clean_transactions(bronze))``. The copy key (all eleven
+    value columns) and the transaction key (sender, receiver, received amount, parsed
+    time) share (sender, receiver, amount text, parsed time), so one hash repartition
+    on those satisfies both the copy aggregation and the version window; the parsed
+    time is a function of the raw text and adds no groups. The key still spreads a
+    busy sender over its receivers, amounts and minutes. Exact copies are no longer
+    combined map-side, which costs little since they are rare.
+    """
+    keyed = bronze.select(
+        *VALUE_COLUMNS,
+        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
+        event_time_from_text("timestamp").alias("_ts"),
+        _amount_text("amount_received").alias("_ar"),
+    ).repartition("from_id", "to_id", "_ar", "_ts")
+    cleaned = (
+        keyed.groupBy(*VALUE_COLUMNS, "_ts", "_ar")
+        .agg(F.max("loaded_at").alias("_ingested_at"))
+        .dropna(subset=["from_id", "to_id", "amount_paid"])
+        .filter(positive("amount_paid"))
+        .filter(positive("amount_received") & F.col("_ts").isNotNull())
+    )
+    w = Window.partitionBy("from_id", "to_id", "_ar", "_ts").orderBy(*fact_tie_break())
+    best = cleaned.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
+    return to_fact_columns(best.drop("timestamp").withColumnRenamed("_ts", "timestamp")).select(*FACT_COLUMNS)

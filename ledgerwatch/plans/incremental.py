@@ -86,7 +86,9 @@ def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) ->
 
     The delta becomes fact rows (de-duplicated within itself) that replace target rows
     with the same transaction key; only the feature-date folders the delta touches
-    are rewritten. A missing target is a full build. Returns the new fact rows.
+    are rewritten. A missing target is a full build. Returns the new fact rows
+    (staged). The key includes the event time, so a key can only repeat inside one
+    date folder, and checking the rewritten folders is a complete uniqueness test.
     """
     target = _read_or_none(spark, fact_path)
     delta = transaction_fact(new_since_watermark(cleaned, target))

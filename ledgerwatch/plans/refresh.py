@@ -323,9 +323,16 @@ def _refresh_daily(
     new_facts = facts.filter(F.col("_ingested_at").isin(stamps)) if stamps else facts.limit(0)
     inc.incremental_pairs(spark, wh.pairs, facts, new_facts)
     start, rewritten = inc.incremental_features(spark, wh.computed, facts, new_facts, run_ts)
+    # Test what this run wrote: the fact's date folders holding new facts (a key can
+    # only repeat within one folder), the rewritten pair table, the rewritten
+    # computed rows and the rows about to be published.
+    touched_dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
     profiling.assert_tests_pass(
         profiling.schema_tests(
-            facts, spark.read.parquet(wh.pairs), read_computed(spark, wh), publish_features(rewritten)
+            facts.filter(F.col("feature_date").isin(touched_dates)),
+            spark.read.parquet(wh.pairs),
+            rewritten,
+            publish_features(rewritten),
         )
     )
     inc.incremental_publish(spark, wh.serving, rewritten, start)
