@@ -205,9 +205,21 @@ def assert_tests_pass(results: DataFrame) -> None:
         raise SchemaTestError(f"schema tests failed: {detail}")
 
 
+def preview_rows(table: DataFrame, n: int = 5, with_timestamp: str | None = None) -> DataFrame:
+    """Any ``n`` rows of a table for a quick look; with ``with_timestamp`` only rows
+    where that column holds a value (not NULL, not blank text)."""
+    if with_timestamp is not None:
+        c = F.col(with_timestamp)
+        present = c.isNotNull()
+        if dict(table.dtypes)[with_timestamp] == "string":
+            present = present & (F.trim(c) != "")
+        table = table.filter(present)
+    return table.limit(n)
+
+
 def fact_preview(fact: DataFrame, n: int = 5) -> DataFrame:
     """Any ``n`` fact rows, for a quick look."""
-    return fact.limit(n)
+    return preview_rows(fact, n)
 
 
 def fact_sample(fact: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:

@@ -277,18 +277,48 @@ def read_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_feed_files(spark: SparkSession, root: str, mode: str, folder_date: str | dt.date | None = None) -> DataFrame:
-    """Read transaction feed files straight from a landing root by position, with an
-    explicit schema so bank codes keep their leading zeros; fails when none match."""
-    prefix = landing_prefix(mode, folder_date)
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_feed_files(
+    spark: SparkSession,
+    root: str,
+    mode: str,
+    folder_dates: list[str | dt.date] | str | dt.date | None = None,
+) -> DataFrame:
+    """Read transaction feed files straight from a landing root, by position.
+
+    Full mode reads every ``*Trans*.csv`` file below ``raw/``; daily mode reads only
+    the listed date folders (default: yesterday, UTC), so no other folder is listed.
+    The explicit schema keeps bank codes as text with their leading zeros and skips
+    the inference pass. Fails when no matching file exists. Each row carries its
+    ``source_file``.
+    """
+    base = root.rstrip("/")
+    if mode == "full":
+        paths = [f"{base}/raw/"]
+    elif mode == "daily":
+        if folder_dates is None:
+            folder_dates = [dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)]
+        elif isinstance(folder_dates, (str, dt.date)):
+            folder_dates = [folder_dates]
+        paths = [f"{base}/partitions/{d}/" for d in folder_dates]
+    else:
+        raise ValueError(f"unknown mode {mode!r}; use 'full' or 'daily'")
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths:
+        raise NoFeedFilesError(f"no landing folder found below {base} for {mode} mode")
     reader = (
         spark.read.schema(FEED_SCHEMA)
         .option("header", True)
         .option("pathGlobFilter", "*Trans*.csv")
-        .option("recursiveFileLookup", mode == "full")
+        .option("recursiveFileLookup", True)
         .options(**CSV_OPTIONS)
     )
-    df = reader.csv(f"{root.rstrip('/')}/{prefix}")
+    df = reader.csv(paths)
     if not df.inputFiles():
-        raise NoFeedFilesError(f"no transaction feed file found below {root}/{prefix}")
+        raise NoFeedFilesError(f"no transaction feed file found below {base} for {mode} mode")
     return df.withColumn("source_file", F.input_file_name())

@@ -186,3 +186,28 @@ def test_dirty_feed_cleaning(spark):
     assert fact[("A3", "B1")].is_laundering is None
     banks = {r.from_bank for r in cleaned.collect()}
     assert banks == {"010"}
+
+
+def test_feed_files_read_from_storage_match_line_reader(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up landing folder: a full-load feed, a daily drop, and files that are not feeds.
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "load_Trans.csv").write_text("\n".join(DIRTY_FEED) + "\n")
+    (tmp_path / "raw" / "notes_Trans.txt").write_text("not a feed\n")
+    (tmp_path / "raw" / "accounts_Summary.csv").write_text("Bank ID,Account\n010,A1\n")
+    day = tmp_path / "partitions" / "2022-09-04"
+    day.mkdir(parents=True)
+    (day / "drop_Trans.csv").write_text(DIRTY_FEED[0] + "\n" + DIRTY_FEED[1] + "\n")
+    full = feeds.read_feed_files(spark, str(tmp_path), "full")
+    lines = spark.createDataFrame(
+        [("raw/load_Trans.csv", i + 1, text) for i, text in enumerate(DIRTY_FEED)],
+        "file_path string, line_no long, line string",
+    )
+    by_lines, _ = feeds.land_bronze(lines, "full")
+    assert sorted(map(tuple, full.drop("source_file").collect()), key=str) == sorted(
+        map(tuple, by_lines.drop("source_file").collect()), key=str)
+    daily = feeds.read_feed_files(spark, str(tmp_path), "daily", [dt.date(2022, 9, 4), "2022-09-05"])
+    assert daily.count() == 1
+    with pytest.raises(feeds.NoFeedFilesError):
+        feeds.read_feed_files(spark, str(tmp_path), "daily", ["2022-09-06"])
