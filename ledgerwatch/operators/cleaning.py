@@ -200,12 +200,26 @@ def cleaning_rejects(bronze: DataFrame) -> DataFrame:
     )
 
 
+LEGACY_TIE_BREAK = [
+    "amount_received",
+    "receiving_currency",
+    "payment_currency",
+    "payment_format",
+    "is_laundering",
+]
+
+
 def legacy_staging(cleaned: DataFrame) -> DataFrame:
     """The older staging view: every cleaned row with a positive paid amount, numbered
     newest first among rows sharing banks, accounts, paid amount and time."""
+    # Rows tied on ingestion may take their numbers in any order; the remaining
+    # columns break the tie so the numbering is reproducible.
     w = Window.partitionBy(
         "from_bank", "from_id", "to_bank", "to_id", "amount_paid", "timestamp"
-    ).orderBy(F.col("_ingested_at").desc_nulls_last())
+    ).orderBy(
+        F.col("_ingested_at").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in LEGACY_TIE_BREAK],
+    )
     return cleaned.filter(positive("amount_paid")).select(
         *CLEANED_COLUMNS, F.row_number().over(w).cast("int").alias("row_num")
     )

@@ -298,7 +298,9 @@ FROM g"""
 LEGACY_STAGING_SQL = "WITH" + CLEANED_CTE + r"""
 SELECT *, CAST(row_number() OVER (
     PARTITION BY from_bank, from_id, to_bank, to_id, amount_paid, timestamp
-    ORDER BY _ingested_at DESC) AS INTEGER) AS row_num
+    ORDER BY _ingested_at DESC, amount_received ASC NULLS LAST, receiving_currency ASC NULLS LAST,
+             payment_currency ASC NULLS LAST, payment_format ASC NULLS LAST,
+             is_laundering ASC NULLS LAST) AS INTEGER) AS row_num
 FROM cleaned WHERE amount_paid > 0 AND NOT isnan(amount_paid)"""
 
 RESEND_CONFLICTS_SQL = "WITH" + CLEANED_CTE + r"""

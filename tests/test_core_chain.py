@@ -54,3 +54,26 @@ def test_odd_rows_match_duckdb(spark, data_root, job, sql):
     _, drows = duckdb_rows(folder, sql)
     ok, msg = same_rows(rows, drows)
     assert ok, msg
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        ("legacy_staging", q.LEGACY_STAGING_SQL),
+        ("cleaning_rejects", q.CLEANING_REJECTS_SQL),
+        ("resend_conflicts", q.RESEND_CONFLICTS_SQL),
+        ("rolling_distinct_counterparties", q.ROLLING_DISTINCT_COUNTERPARTIES_SQL),
+        ("schema_tests", q.SCHEMA_TESTS_SQL),
+    ],
+    ids=["legacy", "rejects", "resend", "distinct", "schema_tests"],
+)
+def test_more_odd_rows_match_duckdb(spark, data_root, job, sql):
+    """Repeated rows and repeated keys in the small odd copy of the tables."""
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    cols, rows = spark_rows(getattr(jobs, job)(spark, folder))
+    dcols, drows = duckdb_rows(folder, sql)
+    assert cols == dcols
+    ok, msg = same_rows(rows, drows)
+    assert ok, msg
