@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.session import use_utc
+from ledgerwatch.session import new_work_dir, use_utc
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,6 +72,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", sort_cols: li
     df.write.mode(mode).parquet(path)
 
 
+def staged(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a new folder below the shared one and read it back: what
+    follows starts from stored rows with known sizes. Returns the rows and the folder,
+    for :func:`ledgerwatch.session.remove_work_dir` once nothing reads it any more."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table: a folder with at least one data file or
     partition folder. (A dynamic-partition overwrite leaves no ``_SUCCESS`` marker at

@@ -250,6 +250,20 @@ def test_components_of_a_small_graph(spark):
     }
 
 
+def test_a_long_chain_is_one_component(spark, monkeypatch):
+    from ledgerwatch.operators import network
+
+    # Made-up edges: a chain whose smallest account sits at the far end, in mixed order.
+    names = [f"n{(i * 7919) % 1000:04d}" for i in range(999)] + ["a"]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "customer_id string, counterparty_id string")
+    rewrites = []
+    hook = network._hook_larger
+    monkeypatch.setattr(network, "_hook_larger", lambda links: (rewrites.append(1), hook(links))[1])
+    got = network.transfer_network_components(edges).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {("a", len(set(names)))}
+    assert len(got) == len(set(names)) and len(rewrites) <= 24
+
+
 def test_laundering_model_is_out_of_time_and_repeatable(spark):
     from ledgerwatch.operators.model import holdout_start, train_and_score
 
