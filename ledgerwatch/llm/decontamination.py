@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.text import grouped_texts, hashed_runs, hashed_words, mapped
+from ledgerwatch.llm.text import broadcast_ids, grouped_texts, hashed_runs, hashed_words, mapped
 from ledgerwatch.sources.tables import staged
 
 
@@ -147,5 +147,5 @@ def benchmark_overlap(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a passage of a benchmark item."""
-    hit = benchmark_overlap(docs, benchmark, id_col, text_col).filter("n_hit > 0").select(id_col)
-    return docs.join(hit, id_col, "left_anti").select(*docs.columns)
+    found, _ = staged(benchmark_overlap(docs, benchmark, id_col, text_col).filter("n_hit > 0").select(id_col), "contaminated")
+    return docs.join(broadcast_ids(found), id_col, "left_anti").select(*docs.columns)

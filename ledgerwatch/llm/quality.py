@@ -165,7 +165,16 @@ def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return mapped(texts, partial(_score, model=model), f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
-def drop_poor(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", least: float = 0.3) -> DataFrame:
-    """``docs`` without those that score below ``least``."""
-    poor = quality_scores(docs, model, id_col, text_col).filter(F.col("score") < least).select(id_col)
-    return docs.join(poor, id_col, "left_anti").select(*docs.columns)
+def _good(batch: pa.RecordBatch, model: QualityModel, text_col: str, least: float) -> Iterator[pa.RecordBatch]:
+    texts = batch.column(text_col).cast(pa.binary())
+    for first, group in grouped_texts(texts):
+        scores = 1 / (1 + np.exp(-np.clip(model.logits(text_features(group)), -30, 30)))
+        yield batch.slice(first, len(group)).filter(pa.array(scores >= least))
+
+
+def drop_poor(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
+    """``docs`` without those that score below ``least``. Rows are judged where they are
+    read, with no shuffle, and keep all their columns."""
+    return docs.mapInArrow(
+        lambda batches: (kept for batch in batches for kept in _good(batch, model, text_col, least)), docs.schema
+    )

@@ -101,6 +101,14 @@ def mapped(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.Recor
     return df.mapInArrow(run, schema)
 
 
+def broadcast_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """Distinct ids for a join with whole documents. Up to ``most`` of them are counted out
+    as small enough to broadcast, which spares the documents a shuffle; more are joined the
+    way Spark chooses."""
+    ids = ids.distinct()
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once per row, however often it is used.
 
