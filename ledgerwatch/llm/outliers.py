@@ -114,7 +114,7 @@ def statistic_outliers(
     group_cols: tuple[str, ...] = ("lang", "source"),
     core: float = 0.75,
     steps: int = 3,
-    cutoff: float = 60.0,
+    cutoff: float = 50.0,
 ) -> DataFrame:
     """Documents whose text statistics lie far outside those of their language and source.
 

@@ -101,7 +101,7 @@ def learn_lexicon(
             holding[entry].add(k)
     weights = {}
     while holding:
-        entry = max(holding, key=lambda e: (len(holding[e]), odds[e], -len(e), e))
+        entry = max(holding, key=lambda e: (len(holding[e]), odds[e], len(e), e))
         explained = set(holding[entry])
         if len(explained) < 2:
             break
