@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 EVENT_TIME_FORMATS = ["yyyy/M/d H:mm[:ss]", "yyyy-MM-dd HH:mm:ss"]
 
 # The single layout of the strict parser used when rebuilding the cleaned table.
-STRICT_EVENT_TIME_FORMAT = "yyyy/M/d H:mm"
+STRICT_EVENT_TIME_FORMAT = "yyyy/M/d H:m"
 
 # Category value given to a blank or missing format or currency.
 UNKNOWN = "UNKNOWN"

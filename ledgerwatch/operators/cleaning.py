@@ -5,7 +5,6 @@ a strict rebuild and a timestamp repair."""
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,15 +32,15 @@ ROLE_ALIASES = {
 
 def normalize_column_name(name: str) -> str:
     """Lower-case a header and turn spaces into underscores."""
-    return re.sub(" ", "_", name.strip().lower())
+    return name.lower().replace(" ", "_")
 
 
-def resolve_role(columns: list[str], aliases: list[str]) -> str | None:
-    """First alias present among ``columns``, or None."""
-    for alias in aliases:
-        if alias in columns:
-            return alias
-    return None
+def source_columns(names: list[str]) -> dict[str, str]:
+    """Which of a feed's columns fills each canonical one: of the names a canonical column
+    goes by, the most preferred that the feed has. Columns it lacks are left out."""
+    present = set(names)
+    known = {field.name: [a for a in ROLE_ALIASES.get(field.name, [field.name]) if a in present] for field in FEED_SCHEMA}
+    return {column: found[0] for column, found in known.items() if found}
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:
@@ -51,10 +50,10 @@ def standardize_columns(df: DataFrame) -> DataFrame:
     through with only the casts."""
     renamed = df.toDF(*[normalize_column_name(c) for c in df.columns])
     cols = renamed.columns
+    sources = source_columns(cols)
     out = []
     for field in FEED_SCHEMA.fields:
-        source = resolve_role(cols, ROLE_ALIASES.get(field.name, [field.name]))
-        value = F.col(f"`{source}`") if source is not None else F.lit(None)
+        value = F.col(f"`{sources[field.name]}`") if field.name in sources else F.lit(None)
         if field.dataType.simpleString() == "string":
             out.append(value.cast("string").alias(field.name))
         else:

@@ -82,7 +82,13 @@ def new_since_watermark(source: DataFrame, target: DataFrame | None, column: str
 
 
 def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) -> DataFrame:
-    """Upsert cleaned rows ingested after the fact's newest ingestion time.
+    """Upsert cleaned rows ingested after the fact's newest ingestion time; see
+    :func:`upsert_facts`."""
+    return upsert_facts(spark, fact_path, new_since_watermark(cleaned, _read_or_none(spark, fact_path)))
+
+
+def upsert_facts(spark: SparkSession, fact_path: str, rows: DataFrame) -> DataFrame:
+    """Merge newly cleaned rows into the fact table.
 
     The delta becomes fact rows (de-duplicated within itself) that replace target rows
     with the same transaction key; only the feature-date folders the delta touches
@@ -91,8 +97,7 @@ def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) ->
     date folder, and checking the rewritten folders is a complete uniqueness test.
     """
     target = _read_or_none(spark, fact_path)
-    delta = transaction_fact(new_since_watermark(cleaned, target))
-    delta = _stage(spark, delta, "fact-delta")
+    delta = _stage(spark, transaction_fact(rows), "fact-delta")
     if target is None:
         write_partitioned(delta, fact_path, "feature_date", ["customer_id", "payment_format"])
         return delta

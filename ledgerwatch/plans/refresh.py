@@ -28,7 +28,12 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import profiling
 from ledgerwatch.operators.activity import daily_activity
-from ledgerwatch.operators.cleaning import clean_transactions
+from ledgerwatch.operators.cleaning import (
+    clean_transactions,
+    drop_missing_critical,
+    filter_positive_amount,
+    parse_timestamps,
+)
 from ledgerwatch.operators.facts import transaction_fact
 from ledgerwatch.operators.pairs import pair_summary
 from ledgerwatch.operators.serving import publish_features
@@ -41,6 +46,7 @@ from ledgerwatch.schemas import (
     FACT_COLUMNS,
     PAIR_COLUMNS,
     SERVING_COLUMNS,
+    VALUE_COLUMNS,
 )
 from ledgerwatch.session import new_work_dir, remove_work_dir, use_utc
 from ledgerwatch.sources import feeds, manifest
@@ -145,10 +151,13 @@ def _with_event_date(cleaned: DataFrame) -> DataFrame:
 
 def write_cleaned(cleaned: DataFrame, wh: Warehouse) -> None:
     """Replace the cleaned table (partitioned by event date, rows without a time in
-    the default partition) and its unpartitioned Parquet copy with the same rows."""
+    the default partition) and its unpartitioned Parquet copy with the same rows. Both
+    also keep the date of the daily folder a row came from, if any."""
+    if "_folder" not in cleaned.columns:
+        cleaned = cleaned.withColumn("_folder", F.lit(None).cast("string"))
     write_partitioned(_with_event_date(cleaned), wh.cleaned, "event_date", CLEANED_CLUSTER)
     spark = cleaned.sparkSession
-    spark.read.parquet(wh.cleaned).drop("event_date").select(*CLEANED_COLUMNS).write.mode("overwrite").parquet(
+    spark.read.parquet(wh.cleaned).select(*CLEANED_COLUMNS, "_folder").write.mode("overwrite").parquet(
         wh.cleaned_copy
     )
 
@@ -206,6 +215,27 @@ def refresh_full_from_bronze(spark: SparkSession, bronze: DataFrame, wh: Warehou
     return read_serving(spark, wh)
 
 
+def _clean_by_folder(batch: DataFrame) -> DataFrame:
+    """:func:`clean_transactions` over the rows of several daily folders, with the date of
+    the folder that delivered each row last."""
+    folder = F.regexp_extract("source_file", r"^partitions/([^/]+)/", 1)
+    last = F.max(F.struct(F.col("loaded_at").cast("timestamp").alias("stamp"), folder.alias("folder"))).alias("last")
+    rows = batch.groupBy(*VALUE_COLUMNS).agg(last)
+    rows = rows.select(*VALUE_COLUMNS, F.col("last.stamp").alias("_ingested_at"), F.col("last.folder").alias("_folder"))
+    return parse_timestamps(filter_positive_amount(drop_missing_critical(rows))).select(*CLEANED_COLUMNS, "_folder")
+
+
+def _not_stored(rows: DataFrame, path: str, dates: list[str]) -> DataFrame | None:
+    """The rows of those daily folders of which ``path`` holds none; None if there are no
+    such folders. A write commits all rows of a folder or none."""
+    spark = rows.sparkSession
+    if not table_exists(spark, path):
+        return rows
+    stored = spark.read.parquet(path).filter(F.col("_folder").isin(dates)).select("_folder").distinct()
+    known = {row[0] for row in stored.collect()}
+    return None if known >= set(dates) else rows.filter(~F.col("_folder").isin(*known)) if known else rows
+
+
 def folder_rows(bronze: DataFrame, folder_date: str) -> DataFrame:
     return bronze.filter(F.col("source_file").startswith(f"partitions/{folder_date}/"))
 
@@ -221,9 +251,9 @@ def clean_daily_partitions(
     """Clean the pending daily folders among ``dates`` and append them to the cleaned
     table. Returns ``(appended_rows, processed_dates)``; the rows are staged.
 
-    Copies are judged within this run. The append is idempotent: when rows with this
-    batch's landing stamps are already in the table, an earlier attempt committed them
-    and nothing is appended again, so a rerun after a stop leaves the same table. The
+    Copies are judged within this run. The append is idempotent per folder: the rows of a
+    folder that an earlier attempt has committed are not appended again, and those of all
+    others are, so a rerun after a stop, also for other dates, leaves the whole table. The
     manifest is not written here; the caller records it last.
     """
     appended, todo, _ = _clean_daily(spark, bronze, wh, dates, done, force)
@@ -252,26 +282,14 @@ def _clean_daily(
         cond = cond | p
     batch = bronze.filter(cond)
     staging = new_work_dir(spark, "cleaned-batch")
-    write_table(clean_transactions(batch), staging)
-    appended = _typed(spark.read.parquet(staging), _CLEANED_TYPES)
+    write_table(_clean_by_folder(batch), staging)
+    rows = spark.read.parquet(staging)
+    appended = _typed(rows, _CLEANED_TYPES)
     stamp_counts = {r[0]: r[1] for r in appended.groupBy("_ingested_at").count().collect()}
-    stamps = list(stamp_counts)
-    # The batch's rows carry its landing stamps; finding any of them means an earlier
-    # attempt already committed the append (a Spark write commits all files or none).
-    already = (
-        table_exists(spark, wh.cleaned)
-        and bool(stamps)
-        and read_cleaned(spark, wh).filter(F.col("_ingested_at").isin(stamps)).limit(1).count() > 0
-    )
-    if not already:
-        write_partitioned(_with_event_date(appended), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
-    copied = (
-        table_exists(spark, wh.cleaned_copy)
-        and bool(stamps)
-        and spark.read.parquet(wh.cleaned_copy).filter(F.col("_ingested_at").isin(stamps)).limit(1).count() > 0
-    )
-    if not copied:
-        appended.write.mode("append").parquet(wh.cleaned_copy)
+    if (missing := _not_stored(rows, wh.cleaned, todo)) is not None:
+        write_partitioned(_with_event_date(missing), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
+    if (missing := _not_stored(rows, wh.cleaned_copy, todo)) is not None:
+        missing.write.mode("append").parquet(wh.cleaned_copy)
     return appended, todo, stamp_counts
 
 
@@ -294,8 +312,8 @@ def refresh_daily(
     records SUCCESS. Otherwise: clean and merge the folder's rows, upsert the fact,
     recompute touched pairs and every feature row from the earliest affected day,
     run the schema tests, republish the serving rows, and record the manifest last.
-    The new facts are the fact rows carrying this batch's landing stamps, so a rerun
-    after a stop at any step redoes the downstream steps in full.
+    The new facts are made from the batch's own rows, so a rerun after a stop at any step
+    redoes the downstream steps in full, and folders may share a landing time.
     """
     _refresh_daily(spark, bronze, wh, folder_date, run_ts, given_manifest, force)
     return read_serving(spark, wh)
@@ -316,11 +334,9 @@ def _refresh_daily(
     appended, processed, stamp_counts = _clean_daily(spark, bronze, wh, [folder_date], done, force)
     if not processed:
         return False
-    stamps = list(stamp_counts)
     rows = sum(stamp_counts.values())
-    inc.incremental_fact(spark, wh.fact, read_cleaned(spark, wh))
+    new_facts = _typed(inc.upsert_facts(spark, wh.fact, appended), _FACT_TYPES)
     facts = read_fact(spark, wh)
-    new_facts = facts.filter(F.col("_ingested_at").isin(stamps)) if stamps else facts.limit(0)
     inc.incremental_pairs(spark, wh.pairs, facts, new_facts)
     start, rewritten = inc.incremental_features(spark, wh.computed, facts, new_facts, run_ts)
     # Test what this run wrote: the fact's date folders holding new facts (a key can

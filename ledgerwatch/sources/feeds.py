@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.cleaning import ROLE_ALIASES, normalize_column_name
+from ledgerwatch.operators.cleaning import normalize_column_name, source_columns
 from ledgerwatch.schemas import FEED_SCHEMA, VALUE_COLUMNS
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -164,11 +164,8 @@ def read_feeds_by_header(lines: DataFrame, prefix: str = "raw/") -> tuple[DataFr
     layout, skipped = [], []
     for path, header in _file_headers(lines, files):
         names = header_names(_split_header(header))
-        positions = []
-        for column in VALUE_COLUMNS:
-            aliases = ROLE_ALIASES.get(column, [column])
-            hit = next((a for a in aliases if a in names), None)
-            positions.append(names.index(hit) + 1 if hit is not None else 0)
+        sources = source_columns(names)
+        positions = [names.index(sources[c]) + 1 if c in sources else 0 for c in VALUE_COLUMNS]
         missing = [c for c, p in zip(VALUE_COLUMNS, positions) if c in ("from_id", "to_id") and p == 0]
         if missing:
             skipped.append((path, "no " + " or ".join("sender" if m == "from_id" else "receiver" for m in missing) + " column"))

@@ -52,13 +52,12 @@ def write_partitioned(
     Range partitioning on (date, cluster columns) gives each task a contiguous slice,
     so every date folder gets a few large, sorted files whose Parquet statistics prune
     well. The sort key ends in all cluster columns, so one hot account spreads over
-    several tasks instead of landing whole in one. ``dynamic`` overwrites only the
-    date folders present in ``df``.
+    several tasks instead of landing whole in one. The number of slices is left to
+    adaptive execution, so a small table does not become many small files. ``dynamic``
+    overwrites only the date folders present in ``df``.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [date_col, *cluster_cols]
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = laid_out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

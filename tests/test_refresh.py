@@ -98,3 +98,28 @@ def test_backfill_equals_full_build_and_runs_are_audited(spark):
     # A second replay finds every folder done and changes nothing.
     again = refresh.daily_backfill(spark, bronze, wh)
     assert sorted(map(str, _rows(again))) == sorted(map(str, _rows(served)))
+
+
+def test_run_stamps_need_no_replay(spark):
+    bronze = _ledger(spark)
+    replayed = refresh.daily_backfill(spark, bronze, refresh.Warehouse(tempfile.mkdtemp(prefix="lw-stamps-")))
+    full = publish_features(customer_features(daily_activity(transaction_fact(clean_transactions(bronze))), RUN_TS))
+    ok, msg = same_rows(_rows(runs.stamped_by_replay(full, bronze)), _rows(replayed))
+    assert ok, msg
+
+
+def test_overlapping_daily_requests_lose_no_folder(spark):
+    # The made-up drops, all landed at the same moment.
+    bronze = _ledger(spark).withColumn("loaded_at", F.lit(RUN_TS))
+    first, second, third = "2023-05-02", "2023-05-03", "2023-05-04"
+    wh = refresh.Warehouse(tempfile.mkdtemp(prefix="lw-overlap-"))
+    refresh.write_cleaned(clean_transactions(bronze.filter(F.col("source_file").startswith("raw/"))), wh)
+    # The first request stops before its manifest entry; later ones overlap it.
+    refresh.clean_daily_partitions(spark, bronze, wh, [first], None)
+    refresh.clean_daily_partitions(spark, bronze, wh, [first, second], None)
+    _, done = refresh.clean_daily_partitions(spark, bronze, wh, [first, second, third], None, force=True)
+    assert done == [first, second, third]
+    expected = _rows(clean_transactions(bronze))
+    for table in (refresh.read_cleaned(spark, wh), spark.read.parquet(wh.cleaned_copy).drop("_folder")):
+        ok, msg = same_rows(_rows(table), expected)
+        assert ok, msg
