@@ -332,49 +332,15 @@ def refresh_full(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame
     return run(spark, read_ledger_lines(spark, tables_dir), _warehouse(spark, "refresh-full"), stamp)
 
 
-def _digest_of_source() -> str:
-    import hashlib
-    import pathlib
-
-    root = pathlib.Path(__file__).parent
-    h = hashlib.sha1()
-    for f in sorted(root.rglob("*.py")):
-        h.update(f.read_bytes())
-    return h.hexdigest()
-
-
-# Digest of the library source as loaded, so tables built by other code are never
-# mistaken for a finished replay.
-_SOURCE_DIGEST = _digest_of_source()
-
-
-def backfill_warehouse(spark: SparkSession, tables_dir: str):
-    """The warehouse a backfill of ``tables_dir`` builds: one fixed folder per input
-    (named from its path, the ledger file's size and time and the library source), so
-    a replay that was stopped resumes at the first unfinished folder when it is
-    started again."""
-    import hashlib
-
+def daily_backfill(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Full load, then every daily folder in date order; the final serving table. Given
+    the ``warehouse_dir`` of a stopped backfill, it goes on from there; by default it
+    builds a new one."""
     from ledgerwatch.plans.refresh import Warehouse
-    from ledgerwatch.session import shared_dir
-
-    jvm = spark.sparkContext._jvm
-    ledger = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/ledger.parquet")
-    fs = ledger.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(ledger)
-    stamp = max(s.getModificationTime() for s in fs.listStatus(ledger))
-    digest = hashlib.sha1(
-        f"{tables_dir.rstrip('/')}|{summary.getLength()}|{stamp}|{_SOURCE_DIGEST}".encode()
-    ).hexdigest()[:16]
-    return Warehouse(f"{shared_dir(spark)}/ledgerwatch/backfill-{digest}")
-
-
-def daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full load, then every daily folder replayed in date order; the final serving
-    table. Resumes a stopped replay of the same input."""
     from ledgerwatch.plans.refresh import daily_backfill as run
 
-    return run(spark, bronze_rows(spark, tables_dir), backfill_warehouse(spark, tables_dir))
+    wh = Warehouse(warehouse_dir) if warehouse_dir else _warehouse(spark, "backfill")
+    return run(spark, bronze_rows(spark, tables_dir), wh)
 
 
 def clean_daily_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 Tables are plain date-partitioned Parquet, which has no ``MERGE``. An upsert is
 staged: the rows of every touched date folder are rebuilt (kept rows plus new rows)
 into a staging folder, then those folders alone are overwritten with
-``partitionOverwriteMode=dynamic``. Reading and overwriting one path in a single job
-is not allowed, and the staging copy also cuts the lineage, so a lost executor never
-forces the merge to be recomputed from its inputs.
+``partitionOverwriteMode=dynamic``. The staging copy cuts the lineage, so a lost executor
+never forces the merge to be recomputed from its inputs.
+
+The functions named ``changed_...`` only compute what a table must hold afterwards; those
+named ``incremental_...`` also write it.
 
 Two refresh modes exist for features and pairs. ``exact`` recomputes from the earliest
 affected day with full look-back, so the result always equals a full build.
@@ -26,8 +28,8 @@ from ledgerwatch.operators.pairs import pair_summary
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_COLUMNS, FACT_COLUMNS, PAIR_COLUMNS, SERVING_COLUMNS
-from ledgerwatch.session import new_work_dir
-from ledgerwatch.sources.tables import table_exists, write_partitioned, write_table
+from ledgerwatch.session import remove_work_dir
+from ledgerwatch.sources.tables import staged, table_exists, write_partitioned, write_table
 
 LOOKBACK_DAYS = 90
 # Days of history a 90-day window needs before its first day.
@@ -62,13 +64,6 @@ def _overwrite_dates(staged: DataFrame, path: str, date_col: str, cluster_cols:
     write_partitioned(staged, path, date_col, cluster_cols, mode="overwrite", dynamic=True)
 
 
-def _stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder below the shared folder and read it back."""
-    folder = new_work_dir(spark, purpose)
-    write_table(df, folder)
-    return spark.read.parquet(folder)
-
-
 def new_since_watermark(source: DataFrame, target: DataFrame | None, column: str = "_ingested_at") -> DataFrame:
     """Source rows strictly newer than the target's newest ``column``; an empty or
     missing target takes every row."""
@@ -87,29 +82,31 @@ def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) ->
     return upsert_facts(spark, fact_path, new_since_watermark(cleaned, _read_or_none(spark, fact_path)))
 
 
+def changed_facts(target: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """What the date folders that ``new_facts`` touch must hold once its rows have replaced
+    those with the same transaction key. The key includes the event time, so a key can only
+    repeat inside one date folder."""
+    dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
+    touched = target.filter(F.col("feature_date").isin(dates))
+    return merge_upsert(touched.select(*FACT_COLUMNS), new_facts, ["transaction_key"])
+
+
 def upsert_facts(spark: SparkSession, fact_path: str, rows: DataFrame) -> DataFrame:
     """Merge newly cleaned rows into the fact table.
 
     The delta becomes fact rows (de-duplicated within itself) that replace target rows
     with the same transaction key; only the feature-date folders the delta touches
     are rewritten. A missing target is a full build. Returns the new fact rows
-    (staged). The key includes the event time, so a key can only repeat inside one
-    date folder, and checking the rewritten folders is a complete uniqueness test.
+    (staged).
     """
     target = _read_or_none(spark, fact_path)
-    delta = _stage(spark, transaction_fact(rows), "fact-delta")
+    delta, _ = staged(transaction_fact(rows), "fact-delta")
     if target is None:
         write_partitioned(delta, fact_path, "feature_date", ["customer_id", "payment_format"])
         return delta
-    dates = [r[0] for r in delta.select("feature_date").distinct().collect()]
-    if not dates:
-        return delta
-    touched = target.filter(F.col("feature_date").isin(dates)).select(*FACT_COLUMNS)
-    # The merge reads exactly the date folders it replaces. Dynamic overwrite swaps the
-    # folders in only when the job commits, after every read, so no staging copy is
-    # needed here; the delta itself is already staged.
-    _overwrite_dates(merge_upsert(touched, delta, ["transaction_key"]), fact_path, "feature_date",
-                     ["customer_id", "payment_format"])
+    merged, folder = staged(changed_facts(target, delta), "fact-merge")
+    _overwrite_dates(merged, fact_path, "feature_date", ["customer_id", "payment_format"])
+    remove_work_dir(spark, folder)
     return delta
 
 
@@ -154,44 +151,45 @@ def recompute_features_from(
     return computed.filter(F.col("feature_date") >= F.lit(start))
 
 
-def incremental_features(
-    spark: SparkSession,
-    computed_path: str,
-    facts: DataFrame,
-    new_facts: DataFrame,
-    run_ts: dt.datetime,
-    mode: str = EXACT,
+def changed_features(
+    target: DataFrame | None, facts: DataFrame, new_facts: DataFrame, run_ts: dt.datetime, mode: str = EXACT
 ) -> tuple[dt.date | None, DataFrame]:
-    """Refresh the computed feature table after ``new_facts`` arrived in ``facts``.
+    """The computed feature rows to replace after ``new_facts`` arrived in ``facts``, and
+    the first date among them (None for a full build, when the target is empty).
 
     ``exact``: every row dated on or after :func:`exact_start` is recomputed over all
     facts and replaces its date folder; earlier rows keep their values and stamps, so
     the table equals a full build. ``lookback``: features are recomputed from the
-    last 90 days of facts alone and every resulting row is merged. An empty target
-    is a full build. Returns the first rewritten date (None for a full build) and the
-    rewritten rows, staged, ready to publish.
+    last 90 days of facts alone and every resulting row is merged.
     """
-    target = _read_or_none(spark, computed_path)
     newest = _scalar(target, F.max("feature_date")) if target is not None else None
     if newest is None:
-        target = None
-    if target is None:
-        full = _stage(spark, customer_features(daily_activity(facts), run_ts), "features")
-        write_partitioned(full, computed_path, "feature_date", ["customer_id"])
-        return None, full
+        return None, customer_features(daily_activity(facts), run_ts)
     if mode == EXACT:
         start = exact_start(target, new_facts, newest)
         rows = recompute_features_from(facts, start, run_ts, target)
     elif mode == LOOKBACK:
         start = newest - dt.timedelta(days=LOOKBACK_DAYS)
-        rows = customer_features(
-            daily_activity(facts.filter(F.col("feature_date") >= F.lit(start))), run_ts
-        )
+        rows = customer_features(daily_activity(facts.filter(F.col("feature_date") >= F.lit(start))), run_ts)
     else:
         raise ValueError(f"unknown refresh mode {mode!r}")
-    staged = _stage(spark, rows.select(*COMPUTED_COLUMNS), "features")
-    _overwrite_dates(staged, computed_path, "feature_date", ["customer_id"])
-    return start, staged
+    return start, rows.select(*COMPUTED_COLUMNS)
+
+
+def incremental_features(
+    spark: SparkSession,
+    computed_path: str,
+    facts: DataFrame,
+    new_facts: DataFrame,
+    run_ts: dt.datetime,
+    mode: str = EXACT,
+) -> tuple[dt.date | None, DataFrame]:
+    """Refresh the computed feature table by :func:`changed_features`. Returns the first
+    rewritten date and the rewritten rows, staged, ready to publish."""
+    start, rows = changed_features(_read_or_none(spark, computed_path), facts, new_facts, run_ts, mode)
+    rows, _ = staged(rows, "features")
+    write_partitioned(rows, computed_path, "feature_date", ["customer_id"], dynamic=start is not None)
+    return start, rows
 
 
 def incremental_publish(spark: SparkSession, serving_path: str, computed: DataFrame, start: dt.date | None) -> None:
@@ -212,20 +210,13 @@ def touched_pairs(new_facts: DataFrame) -> DataFrame:
     return new_facts.select("customer_id", "counterparty_id").distinct()
 
 
-def incremental_pairs(
-    spark: SparkSession, pairs_path: str, facts: DataFrame, new_facts: DataFrame, mode: str = EXACT
-) -> None:
-    """Update the pair summary after ``new_facts``.
+def changed_pairs(target: DataFrame, facts: DataFrame, new_facts: DataFrame, mode: str = EXACT) -> DataFrame:
+    """The whole pair summary after ``new_facts`` arrived in ``facts``.
 
     ``exact``: every touched pair is recomputed from all its facts (a semi-join on the
     touched pairs, then the usual aggregate). ``lookback``: pairs are re-aggregated
-    over the last 90 days of facts only and replace their lifetime rows. Pair rows move
-    between last-activity dates, so the table is rewritten whole from a staged copy.
+    over the last 90 days of facts only and replace their lifetime rows.
     """
-    target = _read_or_none(spark, pairs_path)
-    if target is None:
-        write_table(pair_summary(facts), pairs_path, sort_cols=["customer_id", "counterparty_id"])
-        return
     if mode == EXACT:
         keys = touched_pairs(new_facts)
         recomputed = pair_summary(facts.join(keys, ["customer_id", "counterparty_id"], "left_semi"))
@@ -236,8 +227,21 @@ def incremental_pairs(
     else:
         raise ValueError(f"unknown refresh mode {mode!r}")
     merged = merge_upsert(target.select(*PAIR_COLUMNS), recomputed, ["customer_id", "counterparty_id"])
-    staged = _stage(spark, merged.select(*PAIR_COLUMNS), "pairs")
-    write_table(staged, pairs_path, sort_cols=["customer_id", "counterparty_id"])
+    return merged.select(*PAIR_COLUMNS)
+
+
+def incremental_pairs(
+    spark: SparkSession, pairs_path: str, facts: DataFrame, new_facts: DataFrame, mode: str = EXACT
+) -> None:
+    """Update the pair summary by :func:`changed_pairs`. Pair rows move between
+    last-activity dates, so the table is rewritten whole from a staged copy."""
+    target = _read_or_none(spark, pairs_path)
+    if target is None:
+        write_table(pair_summary(facts), pairs_path, sort_cols=["customer_id", "counterparty_id"])
+        return
+    merged, folder = staged(changed_pairs(target, facts, new_facts, mode), "pairs")
+    write_table(merged, pairs_path, sort_cols=["customer_id", "counterparty_id"])
+    remove_work_dir(spark, folder)
 
 
 # --------------------------------------------------------------------------- checks

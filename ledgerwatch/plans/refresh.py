@@ -9,12 +9,14 @@ Layout below the warehouse root, one folder per table:
 - ``fact``, ``computed``, ``serving``: partitioned by ``feature_date``.
 - ``pairs``: the pair summary, rewritten whole.
 - ``manifest``: one row per finished daily folder, written last in a run.
-
-A full refresh builds every table in a fresh staging folder, runs the schema tests on
-the staged tables, and only then overwrites the published ones, so a failing test
-leaves the previous tables in place. A daily refresh is safe to rerun after a stop at
-any step: each step either recomputes from the batch's own rows or merges them
-idempotently, and the manifest entry that marks the date done is written last.
+- ``journal``: tested daily runs, and which of them are in the tables.
+
+Every run, full or daily, first builds all it will change in a folder of its own and runs
+the schema tests there, so a failing test leaves all tables as they were. A daily run then
+notes the folder in ``journal`` and carries its rows into the tables; the manifest entries
+that mark its dates done come last. A run that is stopped before the note is simply started
+again. One that is stopped after it is finished by the next run from the noted folder, which
+stays complete whatever state the stop left the tables in.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import profiling
@@ -39,18 +42,17 @@ from ledgerwatch.operators.pairs import pair_summary
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.plans import incremental as inc
+from ledgerwatch.plans.runs import replay_runs, stamped_by_runs
 from ledgerwatch.schemas import (
     BRONZE_COLUMNS,
     CLEANED_COLUMNS,
     COMPUTED_COLUMNS,
-    FACT_COLUMNS,
-    PAIR_COLUMNS,
     SERVING_COLUMNS,
     VALUE_COLUMNS,
 )
 from ledgerwatch.session import new_work_dir, remove_work_dir, use_utc
 from ledgerwatch.sources import feeds, manifest
-from ledgerwatch.sources.tables import table_exists, write_partitioned, write_table
+from ledgerwatch.sources.tables import latest_loaded_at, staged, table_exists, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
 
@@ -104,6 +106,10 @@ class Warehouse:
     def manifest(self) -> str:
         return self.path("manifest")
 
+    @property
+    def journal(self) -> str:
+        return self.path("journal")
+
 
 def _typed(df: DataFrame, like: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in like])
@@ -169,49 +175,77 @@ def _layer_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return counts
 
 
-def build_and_publish(spark: SparkSession, cleaned: DataFrame, wh: Warehouse, run_ts: dt.datetime) -> dict[str, int]:
-    """Fact, pairs, computed and serving tables from cleaned rows, built in staging,
-    tested, then published. Returns the row count of every layer."""
-    staging = new_work_dir(spark, "publish")
-    paths = {t: f"{staging}/{t}" for t in ("fact", "pairs", "computed", "serving")}
-    write_partitioned(transaction_fact(cleaned), paths["fact"], "feature_date", FACT_CLUSTER)
-    fact = _typed(spark.read.parquet(paths["fact"]), _FACT_TYPES)
-    write_table(pair_summary(fact), paths["pairs"], sort_cols=["customer_id", "counterparty_id"])
-    write_partitioned(customer_features(daily_activity(fact), run_ts), paths["computed"], "feature_date", FEATURE_CLUSTER)
-    computed = read_features(spark, paths["computed"], COMPUTED_COLUMNS)
-    write_partitioned(publish_features(computed), paths["serving"], "feature_date", FEATURE_CLUSTER)
-    pairs = spark.read.parquet(paths["pairs"])
-    serving = read_features(spark, paths["serving"], SERVING_COLUMNS)
+def _build(spark: SparkSession, draft: Warehouse, run_ts: dt.datetime) -> dict[str, int]:
+    """Fact, pairs, computed and serving rows from the draft's cleaned ones, built in the
+    draft and tested there. Returns the row count of every layer."""
+    cleaned = _typed(spark.read.parquet(draft.cleaned), _CLEANED_TYPES)
+    write_table(transaction_fact(cleaned), draft.fact)
+    fact = read_fact(spark, draft)
+    write_table(pair_summary(fact), draft.pairs)
+    write_table(customer_features(daily_activity(fact), run_ts), draft.computed)
+    computed = read_computed(spark, draft)
+    write_table(publish_features(computed), draft.serving)
+    pairs, serving = spark.read.parquet(draft.pairs), read_serving(spark, draft)
     profiling.assert_tests_pass(profiling.schema_tests(fact, pairs, computed, serving))
-    write_partitioned(fact, wh.fact, "feature_date", FACT_CLUSTER)
-    write_table(pairs, wh.pairs, sort_cols=["customer_id", "counterparty_id"])
-    write_partitioned(computed, wh.computed, "feature_date", FEATURE_CLUSTER)
-    write_partitioned(serving, wh.serving, "feature_date", FEATURE_CLUSTER)
-    counts = _layer_counts({"fact": fact, "pairs": pairs, "computed": computed, "serving": serving})
-    remove_work_dir(spark, staging)
-    return counts
+    return _layer_counts({"cleaned": cleaned, "fact": fact, "pairs": pairs, "computed": computed, "serving": serving})
+
+
+def _publish(spark: SparkSession, draft: Warehouse, wh: Warehouse, dynamic: bool = False) -> None:
+    """Write the draft's built tables over those of ``wh``; with ``dynamic`` only the date
+    folders that the draft holds."""
+    for source, target, cluster in (
+        (draft.fact, wh.fact, FACT_CLUSTER), (draft.computed, wh.computed, FEATURE_CLUSTER), (draft.serving, wh.serving, FEATURE_CLUSTER)
+    ):
+        write_partitioned(spark.read.parquet(source), target, "feature_date", cluster, dynamic=dynamic)
+    write_table(spark.read.parquet(draft.pairs), wh.pairs, sort_cols=["customer_id", "counterparty_id"])
 
 
 def refresh_full(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
     """Full refresh from landed feed lines to a tested serving table.
 
     Lands the full-load files as bronze (stamped ``run_ts``), cleans them with
-    ``run_ts`` as every row's ingestion time, then builds, tests and publishes the
-    fact, pair, computed and serving tables. Returns the serving table.
+    ``run_ts`` as every row's ingestion time, then builds and tests the fact, pair,
+    computed and serving tables, and only then replaces the published ones. Returns the
+    serving table.
     """
     use_utc(spark)
-    bronze = land_bronze_table(spark, lines, wh, "full", run_ts)
-    write_cleaned(clean_transactions(bronze, run_ts), wh)
-    build_and_publish(spark, read_cleaned(spark, wh), wh, run_ts)
-    return read_serving(spark, wh)
+    draft = Warehouse(new_work_dir(spark, "refresh"))
+    _land(lines, draft, "full", run_ts, None)
+    quarantine = spark.read.parquet(draft.quarantine)
+    return _refresh_full(spark, spark.read.parquet(draft.bronze), draft, wh, run_ts, run_ts, quarantine)
 
 
 def refresh_full_from_bronze(spark: SparkSession, bronze: DataFrame, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
     """Full refresh from bronze rows that keep their own landing times."""
     use_utc(spark)
-    bronze.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(wh.bronze)
-    write_cleaned(clean_transactions(spark.read.parquet(wh.bronze)), wh)
-    build_and_publish(spark, read_cleaned(spark, wh), wh, run_ts)
+    return _refresh_full(spark, bronze.select(*BRONZE_COLUMNS), Warehouse(new_work_dir(spark, "refresh")), wh, run_ts)
+
+
+def refresh_full_from_files(spark: SparkSession, landing: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
+    """Full refresh from the CSV feed files below ``<landing>/raw/``, all landed at
+    ``run_ts``."""
+    use_utc(spark)
+    bronze = feeds.read_feed_files(spark, landing, "full").withColumn("loaded_at", F.lit(run_ts))
+    return refresh_full_from_bronze(spark, bronze, wh, run_ts)
+
+
+def _refresh_full(
+    spark: SparkSession,
+    bronze: DataFrame,
+    draft: Warehouse,
+    wh: Warehouse,
+    run_ts: dt.datetime,
+    ingested_at: dt.datetime | None = None,
+    quarantine: DataFrame | None = None,
+) -> DataFrame:
+    write_table(clean_transactions(bronze, ingested_at), draft.cleaned)
+    _build(spark, draft, run_ts)
+    write_table(bronze, wh.bronze)
+    if quarantine is not None:
+        write_table(quarantine, wh.quarantine)
+    write_cleaned(_typed(spark.read.parquet(draft.cleaned), _CLEANED_TYPES), wh)
+    _publish(spark, draft, wh)
+    remove_work_dir(spark, draft.root)
     return read_serving(spark, wh)
 
 
@@ -240,6 +274,18 @@ def folder_rows(bronze: DataFrame, folder_date: str) -> DataFrame:
     return bronze.filter(F.col("source_file").startswith(f"partitions/{folder_date}/"))
 
 
+def _from_folders(dates: list[str]) -> Column:
+    return F.regexp_extract("source_file", r"^partitions/([^/]+)/", 1).isin(dates)
+
+
+def _append_cleaned(rows: DataFrame, wh: Warehouse, dates: list[str]) -> None:
+    """Append the staged rows of those daily folders that the cleaned tables lack."""
+    if (missing := _not_stored(rows, wh.cleaned, dates)) is not None:
+        write_partitioned(_with_event_date(missing), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
+    if (missing := _not_stored(rows, wh.cleaned_copy, dates)) is not None:
+        missing.write.mode("append").parquet(wh.cleaned_copy)
+
+
 def clean_daily_partitions(
     spark: SparkSession,
     bronze: DataFrame,
@@ -256,41 +302,82 @@ def clean_daily_partitions(
     others are, so a rerun after a stop, also for other dates, leaves the whole table. The
     manifest is not written here; the caller records it last.
     """
-    appended, todo, _ = _clean_daily(spark, bronze, wh, dates, done, force)
-    return appended, todo
+    pending = manifest.pending_partitions(done, manifest.requested_dates(spark, dates), force)
+    todo = sorted(r.partition_date for r in pending.collect())
+    if not todo:
+        return spark.createDataFrame([], clean_transactions(bronze.limit(0)).schema), []
+    rows, _ = staged(_clean_by_folder(bronze.filter(_from_folders(todo))), "cleaned-batch")
+    _append_cleaned(rows, wh, todo)
+    return _typed(rows, _CLEANED_TYPES), todo
+
+
+_JOURNAL = "run string, folders array<string>, state string"
+_TESTED, _IN_TABLES = "tested", "in tables"
+
+
+def _note(spark: SparkSession, wh: Warehouse, run: str, folders: list[str], state: str) -> None:
+    spark.createDataFrame([(run, folders, state)], _JOURNAL).coalesce(1).write.mode("append").parquet(wh.journal)
+
+
+def _build_daily(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime | None) -> Warehouse:
+    """All rows that daily runs over ``folders`` change, built in a draft and tested there;
+    the tables of ``wh`` are only read. Without ``run_ts`` each folder counts as a run of
+    its own, stamped with the latest landing time of its rows."""
+    draft = Warehouse(new_work_dir(spark, "daily-run"))
+    batch = bronze.filter(_from_folders(folders))
+    write_table(_clean_by_folder(batch), draft.cleaned)
+    cleaned = _typed(spark.read.parquet(draft.cleaned), _CLEANED_TYPES)
+    new_facts, _ = staged(transaction_fact(cleaned), "new-facts")
+    published = read_fact(spark, wh)
+    write_table(inc.changed_facts(published, new_facts), draft.fact)
+    changed = read_fact(spark, draft)
+    dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
+    facts = published.filter(~F.col("feature_date").isin(dates)).unionByName(changed)
+    write_table(inc.changed_pairs(spark.read.parquet(wh.pairs), facts, new_facts), draft.pairs)
+
+    stored = read_computed(spark, wh)
+    runs = replay_runs(batch, stored.agg(F.max("feature_date")).first()[0])
+    stamps = {r.folder: run_ts or r.run_ts for r in runs.select("folder", "run_ts").collect()}
+    _, features = inc.changed_features(stored, facts, new_facts, run_ts or max(stamps.values()))
+    write_table(features if run_ts else stamped_by_runs(features, runs), draft.computed)
+    computed = read_computed(spark, draft)
+    write_table(publish_features(computed), draft.serving)
+    # The changed date folders are a complete test: a key can only repeat within one.
+    profiling.assert_tests_pass(
+        profiling.schema_tests(changed, spark.read.parquet(draft.pairs), computed, read_serving(spark, draft))
+    )
+    rows = cleaned.count()
+    entries = [manifest.manifest_entries(spark, [d], rows, stamps.get(d, run_ts)) for d in folders]
+    write_table(reduce(DataFrame.unionByName, entries).coalesce(1), draft.manifest)
+    return draft
 
 
-def _clean_daily(
-    spark: SparkSession,
-    bronze: DataFrame,
-    wh: Warehouse,
-    dates: list[str],
-    done: DataFrame | None,
-    force: bool,
-) -> tuple[DataFrame, list[str], dict]:
-    """:func:`clean_daily_partitions`, also returning the row count per landing stamp."""
-    if force:
-        todo = sorted({str(d) for d in dates})
-    else:
-        pending = manifest.pending_partitions(done, manifest.requested_dates(spark, dates))
-        todo = sorted(r.partition_date for r in pending.collect())
-    if not todo:
-        return spark.createDataFrame([], clean_transactions(bronze.limit(0)).schema), [], {}
-    prefixes = [F.col("source_file").startswith(f"partitions/{d}/") for d in todo]
-    cond = prefixes[0]
-    for p in prefixes[1:]:
-        cond = cond | p
-    batch = bronze.filter(cond)
-    staging = new_work_dir(spark, "cleaned-batch")
-    write_table(_clean_by_folder(batch), staging)
-    rows = spark.read.parquet(staging)
-    appended = _typed(rows, _CLEANED_TYPES)
-    stamp_counts = {r[0]: r[1] for r in appended.groupBy("_ingested_at").count().collect()}
-    if (missing := _not_stored(rows, wh.cleaned, todo)) is not None:
-        write_partitioned(_with_event_date(missing), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
-    if (missing := _not_stored(rows, wh.cleaned_copy, todo)) is not None:
-        missing.write.mode("append").parquet(wh.cleaned_copy)
-    return appended, todo, stamp_counts
+def _finish(spark: SparkSession, wh: Warehouse, run: str, folders: list[str]) -> None:
+    """Carry a tested daily run into the tables. Every step may be repeated."""
+    draft = Warehouse(run)
+    _append_cleaned(spark.read.parquet(draft.cleaned), wh, folders)
+    _publish(spark, draft, wh, dynamic=True)
+    entries = spark.read.parquet(draft.manifest)
+    if (done := _done_dates(spark, wh)) is not None:
+        entries = entries.join(done, ["partition_date", "processed_at"], "left_anti").select(*entries.columns)
+    manifest.record_manifest(entries, wh.manifest)
+    _note(spark, wh, run, folders, _IN_TABLES)
+    remove_work_dir(spark, run)
+
+
+def finish_stopped_run(spark: SparkSession, wh: Warehouse) -> None:
+    """Finish the daily run that was stopped while its rows went into the tables, if any."""
+    if table_exists(spark, wh.journal):
+        runs = spark.read.schema(_JOURNAL).parquet(wh.journal)
+        open_runs = runs.join(runs.filter(F.col("state") == _IN_TABLES).select("run"), "run", "left_anti")
+        for row in open_runs.collect():
+            _finish(spark, wh, row.run, row.folders)
+
+
+def _refresh_folders(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime | None) -> None:
+    draft = _build_daily(spark, bronze, wh, folders, run_ts)
+    _note(spark, wh, draft.root, folders, _TESTED)
+    _finish(spark, wh, draft.root, folders)
 
 
 def _done_dates(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -309,83 +396,52 @@ def refresh_daily(
     """Daily incremental refresh of one folder date, from bronze rows to serving.
 
     Skips the date when the manifest (``given_manifest``, else the warehouse's own)
-    records SUCCESS. Otherwise: clean and merge the folder's rows, upsert the fact,
-    recompute touched pairs and every feature row from the earliest affected day,
-    run the schema tests, republish the serving rows, and record the manifest last.
-    The new facts are made from the batch's own rows, so a rerun after a stop at any step
-    redoes the downstream steps in full, and folders may share a landing time.
+    records SUCCESS. Otherwise: clean the folder's rows, merge them into the fact,
+    recompute touched pairs and every feature row from the earliest affected day, run the
+    schema tests, and only then bring all of it into the tables, the manifest entry last.
+    The new facts are made from the folder's own rows, so folders may share a landing time.
     """
-    _refresh_daily(spark, bronze, wh, folder_date, run_ts, given_manifest, force)
+    use_utc(spark)
+    finish_stopped_run(spark, wh)
+    done = given_manifest if given_manifest is not None else _done_dates(spark, wh)
+    if manifest.pending_partitions(done, manifest.requested_dates(spark, [folder_date]), force).count():
+        _refresh_folders(spark, bronze, wh, [str(folder_date)], run_ts)
     return read_serving(spark, wh)
 
 
-def _refresh_daily(
-    spark: SparkSession,
-    bronze: DataFrame,
-    wh: Warehouse,
-    folder_date: str,
-    run_ts: dt.datetime,
-    given_manifest: DataFrame | None,
-    force: bool,
-) -> bool:
-    """:func:`refresh_daily` without reading the result back; True when it ran."""
+def refresh_daily_from_files(spark: SparkSession, landing: str, wh: Warehouse, folder_date: str, run_ts: dt.datetime) -> DataFrame:
+    """:func:`refresh_daily` from the CSV feed files below
+    ``<landing>/partitions/<folder_date>/``, which are all that it reads of the feeds."""
     use_utc(spark)
-    done = None if force else (given_manifest if given_manifest is not None else _done_dates(spark, wh))
-    appended, processed, stamp_counts = _clean_daily(spark, bronze, wh, [folder_date], done, force)
-    if not processed:
-        return False
-    rows = sum(stamp_counts.values())
-    new_facts = _typed(inc.upsert_facts(spark, wh.fact, appended), _FACT_TYPES)
-    facts = read_fact(spark, wh)
-    inc.incremental_pairs(spark, wh.pairs, facts, new_facts)
-    start, rewritten = inc.incremental_features(spark, wh.computed, facts, new_facts, run_ts)
-    # Test what this run wrote: the fact's date folders holding new facts (a key can
-    # only repeat within one folder), the rewritten pair table, the rewritten
-    # computed rows and the rows about to be published.
-    touched_dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
-    profiling.assert_tests_pass(
-        profiling.schema_tests(
-            facts.filter(F.col("feature_date").isin(touched_dates)),
-            spark.read.parquet(wh.pairs),
-            rewritten,
-            publish_features(rewritten),
-        )
-    )
-    inc.incremental_publish(spark, wh.serving, rewritten, start)
-    manifest.record_manifest(manifest.manifest_entries(spark, processed, rows, run_ts), wh.manifest)
-    return True
+    bronze = feeds.read_feed_files(spark, landing, "daily", folder_date).withColumn("loaded_at", F.lit(run_ts))
+    return refresh_daily(spark, bronze, wh, folder_date, run_ts)
+
+
+#: What the manifest calls the full load that a backfill starts from.
+FULL_LOAD = "raw"
 
 
-def daily_backfill(spark: SparkSession, bronze: DataFrame, wh: Warehouse) -> DataFrame:
-    """Replay the full load and then every daily folder in date order.
+def daily_backfill(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders_at_a_time: int = 31) -> DataFrame:
+    """Bring in the full load and then every daily folder in date order.
 
-    Each folder's run is stamped with the latest landing time of its rows. Progress is
-    the warehouse's own manifest, so after a stop the replay resumes at the first
-    folder not yet finished.
+    Folders are caught up ``folders_at_a_time``, a month by default: one pass over their
+    rows leaves the tables, run stamps included, as one daily run for each would, at the
+    cost of one. Progress is the warehouse's own manifest, so after a stop the backfill
+    resumes at the first folder not yet finished.
     """
     use_utc(spark)
-    if not table_exists(spark, wh.serving):
-        raw = bronze.filter(F.col("source_file").startswith("raw/"))
-        raw_ts = raw.agg(F.max("loaded_at")).first()[0]
-        refresh_full_from_bronze(spark, raw, wh, raw_ts)
-    folders = manifest.folder_dates(bronze)
-    stamps = {
-        r.partition_date: r.stamp
-        for r in bronze.select(
-            F.regexp_extract("source_file", r"^partitions/([^/]+)/", 1).alias("partition_date"), "loaded_at"
-        )
-        .filter(F.col("partition_date") != "")
-        .groupBy("partition_date")
-        .agg(F.max("loaded_at").alias("stamp"))
-        .collect()
-    }
+    finish_stopped_run(spark, wh)
     done = _done_dates(spark, wh)
-    finished = set() if done is None else {r.partition_date for r in done.select("partition_date").collect()}
-    for folder in sorted(r.partition_date for r in folders.collect()):
-        if folder in finished:
-            continue
-        # Progress is checked above against the warehouse's own manifest.
-        _refresh_daily(spark, bronze, wh, folder, stamps[folder], None, force=True)
+    finished = set() if done is None else {r.partition_date for r in done.select("partition_date").distinct().collect()}
+    if FULL_LOAD not in finished:
+        raw = bronze.filter(F.col("source_file").startswith("raw/"))
+        stamp = latest_loaded_at(raw)
+        refresh_full_from_bronze(spark, raw, wh, stamp)
+        entry = manifest.manifest_entries(spark, [FULL_LOAD], read_cleaned(spark, wh).count(), stamp)
+        manifest.record_manifest(entry, wh.manifest)
+    todo = sorted({r.partition_date for r in manifest.folder_dates(bronze).collect()} - finished)
+    for first in range(0, len(todo), folders_at_a_time):
+        _refresh_folders(spark, bronze, wh, todo[first : first + folders_at_a_time], None)
     return read_serving(spark, wh)
 
 
@@ -407,14 +463,18 @@ def land_bronze_table(
     lines go to the quarantine table with their file and line number. Returns the
     bronze table as read back through the view.
     """
+    _land(lines, wh, mode, run_ts, folder_date)
+    bronze = spark.read.option("mergeSchema", True).parquet(wh.bronze)
+    bronze.createOrReplaceTempView(BRONZE_VIEW)
+    return spark.table(BRONZE_VIEW)
+
+
+def _land(lines: DataFrame, wh: Warehouse, mode: str, run_ts: dt.datetime, folder_date: str | None) -> None:
     rows, quarantine = feeds.land_bronze(lines, mode, folder_date)
     landed = rows.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
     write_mode = "overwrite" if mode == "full" else "append"
     landed.write.mode(write_mode).parquet(wh.bronze)
     quarantine.withColumn("loaded_at", F.lit(run_ts).cast("timestamp")).write.mode(write_mode).parquet(wh.quarantine)
-    bronze = spark.read.option("mergeSchema", True).parquet(wh.bronze)
-    bronze.createOrReplaceTempView(BRONZE_VIEW)
-    return spark.table(BRONZE_VIEW)
 
 
 def _coverage_row(report: DataFrame, label: str) -> dict:
@@ -437,8 +497,7 @@ def rebuild_cleaned_table(spark: SparkSession, wh: Warehouse, run_ts: dt.datetim
     rows, failures = rebuild_cleaned(spark.read.parquet(wh.bronze), run_ts)
     staging = new_work_dir(spark, "rebuild")
     write_table(rows, staging)
-    staged = _typed(spark.read.parquet(staging), _CLEANED_TYPES)
-    write_cleaned(staged, wh)
+    write_cleaned(_typed(spark.read.parquet(staging), _CLEANED_TYPES), wh)
     after = _coverage_row(timestamp_coverage(read_cleaned(spark, wh), "cleaned"), "after")
     report = {"before": before, "after": after, "unparsed_rows": failures.first()[0]}
     log.info("rebuild of cleaned table: %s", report)

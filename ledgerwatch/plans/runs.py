@@ -6,6 +6,8 @@ rewritten later leaves no trace, and the "previous" run is only what survives of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ from ledgerwatch.operators.scoring import RUN_LABELS
 from ledgerwatch.plans.incremental import LOOKBACK_DAYS
 
 
-def replay_runs(bronze: DataFrame) -> DataFrame:
+def replay_runs(bronze: DataFrame, stored_until: dt.date | None = None) -> DataFrame:
     """The runs of a full load and one daily refresh per folder, in order: (``folder``,
     ``run_ts``, ``start``), where a run rewrites all feature rows dated ``start`` or later.
 
     A daily run starts at its earliest new fact or 90 days before the newest feature then
-    stored, whichever is earlier. One aggregate over the ledger gives both.
+    stored, whichever is earlier. ``stored_until`` is the newest feature date before the
+    first of the runs, if ``bronze`` does not hold all rows. One aggregate gives all.
     """
     fact = positive("amount_paid") & positive("amount_received") & F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
     day = F.when(fact, F.to_date(event_time_from_text("timestamp")))
@@ -27,19 +30,24 @@ def replay_runs(bronze: DataFrame) -> DataFrame:
         F.max(F.col("loaded_at").cast("timestamp")).alias("run_ts"), F.min(day).alias("first"), F.max(day).alias("last")
     )
     stored = F.max("last").over(Window.orderBy("folder").rowsBetween(Window.unboundedPreceding, -1))
+    stored = F.greatest(stored, F.lit(stored_until).cast("date"))
     start = F.least("first", F.date_sub(stored, LOOKBACK_DAYS))
     return runs.select("folder", "run_ts", F.when(F.col("folder") != "", start).alias("start"))
 
 
-def stamped_by_replay(serving: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The serving table as a replay of all daily folders leaves it: a full build's rows,
-    each stamped by the last run that rewrote its date. Needs no replay, since a daily
-    refresh leaves the same features as a full build."""
-    runs = replay_runs(bronze)
-    days = serving.select("feature_date").distinct()
+def stamped_by_runs(features: DataFrame, runs: DataFrame) -> DataFrame:
+    """Feature rows, each stamped by the last of the :func:`replay_runs` that rewrote its
+    date."""
+    days = features.select("feature_date").distinct()
     reached = days.join(runs, F.col("start").isNull() | (F.col("start") <= F.col("feature_date")))
     stamps = reached.groupBy("feature_date").agg(F.max_by("run_ts", "folder").alias("stamp"))
-    return serving.join(stamps, "feature_date").withColumn("feature_created_at", F.col("stamp")).select(*serving.columns)
+    return features.join(stamps, "feature_date").withColumn("feature_created_at", F.col("stamp")).select(*features.columns)
+
+
+def stamped_by_replay(serving: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The serving table as a replay of all daily folders leaves it. Needs no replay, since
+    a daily refresh leaves the same features as a full build."""
+    return stamped_by_runs(serving, replay_runs(bronze))
 
 
 def recent_runs(serving: DataFrame, keep: int = 2) -> DataFrame:

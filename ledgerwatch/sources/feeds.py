@@ -292,7 +292,7 @@ def read_feed_files(
     the listed date folders (default: yesterday, UTC), so no other folder is listed.
     The explicit schema keeps bank codes as text with their leading zeros and skips
     the inference pass. Fails when no matching file exists. Each row carries its
-    ``source_file``.
+    ``source_file`` below the root.
     """
     base = root.rstrip("/")
     if mode == "full":
@@ -318,4 +318,5 @@ def read_feed_files(
     df = reader.csv(paths)
     if not df.inputFiles():
         raise NoFeedFilesError(f"no transaction feed file found below {base} for {mode} mode")
-    return df.withColumn("source_file", F.input_file_name())
+    folder = "raw" if mode == "full" else "partitions"
+    return df.withColumn("source_file", F.regexp_extract(F.input_file_name(), f"^.*/({folder}/.*)$", 1))

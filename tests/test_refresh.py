@@ -1,8 +1,10 @@
 """Full refresh and backfill runs end where a full build ends."""
 
 import datetime as dt
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.activity import daily_activity
@@ -74,10 +76,12 @@ def _ledger(spark):
 def test_backfill_equals_full_build_and_runs_are_audited(spark):
     bronze = _ledger(spark)
     wh = refresh.Warehouse(tempfile.mkdtemp(prefix="lw-backfill-"))
-    served = refresh.daily_backfill(spark, bronze, wh)
+    served = refresh.daily_backfill(spark, bronze, wh, folders_at_a_time=2)
     full = publish_features(customer_features(daily_activity(transaction_fact(clean_transactions(bronze))), RUN_TS))
     ok, msg = same_rows(_rows(served, ["feature_created_at"]), _rows(full, ["feature_created_at"]))
     assert ok, msg
+    ok, msg = same_rows(_rows(served), _rows(runs.stamped_by_replay(full, bronze)))
+    assert ok, msg
     # Brute-force run audit from the stamps.
     stamps = {}
     for r in served.collect():
@@ -100,12 +104,57 @@ def test_backfill_equals_full_build_and_runs_are_audited(spark):
     assert sorted(map(str, _rows(again))) == sorted(map(str, _rows(served)))
 
 
-def test_run_stamps_need_no_replay(spark):
+def test_run_stamps_need_no_replay_and_a_stopped_run_is_finished(spark, monkeypatch):
     bronze = _ledger(spark)
-    replayed = refresh.daily_backfill(spark, bronze, refresh.Warehouse(tempfile.mkdtemp(prefix="lw-stamps-")))
+    wh = refresh.Warehouse(tempfile.mkdtemp(prefix="lw-stamps-"))
+    publish = refresh._publish
+
+    def stopped(spark, draft, wh, dynamic=False):
+        """The machine fails when a daily run has written one table of four."""
+        if not dynamic:
+            return publish(spark, draft, wh)
+        spark.read.parquet(draft.pairs).write.mode("overwrite").parquet(wh.pairs)
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "_publish", stopped)
+    with pytest.raises(InterruptedError):
+        refresh.daily_backfill(spark, bronze, wh, folders_at_a_time=1)
+    monkeypatch.setattr(refresh, "_publish", publish)
+    replayed = refresh.daily_backfill(spark, bronze, wh, folders_at_a_time=1)
     full = publish_features(customer_features(daily_activity(transaction_fact(clean_transactions(bronze))), RUN_TS))
     ok, msg = same_rows(_rows(runs.stamped_by_replay(full, bronze)), _rows(replayed))
     assert ok, msg
+    done = sorted(r.partition_date for r in spark.read.parquet(wh.manifest).collect())
+    assert done == ["2023-05-02", "2023-05-03", "2023-05-04", "raw"]
+
+
+def test_failing_schema_test_leaves_the_tables_alone(spark, monkeypatch):
+    bronze = _ledger(spark)
+    wh = refresh.Warehouse(tempfile.mkdtemp(prefix="lw-failing-"))
+    refresh.refresh_full_from_bronze(spark, bronze.filter(F.col("source_file").startswith("raw/")), wh, RUN_TS)
+    before = {t: sorted(map(str, spark.read.parquet(wh.path(t)).collect())) for t in ("bronze", "cleaned", "fact", "pairs", "serving")}
+
+    def failing(report):
+        raise AssertionError("a schema test failed")
+
+    monkeypatch.setattr(refresh.profiling, "assert_tests_pass", failing)
+    for run in (refresh.refresh_full_from_bronze, lambda *a: refresh.refresh_daily(*a[:3], "2023-05-02", RUN_TS)):
+        with pytest.raises(AssertionError):
+            run(spark, bronze, wh, RUN_TS)
+    assert before == {t: sorted(map(str, spark.read.parquet(wh.path(t)).collect())) for t in before}
+
+
+def test_refresh_from_landed_files(spark):
+    landing = tempfile.mkdtemp(prefix="lw-landing-")
+    header = "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency,Amount Paid,Payment Currency,Payment Format,Is Laundering\n"
+    for folder, day in (("raw", "01"), ("partitions/2023-05-02", "02")):
+        os.makedirs(f"{landing}/{folder}")
+        with open(f"{landing}/{folder}/a_Trans.csv", "w") as f:
+            f.write(header + f"2023/05/{day} 10:00,001,A,002,B,5.0,Euro,5.0,Euro,ACH,0\n")
+    wh = refresh.Warehouse(tempfile.mkdtemp(prefix="lw-files-"))
+    assert refresh.refresh_full_from_files(spark, landing, wh, RUN_TS).count() == 1
+    served = refresh.refresh_daily_from_files(spark, landing, wh, "2023-05-02", RUN_TS)
+    assert sorted((str(r.feature_date), r.tx_count_7d) for r in served.collect()) == [("2023-05-01", 1), ("2023-05-02", 2)]
 
 
 def test_overlapping_daily_requests_lose_no_folder(spark):
