@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.expressions import (
@@ -52,8 +52,8 @@ def dedup_latest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def to_fact_columns(rows: DataFrame) -> DataFrame:
-    """Project de-duplicated cleaned rows to the fact's eleven columns."""
+def to_fact_columns(rows: DataFrame, *kept: Column) -> DataFrame:
+    """Project de-duplicated cleaned rows to the fact's eleven columns, and ``kept``."""
     return rows.select(
         transaction_key("from_id", "to_id", "amount_received", "timestamp").alias("transaction_key"),
         F.col("from_id").alias("customer_id"),
@@ -66,6 +66,7 @@ def to_fact_columns(rows: DataFrame) -> DataFrame:
         default_category("payment_currency").alias("payment_currency"),
         default_category("receiving_currency").alias("receiving_currency"),
         F.col("_ingested_at"),
+        *kept,
     )
 
 

@@ -61,22 +61,13 @@ def strip_line_end(line: Column | str) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def field_count(line: Column | str) -> Column:
-    """Number of CSV fields: commas outside quoted segments, plus one."""
-    c = F.col(line) if isinstance(line, str) else line
-    unquoted = F.regexp_replace(c, r'"(?:[^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
-
-
-def _string_schema(width: int, prefix: str = "f") -> str:
-    return ", ".join(f"{prefix}{i} string" for i in range(width))
-
-
 def parse_fields(line: Column | str, width: int) -> Column:
-    """Split a CSV line into an array of ``width`` strings; empty fields are NULL."""
-    c = F.col(line) if isinstance(line, str) else line
-    parsed = F.from_csv(c, _string_schema(width), CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+    """Split a CSV line into a struct: ``fields``, an array of ``width`` strings with NULL
+    for empty ones, and ``whole``, false if the line has another number of fields. Both
+    come from one pass of Spark's CSV parser, so quotes count the same for both."""
+    schema = ", ".join([*(f"f{i} string" for i in range(width)), "misfit string"])
+    parsed = F.from_csv(line, schema, {**CSV_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
+    return F.struct(F.array(*[parsed[f"f{i}"] for i in range(width)]).alias("fields"), parsed["misfit"].isNull().alias("whole"))
 
 
 def _check_files(files: DataFrame, what: str) -> None:
@@ -100,11 +91,11 @@ def land_bronze(
     data = selected.filter(F.col("line_no") > 1).withColumn("_text", strip_line_end("line"))
     data = data.filter(F.trim(F.col("_text")) != "")
     width = len(FEED_SCHEMA.fields)
-    parsed = data.withColumn("_n", field_count("_text")).withColumn("_f", parse_fields("_text", width))
+    parsed = data.withColumn("_line", parse_fields("_text", width))
     typed = []
     problems = []
     for i, field in enumerate(FEED_SCHEMA.fields):
-        text = F.col("_f")[i]
+        text = F.col("_line.fields")[i]
         if field.dataType.simpleString() == "string":
             typed.append(text.alias(field.name))
         else:
@@ -112,7 +103,7 @@ def land_bronze(
             typed.append(value.alias(field.name))
             problems.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"unreadable {field.name}")))
     reason = F.coalesce(
-        F.when(F.col("_n") != width, F.concat(F.lit("expected 11 fields, found "), F.col("_n").cast("string"))),
+        F.when(~F.col("_line.whole"), F.lit(f"not {width} fields")),
         *problems,
     )
     checked = parsed.withColumn("_reason", reason)
@@ -146,10 +137,6 @@ def _file_headers(lines: DataFrame, files: Column) -> list[tuple[str, str]]:
     return [(r.file_path, r.line) for r in heads.collect()]
 
 
-def _broadcast_small(df: DataFrame, rows: int, limit: int = 100_000) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
 def read_feeds_by_header(lines: DataFrame, prefix: str = "raw/") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read feed files by their own headers into canonical text columns.
 
@@ -171,7 +158,6 @@ def read_feeds_by_header(lines: DataFrame, prefix: str = "raw/") -> tuple[DataFr
             skipped.append((path, "no " + " or ".join("sender" if m == "from_id" else "receiver" for m in missing) + " column"))
         else:
             layout.append((path, len(names), positions))
-    width = max([w for _, w, _ in layout], default=1) + 1
     layout_df = spark.createDataFrame(
         [(p, w, pos) for p, w, pos in layout] or [("", 0, [0] * len(VALUE_COLUMNS))],
         "file_path string, _width int, _pos array<int>",
@@ -179,22 +165,19 @@ def read_feeds_by_header(lines: DataFrame, prefix: str = "raw/") -> tuple[DataFr
     skipped_df = spark.createDataFrame(skipped, "file_path string, reason string")
     data = lines.filter(files & (F.col("line_no") > 1)).withColumn("_text", strip_line_end("line"))
     data = data.filter(F.trim(F.col("_text")) != "")
-    joined = data.join(_broadcast_small(layout_df, len(layout)), "file_path")
-    parsed = joined.withColumn("_n", field_count("_text")).withColumn("_f", parse_fields("_text", width))
-    good = parsed.filter(F.col("_n") == F.col("_width"))
+    joined = data.join(layout_df, "file_path")
+    # Feeds come in a few layouts; each line is parsed by the width of its own file.
+    line = F.lit(None)
+    for width in sorted({w for _, w, _ in layout}):
+        line = F.when(F.col("_width") == width, parse_fields("_text", width)).otherwise(line)
+    parsed = joined.withColumn("_line", line if layout else parse_fields("_text", 1))
     values = [
-        F.when(F.col("_pos")[i] > 0, F.element_at(F.col("_f"), F.col("_pos")[i])).alias(c)
+        F.when(F.col("_pos")[i] > 0, F.get("_line.fields", F.col("_pos")[i] - 1)).alias(c)
         for i, c in enumerate(VALUE_COLUMNS)
     ]
-    rows = good.select("file_path", *values)
-    quarantine = parsed.filter(F.col("_n") != F.col("_width")).select(
-        "file_path",
-        "line_no",
-        "line",
-        F.concat(
-            F.lit("expected "), F.col("_width").cast("string"), F.lit(" fields, found "),
-            F.col("_n").cast("string"),
-        ).alias("reason"),
+    rows = parsed.filter("_line.whole").select("file_path", *values)
+    quarantine = parsed.filter("not _line.whole").select(
+        "file_path", "line_no", "line", F.concat(F.lit("not "), F.col("_width").cast("string"), F.lit(" fields")).alias("reason")
     )
     return rows, skipped_df, quarantine
 
@@ -215,8 +198,8 @@ def csv_column_profile(lines: DataFrame, column: str) -> DataFrame:
     ).filter(F.col("_pos") > 0)
     data = lines.filter(files & (F.col("line_no") > 1)).withColumn("_text", strip_line_end("line"))
     data = data.filter(F.trim(F.col("_text")) != "")
-    joined = data.join(_broadcast_small(layout_df, len(layout)), "file_path")
-    value = F.element_at(parse_fields("_text", width), F.col("_pos"))
+    joined = data.join(layout_df, "file_path")
+    value = F.element_at(parse_fields("_text", width)["fields"], F.col("_pos"))
     blank = F.coalesce(F.regexp_replace(value, r"^\s+|\s+$", "") == "", F.lit(True))
     cells = joined.select("file_path", value.alias("_v"), blank.alias("_blank"))
     return cells.groupBy("file_path").agg(

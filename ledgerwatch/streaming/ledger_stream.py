@@ -6,7 +6,8 @@ rows). Each micro-batch runs in ``foreachBatch``:
 1. clean the batch and turn it into fact rows, exactly as the batch jobs do;
 2. upsert the facts by transaction key into the date-partitioned fact table, the
    newest ingestion winning with the fact's tie-breakers, so a copy or a re-sent
-   version is judged against everything seen so far;
+   version is judged against everything seen so far; the stored facts keep the cleaned
+   values that break ties, since a missing format ranks unlike its default;
 3. recompute the daily activity of every (account, day) the batch touched from the
    fact table, so a replaced version counts only in its newest form;
 4. recompute and rescore every account-day whose rolling windows can see a touched
@@ -29,7 +30,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ledgerwatch.operators.activity import daily_activity
 from ledgerwatch.operators.cleaning import clean_transactions
-from ledgerwatch.operators.facts import TIE_BREAK_COLUMNS, transaction_fact
+from ledgerwatch.operators.facts import FINAL_TIE_BREAK_COLUMNS, TIE_BREAK_COLUMNS, dedup_latest, filter_valid_facts, to_fact_columns
 from ledgerwatch.operators.scoring import ALERT_THRESHOLD, risk_scores
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
@@ -44,6 +45,13 @@ BRONZE_SCHEMA = StructType(
 
 WINDOW_REACH_DAYS = 89
 
+# The file source forgets files this much older than the newest one, and skips them if they
+# arrive later still. A late file is data, so the age is beyond any feed's.
+MAX_FILE_AGE = "36500d"
+
+# Cleaned values that decide between versions of a transaction, as columns of stored facts.
+VERSION_COLUMNS = {f"_cleaned_{c}": c for c in TIE_BREAK_COLUMNS + FINAL_TIE_BREAK_COLUMNS}
+
 
 @dataclass(frozen=True)
 class StreamTables:
@@ -95,12 +103,12 @@ def upsert_facts(spark: SparkSession, tables: StreamTables, new_facts: DataFrame
     dates = sorted(r[0] for r in new_facts.select("feature_date").distinct().collect())
     if not dates:
         return []
-    rows = new_facts.select(*FACT_COLUMNS)
+    rows = new_facts
     if table_exists(spark, tables.fact):
         current = _typed(spark.read.parquet(tables.fact), new_facts).filter(F.col("feature_date").isin(dates))
         rows = current.unionByName(rows)
     order = Window.partitionBy("transaction_key").orderBy(
-        F.col("_ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
+        F.col("_ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in VERSION_COLUMNS]
     )
     best = rows.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == 1).drop("_r")
     staged, folder = _stage(spark, best, "stream-fact")
@@ -167,7 +175,9 @@ def rescore_alerts(spark: SparkSession, tables: StreamTables, touched: DataFrame
 def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
     """One micro-batch of bronze rows through fact, daily activity and alerts."""
     use_utc(spark)
-    staged, folder = _stage(spark, transaction_fact(clean_transactions(batch)), "stream-batch")
+    versions = dedup_latest(filter_valid_facts(clean_transactions(batch)))
+    facts = to_fact_columns(versions, *[F.col(c).alias(stored) for stored, c in VERSION_COLUMNS.items()])
+    staged, folder = _stage(spark, facts, "stream-batch")
     dates = upsert_facts(spark, tables, staged)
     if dates:
         touched = staged.select("customer_id", "feature_date").distinct()
@@ -193,6 +203,7 @@ def start_ledger_stream(
         spark.readStream.schema(BRONZE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("recursiveFileLookup", True)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(bronze_dir)
     )
     writer = source.writeStream.foreachBatch(

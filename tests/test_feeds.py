@@ -211,3 +211,22 @@ def test_feed_files_read_from_storage_match_line_reader(spark, tmp_path):
     assert daily.count() == 1
     with pytest.raises(feeds.NoFeedFilesError):
         feeds.read_feed_files(spark, str(tmp_path), "daily", ["2022-09-06"])
+
+
+def test_quotes_count_as_the_csv_parser_reads_them(spark):
+    long = "x" * 100_000 + ","
+    header = "Timestamp,From Bank,Account,To Bank,Account,Amount Received,Receiving Currency,Amount Paid,Payment Currency,Payment Format,Is Laundering"
+    lines = [
+        header,
+        '2023/05/01 10:00,0"1,A,0"2,B,5.0,Euro,5.0,Euro,ACH,0',
+        f'2023/05/01 10:00,001,"{long}",002,B,5.0,Euro,5.0,Euro,ACH,0',
+        "2023/05/01 10:00,001,A,002,B,5.0,Euro,5.0,Euro,ACH",
+        "2023/05/01 10:00,001,A,002,B,5.0,Euro,5.0,Euro,ACH,0,9",
+    ]
+    df = spark.createDataFrame([("raw/a_Trans.csv", k, x) for k, x in enumerate(lines, 1)], "file_path string, line_no long, line string").repartition(2)
+    rows, bad = feeds.land_bronze(df, "full")
+    assert sorted((r.from_bank, r.from_id) for r in rows.collect()) == [('0"1', "A"), ("001", long)]
+    assert sorted(r.line_no for r in bad.collect()) == [4, 5]
+    rows, _, bad = feeds.read_feeds_by_header(df)
+    assert sorted((r.from_bank, r.from_id) for r in rows.collect()) == [('0"1', "A"), ("001", long)]
+    assert sorted(r.line_no for r in bad.collect()) == [4, 5]

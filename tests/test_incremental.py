@@ -104,6 +104,26 @@ def test_daily_refresh_is_restartable_and_replay_changes_nothing(spark):
     assert [r.partition_date for r in done] == [folder] and done[0].status == "SUCCESS"
 
 
+def test_stream_keeps_the_version_the_batch_job_keeps(spark):
+    # Made-up transfers: two versions with one landing time, in files a year apart.
+    landed = dt.datetime(2023, 5, 2)
+    values = ("2023/05/01 10:00", "001", "A", "002", "B", 5.0, "Euro", 5.0, "Euro")
+    work = tempfile.mkdtemp(prefix="lw-versions-")
+    tables = ls.StreamTables(os.path.join(work, "tables"))
+    source, versions = os.path.join(work, "bronze"), []
+    for k, kind in enumerate([None, "Wire"]):
+        version = spark.createDataFrame([(*values, kind, 0, f"raw/{k}_Trans.csv", landed)], ls.BRONZE_SCHEMA)
+        versions.append(version)
+        version.coalesce(1).write.parquet(os.path.join(source, f"drop={k}"))
+        if k:
+            for name in os.listdir(os.path.join(source, f"drop={k}")):
+                os.utime(os.path.join(source, f"drop={k}", name), (1_600_000_000, 1_600_000_000))
+        ls.run_until_caught_up(spark, source, tables)
+    expected = transaction_fact(clean_transactions(versions[0].union(versions[1])))
+    assert _rows(ls.read_stream_fact(spark, tables)) == _rows(expected)
+    assert expected.first().payment_format == "Wire"
+
+
 def test_stream_restart_equals_batch(spark):
     bronze = read_ledger(spark, tables_dir(SCALE))
     work = tempfile.mkdtemp(prefix="lw-stream-")
