@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import cleaning, profiling, scoring
 from ledgerwatch.operators.activity import daily_activity as _daily_activity
+from ledgerwatch.operators.facts import bronze_fact_day
 from ledgerwatch.operators.facts import transaction_fact_from_bronze as _fact_from_bronze
 from ledgerwatch.operators.pairs import pair_summary as _pair_summary
 from ledgerwatch.operators.serving import publish_features as _publish_features
 from ledgerwatch.operators.windows import customer_features as _customer_features
 from ledgerwatch.operators.windows import rolling_window_table
+from ledgerwatch.plans.incremental import recompute_features_from
 from ledgerwatch.schemas import COMPUTED_COLUMNS, FACT_COLUMNS, SERVING_COLUMNS
-from ledgerwatch.sources.tables import latest_loaded_at, read_ledger
+from ledgerwatch.sources.tables import latest_loaded_at, read_ledger, staged
 
 
 def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,14 +64,31 @@ def risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.risk_scores(publish_features(spark, tables_dir))
 
 
+def latest_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving features of the latest day alone.
+
+    Only accounts active on that day have a row there, so only their transfers of the
+    90 days before are shuffled, plus the date of each one's last transfer before those.
+    """
+    bronze = bronze_rows(spark, tables_dir)
+    days = bronze.select(F.col("from_id").alias("customer_id"), bronze_fact_day().alias("feature_date")).dropna()
+    latest = days.agg(F.max("feature_date")).first()[0]
+    if latest is None:
+        return publish_features(spark, tables_dir)
+    active = days.filter(F.col("feature_date") == F.lit(latest)).select("customer_id").distinct()
+    fact = _fact_from_bronze(bronze.join(active.withColumnRenamed("customer_id", "from_id"), "from_id", "left_semi"))
+    earlier = days.join(active, "customer_id", "left_semi")
+    return _publish_features(recompute_features_from(fact, latest, latest_loaded_at(bronze), earlier))
+
+
 def top_suspicious_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most suspicious accounts on the latest day."""
-    return scoring.top_suspicious_accounts(publish_features(spark, tables_dir))
+    return scoring.top_suspicious_accounts(latest_day_features(spark, tables_dir))
 
 
 def alert_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline alert counts on the latest day."""
-    return scoring.alert_summary(publish_features(spark, tables_dir))
+    return scoring.alert_summary(latest_day_features(spark, tables_dir))
 
 
 def active_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +111,7 @@ def alert_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert levels against laundering labels."""
     bronze = bronze_rows(spark, tables_dir)
     run_ts = latest_loaded_at(bronze)
-    fact = _fact_from_bronze(bronze)
+    fact, _ = staged(_fact_from_bronze(bronze), "facts")
     serving = _publish_features(_customer_features(_daily_activity(fact), run_ts))
     return scoring.alert_backtest(scoring.risk_scores(serving), fact)
 

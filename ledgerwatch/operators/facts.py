@@ -42,6 +42,12 @@ def filter_valid_facts(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def bronze_fact_day() -> Column:
+    """The feature date of a bronze row; NULL if no fact can come of it."""
+    valid = positive("amount_paid") & positive("amount_received") & F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
+    return F.when(valid, F.to_date(event_time_from_text("timestamp")))
+
+
 def dedup_latest(rows: DataFrame) -> DataFrame:
     """Keep the newest ingestion per natural transaction.
 

@@ -237,21 +237,32 @@ def fact_sample(fact: DataFrame, fraction: float = 0.001, seed: int = 42) -> Dat
     return fact.filter(unit < F.lit(fraction))
 
 
+# Rows whose moments are taken together, so a task holds no more than these at a time.
+MOMENT_ROWS = 100_000
+
+
 def _partial_moments(k: int):
-    """Per-partition pairwise-complete moments of ``k`` columns.
+    """Pairwise-complete moments of ``k`` columns over blocks of rows.
 
-    For every ordered pair (a, b), over the partition's rows where both are present:
+    For every ordered pair (a, b), over the block's rows where both are present:
     the row count, both means, both sums of squared deviations and the sum of
-    cross-deviations. Values are centred on the partition's column means before the
-    matrix products, which keeps the sums numerically stable. A partition emits k^2
-    rows whatever its size.
+    cross-deviations. Values are centred on the block's column means before the
+    matrix products, which keeps the sums numerically stable. A block emits k^2 rows.
     """
     import numpy as np
     import pandas as pd
 
     def run(batches):
-        frames = [pdf.to_numpy(dtype="float64", na_value=np.nan) for pdf in batches]
-        x = np.concatenate(frames) if frames else np.zeros((0, k))
+        held, rows = [], 0
+        for pdf in batches:
+            held.append(pdf.to_numpy(dtype="float64", na_value=np.nan))
+            rows += len(pdf)
+            if rows >= MOMENT_ROWS:
+                yield moments(np.concatenate(held))
+                held, rows = [], 0
+        yield moments(np.concatenate(held or [np.zeros((0, k))]))
+
+    def moments(x):
         rows = float(x.shape[0])
         m = (~np.isnan(x)).astype("float64")
         with np.errstate(invalid="ignore", divide="ignore"):
@@ -265,7 +276,7 @@ def _partial_moments(k: int):
             shift_a = np.where(n > 0, s / n, 0.0)
         shift_b = shift_a.T
         a, b = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame(
+        return pd.DataFrame(
             {
                 "a": a.ravel().astype("int32"),
                 "b": b.ravel().astype("int32"),
@@ -285,7 +296,7 @@ def _partial_moments(k: int):
 def pairwise_moments(df: DataFrame, features: list[str]) -> DataFrame:
     """Pairwise-complete moments of every ordered feature pair over the whole table.
 
-    One scan: partitions emit partial moments (numpy over Arrow batches) and a grouped
+    One scan: tasks emit partial moments block by block (numpy over Arrow batches) and a grouped
     sum merges them with the parallel-variance formulas, so nothing whole reaches one
     task or the driver. Columns: feature_a, feature_b, rows (table rows), n (rows
     where both are present), mean_a, mean_b, m2_a, m2_b (sums of squared deviations)
@@ -430,11 +441,11 @@ def busiest_senders_approx(fact: DataFrame, share: float = 0.0045) -> DataFrame:
 
     Counting per sender combines map-side, so each task ships one partial count per
     sender it saw and the hot keys cost nothing extra; the counts are exact, which is
-    within any error bound. The grand total is a scalar computed first.
+    within any error bound. The grand total is a scalar subquery over the same counts.
     """
-    total = fact.count()
     per_sender = fact.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_tx_count"))
-    return per_sender.filter(F.col("est_tx_count") > F.lit(total * share)).select(
+    total = per_sender.select(F.sum("est_tx_count")).scalar()
+    return per_sender.filter(F.col("est_tx_count") > total * F.lit(share)).select(
         "customer_id", F.col("est_tx_count").cast("long").alias("est_tx_count")
     )
 

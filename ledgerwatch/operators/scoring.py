@@ -40,14 +40,6 @@ CONCENTRATION_RULE = 0.15
 RUN_LABELS = ["Latest incremental run", "Previous incremental run"]
 
 
-def _least(a: Column, b: float) -> Column:
-    return F.when(a < F.lit(b), a).otherwise(F.lit(b))
-
-
-def _greatest(a: Column, b: float) -> Column:
-    return F.when(a > F.lit(b), a).otherwise(F.lit(b))
-
-
 def risk_score() -> Column:
     """Weighted sum of five clipped signals on a 0-100 scale, one decimal place.
 
@@ -63,13 +55,13 @@ def risk_score() -> Column:
         F.col("tx_count_90d").cast("double"),
     )
     raw = F.lit(100.0) * (
-        F.lit(VELOCITY_WEIGHT) * _least(v / F.lit(VELOCITY_SATURATION), 1.0)
-        + F.lit(CROSS_CURRENCY_WEIGHT) * _least(x, 1.0)
-        + F.lit(AMOUNT_SPIKE_WEIGHT) * _least(m / F.lit(AMOUNT_SPIKE_SATURATION), 1.0)
-        + F.lit(CONCENTRATION_WEIGHT) * _greatest(F.lit(1.0) - _least(c, 1.0), 0.0)
-        + F.lit(RECENT_SHARE_WEIGHT) * _least(recent, 1.0)
+        F.lit(VELOCITY_WEIGHT) * F.least(v / F.lit(VELOCITY_SATURATION), F.lit(1.0))
+        + F.lit(CROSS_CURRENCY_WEIGHT) * F.least(x, F.lit(1.0))
+        + F.lit(AMOUNT_SPIKE_WEIGHT) * F.least(m / F.lit(AMOUNT_SPIKE_SATURATION), F.lit(1.0))
+        + F.lit(CONCENTRATION_WEIGHT) * F.greatest(F.lit(1.0) - F.least(c, F.lit(1.0)), F.lit(0.0))
+        + F.lit(RECENT_SHARE_WEIGHT) * F.least(recent, F.lit(1.0))
     )
-    rounded = _least(round_half_up(raw, 1), 100.0)
+    rounded = F.least(round_half_up(raw, 1), F.lit(100.0))
     valid = F.col("tx_count_90d").isNotNull() & (F.col("tx_count_90d") != 0)
     return F.when(valid & recent.isNotNull(), rounded).cast("double")
 

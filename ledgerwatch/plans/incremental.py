@@ -27,7 +27,7 @@ from ledgerwatch.operators.facts import transaction_fact
 from ledgerwatch.operators.pairs import pair_summary
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
-from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_COLUMNS, FACT_COLUMNS, PAIR_COLUMNS, SERVING_COLUMNS
+from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_COLUMNS, PAIR_COLUMNS, SERVING_COLUMNS
 from ledgerwatch.session import remove_work_dir
 from ledgerwatch.sources.tables import staged, table_exists, write_partitioned, write_table
 
@@ -41,22 +41,19 @@ LOOKBACK = "lookback"
 
 def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``delta`` replace target rows with the same key; the rest of the target
-    stays and new keys are added. Nothing is deleted."""
+    stays and new keys are added. Nothing is deleted. A column that only one side has is
+    kept and NULL in the other's rows."""
     kept = target.join(delta.select(*keys), keys, "left_anti")
     return kept.unionByName(delta, allowMissingColumns=True)
 
 
-def append_new_columns(target: DataFrame, delta: DataFrame) -> DataFrame:
-    """Union that accepts columns new in ``delta``; older rows get NULL for them."""
-    return target.unionByName(delta, allowMissingColumns=True)
-
-
 def _scalar(df: DataFrame, expr):
     return df.agg(expr).first()[0]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table with the columns of all its files, older or newer."""
+    return spark.read.option("mergeSchema", True).parquet(path) if table_exists(spark, path) else None
 
 
 def _overwrite_dates(staged: DataFrame, path: str, date_col: str, cluster_cols: list[str]) -> None:
@@ -79,16 +76,16 @@ def new_since_watermark(source: DataFrame, target: DataFrame | None, column: str
 def incremental_fact(spark: SparkSession, fact_path: str, cleaned: DataFrame) -> DataFrame:
     """Upsert cleaned rows ingested after the fact's newest ingestion time; see
     :func:`upsert_facts`."""
-    return upsert_facts(spark, fact_path, new_since_watermark(cleaned, _read_or_none(spark, fact_path)))
+    return upsert_facts(spark, fact_path, new_since_watermark(cleaned, read_if_stored(spark, fact_path)))
 
 
 def changed_facts(target: DataFrame, new_facts: DataFrame) -> DataFrame:
     """What the date folders that ``new_facts`` touch must hold once its rows have replaced
     those with the same transaction key. The key includes the event time, so a key can only
-    repeat inside one date folder."""
+    repeat inside one date folder. Columns added to the table since are kept."""
     dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
     touched = target.filter(F.col("feature_date").isin(dates))
-    return merge_upsert(touched.select(*FACT_COLUMNS), new_facts, ["transaction_key"])
+    return merge_upsert(touched, new_facts, ["transaction_key"])
 
 
 def upsert_facts(spark: SparkSession, fact_path: str, rows: DataFrame) -> DataFrame:
@@ -99,7 +96,7 @@ def upsert_facts(spark: SparkSession, fact_path: str, rows: DataFrame) -> DataFr
     are rewritten. A missing target is a full build. Returns the new fact rows
     (staged).
     """
-    target = _read_or_none(spark, fact_path)
+    target = read_if_stored(spark, fact_path)
     delta, _ = staged(transaction_fact(rows), "fact-delta")
     if target is None:
         write_partitioned(delta, fact_path, "feature_date", ["customer_id", "payment_format"])
@@ -186,7 +183,7 @@ def incremental_features(
 ) -> tuple[dt.date | None, DataFrame]:
     """Refresh the computed feature table by :func:`changed_features`. Returns the first
     rewritten date and the rewritten rows, staged, ready to publish."""
-    start, rows = changed_features(_read_or_none(spark, computed_path), facts, new_facts, run_ts, mode)
+    start, rows = changed_features(read_if_stored(spark, computed_path), facts, new_facts, run_ts, mode)
     rows, _ = staged(rows, "features")
     write_partitioned(rows, computed_path, "feature_date", ["customer_id"], dynamic=start is not None)
     return start, rows
@@ -235,7 +232,7 @@ def incremental_pairs(
 ) -> None:
     """Update the pair summary by :func:`changed_pairs`. Pair rows move between
     last-activity dates, so the table is rewritten whole from a staged copy."""
-    target = _read_or_none(spark, pairs_path)
+    target = read_if_stored(spark, pairs_path)
     if target is None:
         write_table(pair_summary(facts), pairs_path, sort_cols=["customer_id", "counterparty_id"])
         return

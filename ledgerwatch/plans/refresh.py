@@ -329,7 +329,7 @@ def _build_daily(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders:
     cleaned = _typed(spark.read.parquet(draft.cleaned), _CLEANED_TYPES)
     new_facts, _ = staged(transaction_fact(cleaned), "new-facts")
     published = read_fact(spark, wh)
-    write_table(inc.changed_facts(published, new_facts), draft.fact)
+    write_table(inc.changed_facts(inc.read_if_stored(spark, wh.fact), new_facts), draft.fact)
     changed = read_fact(spark, draft)
     dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
     facts = published.filter(~F.col("feature_date").isin(dates)).unionByName(changed)

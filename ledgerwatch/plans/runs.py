@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.expressions import event_time_from_text, positive
+from ledgerwatch.operators.facts import bronze_fact_day
 from ledgerwatch.operators.scoring import RUN_LABELS
 from ledgerwatch.plans.incremental import LOOKBACK_DAYS
 
@@ -24,8 +24,7 @@ def replay_runs(bronze: DataFrame, stored_until: dt.date | None = None) -> DataF
     stored, whichever is earlier. ``stored_until`` is the newest feature date before the
     first of the runs, if ``bronze`` does not hold all rows. One aggregate gives all.
     """
-    fact = positive("amount_paid") & positive("amount_received") & F.col("from_id").isNotNull() & F.col("to_id").isNotNull()
-    day = F.when(fact, F.to_date(event_time_from_text("timestamp")))
+    day = bronze_fact_day()
     runs = bronze.groupBy(F.regexp_extract("source_file", r"^partitions/([^/]+)/", 1).alias("folder")).agg(
         F.max(F.col("loaded_at").cast("timestamp")).alias("run_ts"), F.min(day).alias("first"), F.max(day).alias("last")
     )

@@ -66,6 +66,17 @@ def test_incremental_fact_pairs_and_features_equal_full_build(spark):
     assert [r[0] for r in untouched] == [cutoff]
 
 
+def test_a_column_added_to_the_fact_survives_a_merge(spark):
+    cleaned = clean_transactions(read_ledger(spark, tables_dir(SCALE)))
+    path = os.path.join(tempfile.mkdtemp(prefix="lw-column-"), "fact")
+    facts = transaction_fact(cleaned)
+    write_partitioned(facts.withColumn("checked_by", F.lit("made up")), path, "feature_date", ["customer_id"])
+    again = cleaned.filter(F.col("from_id").endswith("7"))
+    n = inc.upsert_facts(spark, path, again).count()
+    counts = spark.read.option("mergeSchema", True).parquet(path).groupBy("checked_by").count().collect()
+    assert {r[0]: r[1] for r in counts} == {None: n, "made up": facts.count() - n}
+
+
 def test_lookback_mode_differs_and_drift_is_reported(spark):
     bronze, cutoff, early = _split(spark)
     work = tempfile.mkdtemp(prefix="lw-look-")

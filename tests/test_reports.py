@@ -97,8 +97,10 @@ def test_amount_quantiles_rank_error(spark, fact_rows):
         row = got[k]
         assert row.tx_count == len(v)
         for q_, est in ((0.5, row.p50_amount), (0.9, row.p90_amount), (0.99, row.p99_amount)):
-            share = np.searchsorted(v, est, side="right") / len(v)
-            assert q_ - 0.01 - 1.0 / len(v) <= share <= q_ + 0.01 + 1.0 / len(v) or est in v
+            # Equal amounts share a range of ranks, which must reach the one asked for.
+            below, upto = (np.searchsorted(v, est, side=s) / len(v) for s in ("left", "right"))
+            slack = 0.01 + 1.0 / len(v)
+            assert est in v and below <= q_ + slack and upto >= q_ - slack
 
 
 def test_busiest_senders_bounds(spark, fact_rows):
