@@ -414,3 +414,40 @@ def counterparty_fan_in(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerwatch.operators.distinct import counterparty_fan_in as run
 
     return run(transaction_fact(spark, tables_dir))
+
+
+def _stored_facts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The fact, stored once for the jobs that read it twice, and the serving rows from it."""
+    bronze = bronze_rows(spark, tables_dir)
+    fact, _ = staged(_fact_from_bronze(bronze), "facts")
+    return fact, _publish_features(_customer_features(_daily_activity(fact), latest_loaded_at(bronze)))
+
+
+def alert_precision_at_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Per day, the share of the top-scored accounts that carry a laundering label."""
+    fact, serving = _stored_facts(spark, tables_dir)
+    labelled, _ = staged(scoring.scored_with_labels(serving, fact), "labelled-scores")
+    return scoring.alert_precision_at_k(labelled, k)
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transfer with its sender's features as they stood before that day."""
+    from ledgerwatch.operators.point_in_time import point_in_time_features as run
+
+    fact, serving = _stored_facts(spark, tables_dir)
+    return run(fact, serving)
+
+
+def scores_as_issued(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk scores from what was landed by their day, beside those after late rows."""
+    from ledgerwatch.operators.point_in_time import scores_as_issued as run
+
+    return run(bronze_rows(spark, tables_dir), risk_scores(spark, tables_dir))
+
+
+def round_trip_cycles(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Paths of up to four accounts along which money returned to its sender in a week."""
+    from ledgerwatch.operators.round_trips import round_trip_cycles as run
+
+    fact, _ = staged(transaction_fact(spark, tables_dir), "facts")
+    return run(fact, days)

@@ -547,3 +547,42 @@ FROM (
 ) d
 WHERE from_id IS NOT NULL AND to_id IS NOT NULL AND amount_paid IS NOT NULL
   AND amount_paid > 0 AND NOT isnan(amount_paid)"""
+
+ALERT_PRECISION_SQL = "WITH" + CHAIN + r""",
+ranked AS (
+  SELECT s.feature_date, l.customer_id IS NOT NULL AS labelled,
+    row_number() OVER (PARTITION BY s.feature_date
+      ORDER BY risk_score DESC NULLS LAST,
+        floor(velocity_spike_ratio_7d * 100.0::DOUBLE + 0.500001::DOUBLE) DESC NULLS LAST,
+        tx_count_7d DESC, s.customer_id) AS place
+  FROM scored s
+  LEFT JOIN (SELECT DISTINCT customer_id, feature_date FROM fact WHERE is_laundering = 1) l
+    ON s.customer_id = l.customer_id AND s.feature_date = l.feature_date
+)
+SELECT feature_date,
+  count_if(place <= 20)::BIGINT AS top_accounts,
+  count_if(place <= 20 AND labelled)::BIGINT AS labelled_top_accounts,
+  count_if(place <= 20 AND labelled)::DOUBLE / count_if(place <= 20) AS precision_at_k,
+  count_if(labelled)::DOUBLE / count(*) AS labelled_share
+FROM ranked GROUP BY feature_date"""
+
+POINT_IN_TIME_SQL = "WITH" + ",".join([CLEANED_CTE, FACT_CTE, DAILY_CTE, COMPUTED_CTE, SERVING_CTE]) + r"""
+SELECT f.transaction_key, f.customer_id, f.feature_date, f.is_laundering, s.feature_date AS as_of_date,
+  s.* EXCLUDE (customer_id, feature_date, feature_version, source_model, feature_created_at)
+FROM fact f
+ASOF LEFT JOIN serving s ON f.customer_id = s.customer_id AND f.feature_date > s.feature_date"""
+
+# All chains of transfers, one after another, and of these the ones that come back.
+ROUND_TRIPS_SQL = "WITH RECURSIVE" + CLEANED_CTE + "," + FACT_CTE + r""",
+chains AS (
+  SELECT transaction_key AS first, event_time AS began, event_time AS ended, [customer_id] AS path, counterparty_id AS holder
+  FROM fact WHERE customer_id <> counterparty_id
+  UNION ALL
+  SELECT first, began, event_time, list_append(path, customer_id), counterparty_id
+  FROM chains JOIN fact ON customer_id = holder AND event_time > ended AND event_time <= began + INTERVAL 168 HOURS
+  WHERE len(path) < 4 AND holder <> counterparty_id AND NOT list_contains(path, holder)
+)
+SELECT array_to_string(path, '|') AS path, path[1] AS start_account, len(path)::INTEGER AS account_count,
+  count(DISTINCT first)::BIGINT AS round_trips, min(ended) AS first_completed_at, max(ended) AS last_completed_at
+FROM chains WHERE len(path) > 1 AND holder = path[1]
+GROUP BY chains.path"""

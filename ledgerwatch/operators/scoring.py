@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.expressions import round_half_up
@@ -170,8 +170,6 @@ def alert_summary(serving: DataFrame) -> DataFrame:
 def active_alerts(top_accounts: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` live alerts from the top accounts scoring at least 70, in their
     order, with a severity and a readable message."""
-    from pyspark.sql import Window
-
     order = [
         F.col("risk_score").desc_nulls_last(),
         F.col("velocity_spike_ratio_7d").desc_nulls_last(),
@@ -243,6 +241,40 @@ def labelled_days(fact: DataFrame) -> DataFrame:
     )
 
 
+def alert_precision_at_k(labelled: DataFrame, k: int = 20) -> DataFrame:
+    """Per day, how many of the ``k`` highest-scored accounts carry a laundering label, as
+    a share of them, beside the share among all accounts that a random choice would reach.
+
+    Takes serving rows with score and ``labelled`` (see :func:`scored_with_labels`). The
+    rank is cut at ``k`` before the shuffle, so a day may hold any number of accounts.
+    """
+    order = Window.partitionBy("feature_date").orderBy(
+        F.col("risk_score").desc_nulls_last(),
+        round_half_up(F.col("velocity_spike_ratio_7d"), 2).desc_nulls_last(),
+        F.col("tx_count_7d").desc_nulls_last(),
+        F.col("customer_id").asc(),
+    )
+    top = labelled.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k)
+    top = top.groupBy("feature_date").agg(
+        F.count(F.lit(1)).alias("top_accounts"), F.count_if("labelled").alias("labelled_top_accounts")
+    )
+    everyone = labelled.groupBy("feature_date").agg(F.avg(F.col("labelled").cast("double")).alias("labelled_share"))
+    return top.join(everyone, "feature_date").select(
+        "feature_date",
+        "top_accounts",
+        "labelled_top_accounts",
+        (F.col("labelled_top_accounts") / F.col("top_accounts")).alias("precision_at_k"),
+        "labelled_share",
+    )
+
+
+def scored_with_labels(serving: DataFrame, fact: DataFrame) -> DataFrame:
+    """The columns that rank an account-day, and whether it carried a labelled transfer."""
+    ranked = with_risk(serving).select("customer_id", "feature_date", "risk_score", "velocity_spike_ratio_7d", "tx_count_7d")
+    joined = ranked.join(labelled_days(fact), ["customer_id", "feature_date"], "left")
+    return joined.withColumn("labelled", F.coalesce("labelled", F.lit(False)))
+
+
 def alert_backtest(scores: DataFrame, fact: DataFrame) -> DataFrame:
     """Per alert level, scored account-days and how many carried a labelled transfer.
 

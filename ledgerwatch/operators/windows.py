@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,8 +57,9 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def customer_features(daily: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
-    """Daily activity to the 34-column computed feature table.
+def customer_features(daily: DataFrame, run_ts: dt.datetime | Column, daily_columns: Sequence[str] = ()) -> DataFrame:
+    """Daily activity to the 34-column computed feature table, followed by any
+    ``daily_columns`` that it shall also keep.
 
     Windows read one row per account and day, so a busy account is as cheap as a quiet
     one here. Rolling averages are means of daily means and rolling ``unique_*``
@@ -97,6 +98,7 @@ def customer_features(daily: DataFrame, run_ts: dt.datetime | Column) -> DataFra
             "unique_payment_currencies_90d"
         ),
         F.sum("unique_payment_formats_1d").over(w90).cast("long").alias("unique_payment_formats_90d"),
+        *daily_columns,
     )
     return windowed.select(
         *[c for c in windowed.columns],
@@ -118,4 +120,4 @@ def customer_features(daily: DataFrame, run_ts: dt.datetime | Column) -> DataFra
         F.lit(FEATURE_VERSION).alias("feature_version"),
         F.lit(SOURCE_MODEL).alias("source_model"),
         stamp.alias("feature_created_at"),
-    ).select(*COMPUTED_COLUMNS)
+    ).select(*COMPUTED_COLUMNS, *daily_columns)

@@ -18,6 +18,7 @@ of the slice are cut off at the slice start and late data older than it is misse
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +126,7 @@ def exact_start(target: DataFrame | None, new_facts: DataFrame, newest: dt.date
 
 
 def recompute_features_from(
-    facts: DataFrame, start: dt.date, run_ts, previous: DataFrame | None
+    facts: DataFrame, start: dt.date, run_ts, previous: DataFrame | None, daily_columns: Sequence[str] = ()
 ) -> DataFrame:
     """Computed feature rows dated ``start`` or later, with full-length windows.
 
@@ -144,12 +145,17 @@ def recompute_features_from(
         )
         filler = [F.lit(None).cast(t).alias(c) for c, t in daily.dtypes if c not in ("customer_id", "feature_date")]
         daily = daily.unionByName(anchors.select("customer_id", "feature_date", *filler))
-    computed = customer_features(daily.select(*DAILY_COLUMNS), run_ts)
+    computed = customer_features(daily.select(*DAILY_COLUMNS), run_ts, daily_columns)
     return computed.filter(F.col("feature_date") >= F.lit(start))
 
 
 def changed_features(
-    target: DataFrame | None, facts: DataFrame, new_facts: DataFrame, run_ts: dt.datetime, mode: str = EXACT
+    target: DataFrame | None,
+    facts: DataFrame,
+    new_facts: DataFrame,
+    run_ts: dt.datetime,
+    mode: str = EXACT,
+    daily_columns: Sequence[str] = (),
 ) -> tuple[dt.date | None, DataFrame]:
     """The computed feature rows to replace after ``new_facts`` arrived in ``facts``, and
     the first date among them (None for a full build, when the target is empty).
@@ -161,16 +167,16 @@ def changed_features(
     """
     newest = _scalar(target, F.max("feature_date")) if target is not None else None
     if newest is None:
-        return None, customer_features(daily_activity(facts), run_ts)
+        return None, customer_features(daily_activity(facts), run_ts, daily_columns)
     if mode == EXACT:
         start = exact_start(target, new_facts, newest)
-        rows = recompute_features_from(facts, start, run_ts, target)
+        rows = recompute_features_from(facts, start, run_ts, target, daily_columns)
     elif mode == LOOKBACK:
         start = newest - dt.timedelta(days=LOOKBACK_DAYS)
-        rows = customer_features(daily_activity(facts.filter(F.col("feature_date") >= F.lit(start))), run_ts)
+        rows = customer_features(daily_activity(facts.filter(F.col("feature_date") >= F.lit(start))), run_ts, daily_columns)
     else:
         raise ValueError(f"unknown refresh mode {mode!r}")
-    return start, rows.select(*COMPUTED_COLUMNS)
+    return start, rows
 
 
 def incremental_features(
@@ -180,10 +186,14 @@ def incremental_features(
     new_facts: DataFrame,
     run_ts: dt.datetime,
     mode: str = EXACT,
+    daily_columns: Sequence[str] = (),
 ) -> tuple[dt.date | None, DataFrame]:
     """Refresh the computed feature table by :func:`changed_features`. Returns the first
-    rewritten date and the rewritten rows, staged, ready to publish."""
-    start, rows = changed_features(read_if_stored(spark, computed_path), facts, new_facts, run_ts, mode)
+    rewritten date and the rewritten rows, staged, ready to publish.
+
+    ``daily_columns`` are daily measures that the table takes on besides its own columns.
+    Date folders before the first rewritten one stay as they are and read as NULL there."""
+    start, rows = changed_features(read_if_stored(spark, computed_path), facts, new_facts, run_ts, mode, daily_columns)
     rows, _ = staged(rows, "features")
     write_partitioned(rows, computed_path, "feature_date", ["customer_id"], dynamic=start is not None)
     return start, rows

@@ -224,9 +224,7 @@ def refresh_full_from_bronze(spark: SparkSession, bronze: DataFrame, wh: Warehou
 def refresh_full_from_files(spark: SparkSession, landing: str, wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
     """Full refresh from the CSV feed files below ``<landing>/raw/``, all landed at
     ``run_ts``."""
-    use_utc(spark)
-    bronze = feeds.read_feed_files(spark, landing, "full").withColumn("loaded_at", F.lit(run_ts))
-    return refresh_full_from_bronze(spark, bronze, wh, run_ts)
+    return refresh_full(spark, feeds.read_feed_lines(spark, landing, "full"), wh, run_ts)
 
 
 def _refresh_full(
@@ -352,9 +350,22 @@ def _build_daily(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders:
     return draft
 
 
+def _append_landed(spark: SparkSession, source: str, target: str, file_col: str) -> None:
+    """Append a run's landed rows unless an earlier attempt has; other runs of the same
+    files have other landing times."""
+    if table_exists(spark, source):
+        rows = spark.read.parquet(source)
+        if table_exists(spark, target):
+            known = spark.read.parquet(target).select(file_col, "loaded_at").distinct()
+            rows = rows.join(known, [file_col, "loaded_at"], "left_anti").select(*rows.columns)
+        rows.write.mode("append").parquet(target)
+
+
 def _finish(spark: SparkSession, wh: Warehouse, run: str, folders: list[str]) -> None:
     """Carry a tested daily run into the tables. Every step may be repeated."""
     draft = Warehouse(run)
+    _append_landed(spark, draft.bronze, wh.bronze, "source_file")
+    _append_landed(spark, draft.quarantine, wh.quarantine, "file_path")
     _append_cleaned(spark.read.parquet(draft.cleaned), wh, folders)
     _publish(spark, draft, wh, dynamic=True)
     entries = spark.read.parquet(draft.manifest)
@@ -374,8 +385,11 @@ def finish_stopped_run(spark: SparkSession, wh: Warehouse) -> None:
             _finish(spark, wh, row.run, row.folders)
 
 
-def _refresh_folders(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime | None) -> None:
+def _refresh_folders(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime | None, quarantine: DataFrame | None = None) -> None:
     draft = _build_daily(spark, bronze, wh, folders, run_ts)
+    if quarantine is not None:
+        write_table(bronze, draft.bronze)
+        write_table(quarantine, draft.quarantine)
     _note(spark, wh, draft.root, folders, _TESTED)
     _finish(spark, wh, draft.root, folders)
 
@@ -409,12 +423,30 @@ def refresh_daily(
     return read_serving(spark, wh)
 
 
-def refresh_daily_from_files(spark: SparkSession, landing: str, wh: Warehouse, folder_date: str, run_ts: dt.datetime) -> DataFrame:
-    """:func:`refresh_daily` from the CSV feed files below
-    ``<landing>/partitions/<folder_date>/``, which are all that it reads of the feeds."""
+def refresh_daily_from_files(
+    spark: SparkSession, landing: str, wh: Warehouse, folder_dates: str | list[str] | None, run_ts: dt.datetime
+) -> DataFrame:
+    """:func:`refresh_daily` from the CSV feed files below ``<landing>/partitions/``: those of
+    one folder date, of several, or with None of every folder found.
+
+    Only files of dates that the manifest does not mark done are read. Their rows are added
+    to the bronze table and their unreadable lines, with file and line number, to the
+    quarantine. Of one transaction's versions a later folder's counts as ingested later:
+    landing times are ``run_ts`` and a microsecond more for each day after the first folder.
+    """
     use_utc(spark)
-    bronze = feeds.read_feed_files(spark, landing, "daily", folder_date).withColumn("loaded_at", F.lit(run_ts))
-    return refresh_daily(spark, bronze, wh, folder_date, run_ts)
+    finish_stopped_run(spark, wh)
+    dates = feeds.landed_dates(spark, landing) if folder_dates is None else [folder_dates] if isinstance(folder_dates, str) else folder_dates
+    pending = manifest.pending_partitions(_done_dates(spark, wh), manifest.requested_dates(spark, dates)) if dates else None
+    todo = sorted(r.partition_date for r in pending.collect()) if pending else []
+    if todo:
+        rows, quarantine = feeds.parse_feed_lines(feeds.read_feed_lines(spark, landing, "daily", todo))
+        day = F.to_date(F.regexp_extract("source_file", r"^partitions/([^/]+)/", 1))
+        landed = F.timestamp_micros(F.unix_micros(F.lit(run_ts)) + F.date_diff(day, F.to_date(F.lit(todo[0]))))
+        bronze, folder = staged(rows.withColumn("loaded_at", landed), "landed")
+        _refresh_folders(spark, bronze, wh, todo, run_ts, quarantine.withColumn("loaded_at", F.lit(run_ts)))
+        remove_work_dir(spark, folder)
+    return read_serving(spark, wh)
 
 
 #: What the manifest calls the full load that a backfill starts from.

@@ -126,6 +126,18 @@ COMPUTED_COLUMNS = [
     "feature_created_at",
 ]
 
+# Daily measures that the computed table can carry besides its own columns.
+DAILY_FEATURES = [
+    "tx_amount_sum_1d",
+    "tx_amount_avg_1d",
+    "tx_amount_max_1d",
+    "tx_amount_min_1d",
+    "tx_amount_std_1d",
+    "unique_payment_formats_1d",
+    "unique_payment_currencies_1d",
+    "cross_currency_tx_count_1d",
+]
+
 # Computed columns that the serving table leaves out.
 UNPUBLISHED_COLUMNS = [
     "tx_count_1d",

@@ -13,11 +13,12 @@ from __future__ import annotations
 import csv
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.cleaning import normalize_column_name, source_columns
 from ledgerwatch.schemas import FEED_SCHEMA, VALUE_COLUMNS
+from ledgerwatch.sources.tables import staged
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -88,6 +89,11 @@ def land_bronze(
     prefix = landing_prefix(mode, folder_date)
     selected = lines.filter(transaction_file_filter(prefix))
     _check_files(selected.select("file_path"), prefix)
+    return parse_feed_lines(selected)
+
+
+def parse_feed_lines(selected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(rows, quarantine)`` of transaction feed lines; see :func:`land_bronze`."""
     data = selected.filter(F.col("line_no") > 1).withColumn("_text", strip_line_end("line"))
     data = data.filter(F.trim(F.col("_text")) != "")
     width = len(FEED_SCHEMA.fields)
@@ -263,20 +269,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_feed_files(
-    spark: SparkSession,
-    root: str,
-    mode: str,
-    folder_dates: list[str | dt.date] | str | dt.date | None = None,
-) -> DataFrame:
-    """Read transaction feed files straight from a landing root, by position.
-
-    Full mode reads every ``*Trans*.csv`` file below ``raw/``; daily mode reads only
-    the listed date folders (default: yesterday, UTC), so no other folder is listed.
-    The explicit schema keeps bank codes as text with their leading zeros and skips
-    the inference pass. Fails when no matching file exists. Each row carries its
-    ``source_file`` below the root.
-    """
+def _landing_paths(spark: SparkSession, root: str, mode: str, folder_dates: list[str | dt.date] | str | dt.date | None) -> list[str]:
     base = root.rstrip("/")
     if mode == "full":
         paths = [f"{base}/raw/"]
@@ -291,6 +284,63 @@ def read_feed_files(
     paths = [p for p in paths if _exists(spark, p)]
     if not paths:
         raise NoFeedFilesError(f"no landing folder found below {base} for {mode} mode")
+    return paths
+
+
+def landed_dates(spark: SparkSession, root: str) -> list[str]:
+    """Dates of the daily folders below a landing root, from their names alone."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/partitions")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(folder) if fs.exists(folder) else []
+    return sorted(s.getPath().getName() for s in found if s.isDirectory())
+
+
+def read_feed_lines(
+    spark: SparkSession, root: str, mode: str, folder_dates: list[str | dt.date] | str | dt.date | None = None
+) -> DataFrame:
+    """The physical lines of transaction feed files with their numbers: (file_path,
+    line_no, line), the table that :func:`land_bronze` takes. Folders are chosen as in
+    :func:`read_feed_files`.
+
+    Large files are read in blocks by many tasks. Lines are counted per block, and a
+    line's number is its place in the block after the lines of the blocks before it.
+    """
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*Trans*.csv").option("recursiveFileLookup", True)
+    text = reader.text(_landing_paths(spark, root, mode, folder_dates))
+    if not text.inputFiles():
+        raise NoFeedFilesError(f"no transaction feed file found below {root} for {mode} mode")
+    folder = "raw" if mode == "full" else "partitions"
+    lines, _ = staged(
+        text.select(
+            F.regexp_extract("_metadata.file_path", f"^.*/({folder}/.*)$", 1).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        ),
+        "feed-lines",
+    )
+    blocks = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
+    blocks = blocks.select("file_path", "block", (before - F.col("first") + 1).alias("shift"))
+    return lines.join(blocks, ["file_path", "block"]).select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_feed_files(
+    spark: SparkSession,
+    root: str,
+    mode: str,
+    folder_dates: list[str | dt.date] | str | dt.date | None = None,
+) -> DataFrame:
+    """Read transaction feed files straight from a landing root, by position.
+
+    Full mode reads every ``*Trans*.csv`` file below ``raw/``; daily mode reads only
+    the listed date folders (default: yesterday, UTC), so no other folder is listed.
+    The explicit schema keeps bank codes as text with their leading zeros and skips
+    the inference pass. Fails when no matching file exists. Each row carries its
+    ``source_file`` below the root.
+    """
+    paths = _landing_paths(spark, root, mode, folder_dates)
     reader = (
         spark.read.schema(FEED_SCHEMA)
         .option("header", True)
@@ -300,6 +350,6 @@ def read_feed_files(
     )
     df = reader.csv(paths)
     if not df.inputFiles():
-        raise NoFeedFilesError(f"no transaction feed file found below {base} for {mode} mode")
+        raise NoFeedFilesError(f"no transaction feed file found below {root} for {mode} mode")
     folder = "raw" if mode == "full" else "partitions"
     return df.withColumn("source_file", F.regexp_extract(F.input_file_name(), f"^.*/({folder}/.*)$", 1))

@@ -14,7 +14,7 @@ from ledgerwatch.operators.pairs import pair_summary
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.plans import incremental as inc
 from ledgerwatch.plans import refresh
-from ledgerwatch.schemas import COMPUTED_COLUMNS, FACT_COLUMNS, PAIR_COLUMNS
+from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_FEATURES, FACT_COLUMNS, PAIR_COLUMNS
 from ledgerwatch.sources.tables import latest_loaded_at, read_ledger, write_partitioned, write_table
 from ledgerwatch.streaming import ledger_stream as ls
 from tests.support import same_rows, tables_dir
@@ -135,6 +135,25 @@ def test_stream_keeps_the_version_the_batch_job_keeps(spark):
     assert expected.first().payment_format == "Wire"
 
 
+def test_new_feature_columns_join_the_stored_table(spark):
+    bronze = read_ledger(spark, tables_dir(SCALE))
+    stamp = latest_loaded_at(bronze)
+    facts = transaction_fact(clean_transactions(bronze))
+    full = customer_features(daily_activity(facts), stamp)
+    path = os.path.join(tempfile.mkdtemp(prefix="lw-columns-"), "computed")
+    write_partitioned(full, path, "feature_date", ["customer_id"])
+    for _ in range(2):
+        start, _rewritten = inc.incremental_features(spark, path, facts, facts.limit(0), stamp, daily_columns=DAILY_FEATURES)
+        table = inc.read_if_stored(spark, path).withColumn("feature_date", F.col("feature_date").cast("date"))
+        ok, msg = same_rows(_rows(table.select(*COMPUTED_COLUMNS)), _rows(full))
+        assert ok, msg
+        assert table.filter((F.col("feature_date") < F.lit(start)) & F.col("tx_amount_sum_1d").isNotNull()).count() == 0
+        got = table.filter(F.col("feature_date") >= F.lit(start)).select("customer_id", "feature_date", *DAILY_FEATURES)
+        want = daily_activity(facts).filter(F.col("feature_date") >= F.lit(start)).select(*got.columns)
+        ok, msg = same_rows(_rows(got), _rows(want))
+        assert ok, msg
+
+
 def test_stream_restart_equals_batch(spark):
     bronze = read_ledger(spark, tables_dir(SCALE))
     work = tempfile.mkdtemp(prefix="lw-stream-")

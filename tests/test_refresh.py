@@ -155,6 +155,30 @@ def test_refresh_from_landed_files(spark):
     assert refresh.refresh_full_from_files(spark, landing, wh, RUN_TS).count() == 1
     served = refresh.refresh_daily_from_files(spark, landing, wh, "2023-05-02", RUN_TS)
     assert sorted((str(r.feature_date), r.tx_count_7d) for r in served.collect()) == [("2023-05-01", 1), ("2023-05-02", 2)]
+    # A later folder corrects the transfer; a made-up broken line goes to the quarantine.
+    os.makedirs(f"{landing}/partitions/2023-05-03")
+    with open(f"{landing}/partitions/2023-05-03/b_Trans.csv", "w") as f:
+        f.write(header + "2023/05/02 10:00,001,A,002,B,5.0,Euro,5.0,Euro,Wire,0\nbroken\n")
+    for _ in range(2):
+        refresh.refresh_daily_from_files(spark, landing, wh, None, RUN_TS)
+    assert {r.payment_format for r in refresh.read_fact(spark, wh).collect()} == {"ACH", "Wire"}
+    assert [(r.file_path, r.line_no) for r in spark.read.parquet(wh.quarantine).collect()] == [("partitions/2023-05-03/b_Trans.csv", 3)]
+    assert spark.read.parquet(wh.bronze).count() == 3
+
+
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark):
+    landing = tempfile.mkdtemp(prefix="lw-blocks-")
+    os.makedirs(f"{landing}/raw")
+    with open(f"{landing}/raw/a_Trans.csv", "w") as f:
+        f.write("".join(f"line {k}\n" for k in range(1, 5001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = feeds.read_feed_lines(spark, landing, "full").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(r.line_no for r in rows) == list(range(1, 5001))
+    assert all(r.line == f"line {r.line_no}" for r in rows)
 
 
 def test_overlapping_daily_requests_lose_no_folder(spark):
