@@ -115,7 +115,8 @@ def benchmark_overlap(
     Returns per row of ``docs``: id, ``n_words``, ``n_hit`` (words inside a shared window),
     ``items`` (ids of the items found) and ``spans`` (ranges of hit words, end exclusive).
     An item of fewer than ``span`` words counts when it occurs whole. Case of A-Z and
-    punctuation are ignored. Documents and items without words or text match nothing;
+    punctuation are ignored. Documents and items without words or text match nothing; items
+    without an id count as one, whose id is NULL;
     rows that repeat an id are searched each for itself.
 
     Both sides are reduced to winnowing fingerprints and joined on them, which finds every
@@ -135,7 +136,8 @@ def benchmark_overlap(
     prints = mapped(texts, partial(_prints, schemes=schemes), f"id {doc_kind}, print bigint")
     known = items.select("item", "span", F.explode("prints").alias("print"))
     pairs = prints.join(known, "print").select("id", "item", "span").distinct()
-    candidates = pairs.join(items.select("item", "span", "windows"), ["item", "span"])
+    same = F.col("item").eqNullSafe(F.col("of")) & (F.col("span") == F.col("length"))
+    candidates = pairs.join(items.select(F.col("item").alias("of"), F.col("span").alias("length"), "windows"), same)
     candidates = candidates.groupBy("id").agg(F.collect_list(F.struct("item", "span", "windows")).alias("candidates"))
     found = mapped(
         texts.join(candidates, "id", "left").select("id", "text", "candidates"),

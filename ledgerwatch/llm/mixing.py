@@ -48,6 +48,10 @@ def source_targets(sizes: DataFrame, weights: list[float], most: float) -> DataF
     return level.select("source", "source_size", target.alias("target"))
 
 
+def _draw(id_col: str, text_col: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+
+
 def mixed_copies(
     docs: DataFrame,
     weights: list[float],
@@ -59,7 +63,8 @@ def mixed_copies(
     seed: int = 29,
 ) -> DataFrame:
     """How often a mix takes each document: (id, source, ``size``, ``source_size``,
-    ``target``, ``copies``), sizes and targets in words.
+    ``target``, ``copies``, ``draw``), sizes and targets in words. ``draw`` is the hash of id and
+    text that decides the sampling.
 
     A source is taken whole as often as its target allows. What remains is drawn without
     replacement by Efraimidis and Spirakis: each document gets an exponential key divided
@@ -75,10 +80,15 @@ def mixed_copies(
     are sampled each for itself.
     """
     quality = prose_share(text_col) if quality is None else quality
+    draw = _draw(id_col, text_col, seed)
     # 53 bits of a hash as a number above 0 and below 1.
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    chance = (F.shiftrightunsigned(draw, 11) + F.lit(0.5)) / F.lit(2.0**53)
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"), (-F.log(chance) / quality).alias("key")
+        F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
+        word_count(text_col).alias("size"),
+        draw.alias("draw"),
+        (-F.log(chance) / quality).alias("key"),
     )
     rows, _ = staged(rows.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * _SLICES)), "sampling-keys")
 
@@ -96,7 +106,7 @@ def mixed_copies(
     placed = rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("part")))
     inside = Window.partitionBy("source", "slice").orderBy("key", "id")
     reached = F.col("before") + F.sum("size").over(inside)
-    kept = ["id", "source", "size", "key", "source_size", "target", "passes", "rest"]
+    kept = ["id", "source", "size", "draw", "key", "source_size", "target", "passes", "rest"]
     cut = placed.filter("cut").select(*kept, (reached <= F.col("rest")).cast("int").alias("extra"))
     others = placed.filter("not cut").select(*kept, F.col("whole").cast("int").alias("extra"))
     drawn, _ = staged(cut.unionByName(others), "sampled-documents")
@@ -109,11 +119,25 @@ def mixed_copies(
     done = drawn.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
     fills = F.coalesce(((F.col("key") == F.col("last")) & (F.col("extra") == 0)).cast("int"), F.lit(0))
     copies = (F.col("passes") + F.col("extra") + fills).alias("copies")
-    return done.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", copies)
+    return done.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", copies, "draw")
+
 
+def mixed_documents(
+    docs: DataFrame,
+    weights: list[float],
+    most: float = 3.0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    seed: int = 29,
+) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as :func:`mixed_copies` says.
 
-def mixed_documents(docs: DataFrame, weights: list[float], most: float = 3.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as :func:`mixed_copies` says."""
-    copies = mixed_copies(docs, weights, most, id_col, text_col, source_col).filter("copies > 0")
-    times = copies.select(F.col(id_col), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("time")).select(id_col)
-    return docs.join(times, id_col).select(*docs.columns)
+    Id, text and source may be missing. Rows that repeat all three are taken equally often,
+    each for itself.
+    """
+    copies = mixed_copies(docs, weights, most, id_col, text_col, source_col, seed=seed).filter("copies > 0")
+    copies = copies.groupBy("draw", F.col("source").alias("of")).agg(F.max("copies").cast("int").alias("copies"))
+    rows = docs.select(_draw(id_col, text_col, seed).alias("draw"), F.col(source_col).alias("source"), F.struct(*docs.columns).alias("doc"))
+    taken = rows.join(copies.withColumnRenamed("draw", "drawn"), (F.col("draw") == F.col("drawn")) & F.col("source").eqNullSafe(F.col("of")))
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
