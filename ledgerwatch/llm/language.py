@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.labels import sampled
 from ledgerwatch.llm.text import mapped
 from ledgerwatch.sources.tables import staged
 
@@ -41,14 +40,20 @@ def _counted(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(grams), pa.array(n, pa.int64())], ["lang", "gram", "n"])
 
 
-def train_letter_model(texts: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id", most_texts: int = 20_000, most_grams: int = 20_000) -> tuple[list[str], dict[str, np.ndarray]]:
+def train_letter_model(texts: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id", most_texts: int = 5_000, most_grams: int = 5_000) -> tuple[list[str], dict[str, np.ndarray]]:
     """Languages, and per run of three letters the log chance of it in each language, from
-    about ``most_texts`` texts of known language and their ``most_grams`` commonest runs."""
-    chosen = sampled(texts.filter(F.col(lang_col).isNotNull()), id_col, most_texts)
-    counts = mapped(chosen.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), _counted, "lang string, gram string, n bigint")
-    counts = counts.groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    by_gram = counts.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"), F.sum("n").alias("all"))
-    rows = by_gram.orderBy(F.desc("all"), "gram").limit(most_grams).collect()
+    about ``most_texts`` texts of each language and the ``most_grams`` commonest runs of each,
+    so that a rare language and one of many characters have their place beside a common one."""
+    known = texts.filter(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    shares = known.groupBy("lang").agg((F.lit(float(most_texts)) / F.count(F.lit(1))).alias("share"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(5), "id", "text"), 11) / F.lit(2.0**53)
+    chosen = known.join(F.broadcast(shares), "lang").filter(chance < F.col("share")).select("lang", "text")
+    counts = mapped(chosen, _counted, "lang string, gram string, n bigint").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
+    counts, _ = staged(counts, "letter-runs")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    common = counts.withColumn("place", place).filter(F.col("place") <= most_grams).select("gram").distinct()
+    by_gram = counts.join(common, "gram", "left_semi").groupBy("gram")
+    rows = by_gram.agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n")).collect()
     langs = sorted({lang for row in rows for lang in row.n})
     table = np.array([[row.n.get(lang, 0) + 0.5 for lang in langs] for row in rows]).reshape(len(rows), len(langs))
     return langs, dict(zip((row.gram for row in rows), np.log(table / table.sum(axis=0)), strict=True))
