@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,29 @@ STATISTICS = {
 }
 
 
+def chi_square_tail(x: float, freedom: int) -> float:
+    """Chance that a chi-square value of an odd number of degrees of freedom exceeds ``x``."""
+    term = tail = math.sqrt(2 * x / math.pi) * math.exp(-x / 2)
+    for k in range(3, freedom, 2):
+        term *= x / k
+        tail += term
+    return math.erfc(math.sqrt(x / 2)) + (tail if freedom > 1 else 0.0)
+
+
+def chi_square_limit(tail: float, freedom: int) -> float:
+    """The value that a chi-square value exceeds with the chance ``tail``, by bisection."""
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if chi_square_tail(middle, freedom) > tail else (low, middle)
+    return high
+
+
+def core_spread(core: float, freedom: int) -> float:
+    """Variance of normal data over that of the share ``core`` of it nearest the centre."""
+    return core / (1 - chi_square_tail(chi_square_limit(1 - core, freedom), freedom + 2))
+
+
 def repeated_words(text: Column) -> Column:
     """Words that lie in a three-word window found twice or more in the text.
 
@@ -114,12 +139,14 @@ def statistic_outliers(
     group_cols: tuple[str, ...] = ("lang", "source"),
     core: float = 0.75,
     steps: int = 3,
-    cutoff: float = 50.0,
+    false_alarms: float = 1e-4,
 ) -> DataFrame:
     """Documents whose text statistics lie far outside those of their language and source.
 
     Returns per row the id, the counts of :func:`text_counts`, ``distance`` (squared robust
-    Mahalanobis distance) and ``outlier`` (distance above ``cutoff``).
+    Mahalanobis distance) and ``outlier``. In normal data the share ``false_alarms`` of
+    documents are outliers: the limit is that tail of the chi-square distribution for five
+    statistics, widened because a group's core spreads less than the whole group.
 
     Each group's centre and covariance are minimum-covariance-determinant estimates, so
     the junk being looked for does not widen them. From two starts, the documents nearest
@@ -134,6 +161,7 @@ def statistic_outliers(
     single document has distance 0. Rows that repeat an id are judged each for itself.
     """
     names, floors = list(STATISTICS), [floor for _, floor in STATISTICS.values()]
+    cutoff = chi_square_limit(false_alarms, len(names)) * core_spread(core, len(names))
     keys = [f"group_{k}" for k in range(len(group_cols))]
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.col(c).alias(k) for c, k in zip(group_cols, keys, strict=True)])
     counted = text_counts(own, "text").drop("text")
