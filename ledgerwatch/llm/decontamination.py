@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.text import broadcast_ids, grouped_texts, hashed_runs, hashed_words, mapped
+from ledgerwatch.llm.text import broadcast_ids, grouped_texts, hashed_runs, hashed_words, mapped, row_key
 from ledgerwatch.sources.tables import staged
 
 
@@ -117,7 +117,7 @@ def benchmark_overlap(
     An item of fewer than ``span`` words counts when it occurs whole. Case of A-Z and
     punctuation are ignored. Documents and items without words or text match nothing; items
     without an id count as one, whose id is NULL;
-    rows that repeat an id are searched each for itself.
+    rows that repeat or lack an id are searched each for itself.
 
     Both sides are reduced to winnowing fingerprints and joined on them, which finds every
     pair that shares a window. The items found this way are then laid along the whole
@@ -125,6 +125,7 @@ def benchmark_overlap(
     fingerprints while they are small and shuffles both sides otherwise.
     """
     doc_kind, item_kind = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
+    key = row_key(id_col, text_col).alias("key")
     tests = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text")).distinct()
     items, _ = staged(
         mapped(tests, partial(_test_items, gram=gram, span=span), f"item {item_kind}, span int, prints array<bigint>, windows array<bigint>"),
@@ -132,15 +133,15 @@ def benchmark_overlap(
     )
     short = [row.span for row in items.select("span").distinct().collect() if row.span < span]
     schemes = [(gram, span), *((own, own) for own in sorted(short))]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    prints = mapped(texts, partial(_prints, schemes=schemes), f"id {doc_kind}, print bigint")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), key)
+    prints = mapped(texts.select("key", "text"), partial(_prints, schemes=schemes), "id bigint, print bigint")
     known = items.select("item", "span", F.explode("prints").alias("print"))
     pairs = prints.join(known, "print").select("id", "item", "span").distinct()
     same = F.col("item").eqNullSafe(F.col("of")) & (F.col("span") == F.col("length"))
     candidates = pairs.join(items.select(F.col("item").alias("of"), F.col("span").alias("length"), "windows"), same)
-    candidates = candidates.groupBy("id").agg(F.collect_list(F.struct("item", "span", "windows")).alias("candidates"))
+    candidates = candidates.groupBy(F.col("id").alias("key")).agg(F.collect_list(F.struct("item", "span", "windows")).alias("candidates"))
     found = mapped(
-        texts.join(candidates, "id", "left").select("id", "text", "candidates"),
+        texts.join(candidates, "key", "left").select("id", "text", "candidates"),
         _extended,
         f"id {doc_kind}, n_words bigint, n_hit bigint, items array<{item_kind}>, spans array<struct<start:bigint,end:bigint>>",
     )
@@ -148,6 +149,8 @@ def benchmark_overlap(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a passage of a benchmark item."""
-    found, _ = staged(benchmark_overlap(docs, benchmark, id_col, text_col).filter("n_hit > 0").select(id_col), "contaminated")
-    return docs.join(broadcast_ids(found), id_col, "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a passage of a benchmark item. Rows that
+    repeat or lack an id are judged each for itself."""
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.struct(*docs.columns).alias("row"))
+    found, _ = staged(benchmark_overlap(keyed, benchmark, "key", "text").filter("n_hit > 0").select("key"), "contaminated")
+    return keyed.join(broadcast_ids(found), "key", "left_anti").select("row.*")

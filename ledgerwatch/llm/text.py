@@ -109,6 +109,11 @@ def broadcast_ids(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= most else ids
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash that tells rows apart by id and text, either of which may be missing."""
+    return F.xxhash64(F.col(id_col).isNull(), F.col(id_col), F.col(text_col))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once per row, however often it is used.
 
