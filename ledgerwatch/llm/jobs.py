@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables.
 
 Each function takes a ``SparkSession`` and the folder with ``documents.parquet``,
-``benchmark.parquet``, ``labels.parquet`` and ``pages.parquet``, applies one operator to its
-whole table and returns one row per document or page.
+``benchmark.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``, applies
+one operator to its whole table and returns one row per document, page or vector.
 """
 
 from __future__ import annotations
@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import credentials, decontamination, language, licenses, mixing, near_duplicates, outliers, quality, sharding, toxicity
+from ledgerwatch.llm import (
+    clustering,
+    credentials,
+    decontamination,
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    outliers,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+)
 from ledgerwatch.sources.tables import read_table
 
 #: Scores from which a document counts as good, and as toxic.
@@ -132,3 +145,26 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every usable embedding."""
+    near, clusters = clustering.centroid_clusters(read_table(spark, tables_dir, "embeddings"))
+    total = clusters.agg(F.sum("inertia").alias("inertia"))
+    named = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    named = F.broadcast(named.crossJoin(total))
+    return near.join(named, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 100 bytes that stand earlier in the corpus."""
+    found = repeats.repeated_strings(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )

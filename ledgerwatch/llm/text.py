@@ -33,7 +33,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def hash_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2^64."""
     out = []
     for base in (_BASE, pow(_BASE, -1, 1 << 64)):
@@ -56,7 +56,7 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         chars = np.frombuffer(joined, np.uint8, end - at, at)
         edges = np.flatnonzero(np.diff(chars != 32, prepend=False, append=False))
         begin, stop = edges[::2], edges[1::2]
-        powers, inverse = _powers(max(_BLOCK * 2, 1 << int(len(chars)).bit_length()))
+        powers, inverse = hash_powers(max(_BLOCK * 2, 1 << int(len(chars)).bit_length()))
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(chars * powers[: len(chars)], dtype=np.uint64, out=sums[1:])
         hashes.append(mixed((sums[stop] - sums[begin]) * inverse[begin]))
