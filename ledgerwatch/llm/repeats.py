@@ -108,19 +108,31 @@ def sorted_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, spa
     different bytes have misled the sort, the bytes themselves are sorted.
     """
     hashes, order = PrefixHashes(text), starts.copy()
+    places = np.arange(len(text) + 1)
     steps = [1 << k for k in reversed(range(span.bit_length()))]
+    parts = [hashes.part(places[: max(len(text) - n + 1, 0)], places[n:]) for n in steps]
+    heads = np.zeros(len(text), np.uint64)
+    for k in range(min(8, span)):
+        heads = heads << np.uint64(8)
+        heads[: len(text) - k] |= text[k:]
 
     def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         length = np.zeros(len(a), np.int64)
-        for step in steps:
-            reach = np.minimum(length + step, span)
-            length = np.where(hashes.part(a, a + reach) == hashes.part(b, b + reach), reach, length)
+        for step, part in zip(steps, parts, strict=True):
+            fits = np.where(length + step <= span, length, 0)
+            same = (part[a + fits] == part[b + fits]) & (length + step <= span)
+            length += same * step
         return length
 
     def before(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Most suffixes differ in their first eight bytes, compared as one number."""
+        one, two = heads[a], heads[b]
+        less, tied = one < two, np.flatnonzero(one == two)
+        a, b = a[tied], b[tied]
         length = common(a, b)
         last = np.minimum(length, span - 1)
-        return (length < span) & (text[a + last] < text[b + last])
+        less[tied] = (length < span) & (text[a + last] < text[b + last])
+        return less
 
     first = np.flatnonzero(np.diff(group, prepend=-1))
     sizes = np.diff(np.append(first, len(group)))

@@ -21,7 +21,7 @@ from ledgerwatch.sources.tables import staged
 LETTERS = "a-zÀ-ÿ"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Words that a task counts before it hands its counts on.
-_HELD = 1 << 20
+_HELD = 1 << 19
 #: Parts into which the letters are dealt. Two words one edit apart differ in two of them at most.
 _PARTS = 5
 _OPEN = list(combinations(range(_PARTS), 2))
