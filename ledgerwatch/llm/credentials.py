@@ -35,7 +35,7 @@ RULES = [
     Rule("hex", "secret", re.compile(r"[0-9a-f]{32,}"), 0, 32),
     Rule("account", "identifier", re.compile(r"""\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""", _FLAGS), 1, 3, True),
     Rule("opaque", "secret", re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"), 0, 40, True),
-    Rule("endpoint", "endpoint", re.compile(r"\b(?:https?|ftp|jdbc|postgres|mysql|redis|mongodb)[:a-z]*://[^\s\"'<>]+", _FLAGS), 0, 12, True),
+    Rule("endpoint", "endpoint", re.compile(r"\b(?:https?|ftp|postgres(?:ql)?|mysql|redis|mongodb|jdbc:[a-z]{1,20})://[^\s\"'<>]+", _FLAGS), 0, 12, True),
 ]
 
 

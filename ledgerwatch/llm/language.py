@@ -15,14 +15,31 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.text import mapped
 from ledgerwatch.sources.tables import staged
 
-_HIDDEN = re.compile(r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z#0-9]+;")
+_OPENING = re.compile(r"<(?:(!--)|(script|style|nav)\b)?", re.IGNORECASE)
+_CLOSING = {name: re.compile(end, re.IGNORECASE) for name, end in {"": ">", "!--": "-->", "script": r"</script\s*>", "style": r"</style\s*>", "nav": r"</nav\s*>"}.items()}
+_ENTITY = re.compile(r"&[a-z#0-9]+;", re.IGNORECASE)
 _LETTERS = re.compile(r"[^\W\d_]+")
 _GRAM = 3
 
 
 def page_text(html: str) -> str:
-    """The readable text of a page, without markup, scripts, styles and navigation."""
-    return _HIDDEN.sub(" ", html)
+    """The readable text of a page, without markup, scripts, styles and navigation.
+
+    One forward pass: what was looked for in vain from one place is not looked for again, so
+    pages full of unclosed tags take no longer than others. An unclosed part hides its tag only.
+    """
+    parts, at, missing = [], 0, set()
+    while opened := _OPENING.search(html, at):
+        parts.append(html[at : opened.start()])
+        at = opened.end()
+        for name in dict.fromkeys([(opened[1] or opened[2] or "").lower(), ""]):
+            closed = None if name in missing else _CLOSING[name].search(html, at)
+            if closed:
+                at = closed.end()
+                break
+            missing.add(name)
+    parts.append(html[at:])
+    return _ENTITY.sub(" ", " ".join(parts))
 
 
 def _grams(text: str) -> list[str]:
@@ -106,13 +123,14 @@ def page_languages(
 
     A page without text, declaration or readable address is judged by what is left; with
     nothing at all by the whole table. Rows that repeat an id give one row, judged by the
-    clearest of them. Other columns are ignored.
+    clearest of them. Other columns are ignored. Without known texts nothing can be told, and
+    a ValueError says so.
     """
     langs, model = train_letter_model(known_texts)
     if not langs:
         raise ValueError("no text of known language to learn from")
     host = F.regexp_extract(url_col, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)
-    declared = F.regexp_extract(html_col, r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1)
+    declared = F.regexp_extract(html_col, r"(?i)<html[^<>]*\blang\s*=\s*[\"']?([a-z]{2,3})", 1)
     known = pages.select(
         F.col(id_col).alias("id"),
         F.lower(F.coalesce(host, F.lit(""))).alias("host"),

@@ -9,8 +9,9 @@ from ledgerwatch.sources.tables import staged
 
 #: Words are runs of characters other than spaces, tabs and line ends.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Slices of a source's sampling order that are summed before single documents are.
-_SLICES = 4096
+#: Slices of a source's sampling order, for each factor of e in the key, that are summed before
+#: single documents are. No slice holds over a thousandth of equally weighted documents.
+_SLICES = 512
 
 
 def word_count(text_col: str) -> Column:
@@ -69,11 +70,11 @@ def mixed_copies(
     A source is taken whole as often as its target allows. What remains is drawn without
     replacement by Efraimidis and Spirakis: each document gets an exponential key divided
     by its quality weight (by default :func:`prose_share`), and the smallest keys are
-    taken while their sizes stay within the rest of the target. One more document, whose
-    size is nearest to what is then missing, closes the gap. Keys are hashes of seed, id
-    and text, so reruns agree.
+    taken while their sizes stay within the rest of the target. Then later ones that still fit
+    fill the gap, so a source ends nearer to its target than its smallest free document is
+    large. Keys are hashes of seed, id and text, so reruns agree.
 
-    The running sum over a source is taken in two steps, first over 4,096 slices of its
+    The running sum over a source is taken in two steps, first over narrow slices of its
     order and then inside the one slice in which the target falls, so no task sorts a
     whole source. Documents without words, or without text, have size 0 and come once
     with each full pass. A missing source is a source of its own. Rows that repeat an id
@@ -90,7 +91,7 @@ def mixed_copies(
         draw.alias("draw"),
         (-F.log(chance) / quality).alias("key"),
     )
-    rows, _ = staged(rows.withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * _SLICES)), "sampling-keys")
+    rows, _ = staged(rows.withColumn("slice", F.floor(F.log("key") * _SLICES)), "sampling-keys")
 
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, most)
@@ -111,15 +112,40 @@ def mixed_copies(
     others = placed.filter("not cut").select(*kept, F.col("whole").cast("int").alias("extra"))
     drawn, _ = staged(cut.unionByName(others), "sampled-documents")
 
-    short = drawn.groupBy("source").agg((F.first("rest") - F.sum(F.col("size") * F.col("extra"))).alias("short"))
-    left = drawn.filter("extra = 0").join(short.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    misses = F.abs(F.col("size") - F.col("short"))
-    last = left.filter(misses < F.col("short")).groupBy("source").agg(F.min_by("key", F.struct(misses, "key")).alias("last"))
-    last = last.withColumnRenamed("source", "of")
-    done = drawn.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-    fills = F.coalesce(((F.col("key") == F.col("last")) & (F.col("extra") == 0)).cast("int"), F.lit(0))
-    copies = (F.col("passes") + F.col("extra") + fills).alias("copies")
-    return done.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", copies, "draw")
+    drawn = _filled(drawn)
+    return drawn.select(F.col("id").alias(id_col), "source", "size", "source_size", "target", (F.col("passes") + F.col("extra")).alias("copies"), "draw")
+
+
+def _filled(drawn: DataFrame) -> DataFrame:
+    """Take more of the documents not drawn, in the order of their keys, while one fits.
+
+    Each round passes over those larger than what their source still lacks and takes the next
+    ones up to it, so few rounds do. At last the smallest free document is taken if that comes
+    nearer. Equal rows fit together or not at all.
+    """
+    of = F.col("source").alias("of")
+    same_source, same_row = F.col("source").eqNullSafe(F.col("of")), F.col("draw") == F.col("drawn")
+    short, _ = staged(drawn.groupBy(of).agg((F.first("rest") - F.sum(F.col("size") * F.col("extra"))).alias("short")), "missing-words")
+    free, taken = drawn.filter("extra = 0 and size > 0").withColumn("slice", F.floor(F.log("key") * _SLICES)), None
+    while True:
+        left = free if taken is None else free.join(taken, same_source & same_row, "left_anti")
+        fits = left.join(short, same_source).drop("of").filter("size <= short")
+        slices = fits.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+        before = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice")) - F.col("slice_size")
+        slices = slices.select(of, F.col("slice").alias("part"), before.alias("before")).withColumnRenamed("of", "from")
+        first = fits.join(slices, F.col("source").eqNullSafe(F.col("from")) & (F.col("slice") == F.col("part"))).filter("before < short")
+        reached = F.col("before") + F.sum("size").over(Window.partitionBy("source", "slice").orderBy("key", "draw"))
+        more, _ = staged(first.withColumn("reached", reached).filter("reached <= short").select(of, F.col("draw").alias("drawn"), "size"), "drawn-to-fill")
+        if more.isEmpty():
+            break
+        taken = more.drop("size") if taken is None else taken.unionByName(more.drop("size"))
+        got = more.groupBy(F.col("of").alias("source")).agg(F.sum("size").alias("got"))
+        short, _ = staged(short.join(got, same_source, "left").select("of", (F.col("short") - F.coalesce("got", F.lit(0))).alias("short")), "missing-words")
+    least = left.groupBy("source").agg(F.min(F.struct("size", "key", "draw")).alias("least")).join(short, same_source).drop("of")
+    last = least.filter("least.size - short < short").select(of, F.col("least.draw").alias("drawn"))
+    taken = (last if taken is None else taken.unionByName(last)).distinct().withColumn("more", F.lit(1))
+    more = F.greatest("extra", F.coalesce("more", F.lit(0)))
+    return drawn.join(taken, same_source & same_row, "left").withColumn("extra", more).drop("of", "drawn", "more")
 
 
 def mixed_documents(

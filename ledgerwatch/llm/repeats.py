@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.text import broadcast_ids, grouped_texts, hash_powers, mapped, mixed
@@ -253,15 +253,18 @@ def _without(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _versions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, version, text), where ``version`` tells apart the texts that share or lack an id."""
+def _versions(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(id, version, text), where ``version`` tells apart the texts that share or lack an id;
+    and the same with each text once."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    shared = rows.groupBy("id").count().filter("count > 1 and id is not null").select("id")
-    own: Column = F.col("id").isNull()
-    if not shared.isEmpty():
-        rows = rows.join(broadcast_ids(shared).withColumn("shared", F.lit(True)), "id", "left")
-        own = own | F.col("shared").isNotNull()
-    return rows.select("id", F.when(own, F.xxhash64("text")).otherwise(0).alias("version"), "text")
+    shared = rows.groupBy("id").count().filter("count > 1")
+    if shared.isEmpty():
+        rows = rows.select("id", F.lit(0).cast("bigint").alias("version"), "text")
+        return rows, rows
+    shared = broadcast_ids(shared.select(F.col("id").alias("of"))).withColumn("shared", F.lit(True))
+    rows = rows.join(shared, F.col("id").eqNullSafe(F.col("of")), "left")
+    rows = rows.select("id", F.when(F.col("shared"), F.xxhash64("text")).otherwise(0).alias("version"), "text")
+    return rows, rows.dropDuplicates(["id", "version"])
 
 
 def repeated_strings(
@@ -286,7 +289,7 @@ def repeated_strings(
     themselves; rows equal in id and text are one text, and each gets its result.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
-    texts = _versions(docs, id_col, text_col)
+    texts, each_once = _versions(docs, id_col, text_col)
     cut = mapped(
         texts, partial(_segments, span=span, gram=gram),
         f"id {kind}, version bigint, value bigint, content bigint, start bigint, size int, inner boolean",
@@ -303,7 +306,7 @@ def repeated_strings(
         return rows.join(lists, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), how).drop("of", "of_version")
 
     wanted = met.filter("first").groupBy("id", "version").agg(F.collect_set(F.struct("value", "start", "size")).alias("wanted"))
-    parts = mapped(joined(texts.distinct(), wanted, "inner").select("id", "version", "text", "wanted"), _cut_out, f"value bigint, id {kind}, version bigint, start bigint, part binary")
+    parts = mapped(joined(each_once, wanted, "inner").select("id", "version", "text", "wanted"), _cut_out, f"value bigint, id {kind}, version bigint, start bigint, part binary")
     parts = parts.repartition("value").sortWithinPartitions("value", *place)
     spans = parts.mapInArrow(partial(_repeated, span=span), f"id {kind}, version bigint, start bigint, end bigint")
     spans = spans.unionByName(copies).groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Names the shuffle adds; an input column of one of these names is replaced.
 ADDED = ("bucket", "position", "shard", "slot")
+#: Buckets whose row counts are sent to all tasks, which spares the texts a second shuffle.
+_MOST_BROADCAST = 1_000_000
 
 
 def shuffled_shards(
@@ -47,7 +49,7 @@ def shuffled_shards(
     dealt = held.select("bucket", F.posexplode(F.shuffle(in_order, seed)).alias("place", "record"))
 
     position = (F.col("before") + F.col("place")).alias("position")
-    numbered = dealt.join(before, "bucket").select("record.row.*", "bucket", position)
+    numbered = dealt.join(F.broadcast(before) if buckets <= _MOST_BROADCAST else before, "bucket").select("record.row.*", "bucket", position)
     shard = F.expr(f"cast(position * {shards} div {max(rows, 1)} as int)")
     start = F.expr(f"(shard * {rows}L + {shards - 1}) div {shards}")
     return numbered.withColumn("shard", shard).withColumn("slot", F.col("position") - start)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -122,9 +124,12 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
 
 def toxic_terms(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, float]]:
     """Lexicon entries in a folded text, without those inside an exception phrase."""
-    hits = list(automaton.iter(text))
-    harmless = [(end - len(phrase) - 1, end) for end, (phrase, weight) in hits if weight is None]
-    return [(entry, weight) for end, (entry, weight) in hits if weight is not None and not any(a <= end - len(entry) and end <= b for a, b in harmless)]
+    hits = [(end - len(word) - (weight is None), end, word, weight) for end, (word, weight) in automaton.iter(text)]
+    harmless = sorted((start, end) for start, end, _, weight in hits if weight is None)
+    starts = [start for start, _ in harmless]
+    # How far any exception that starts by then goes on.
+    reach = [-1, *accumulate((end for _, end in harmless), max)]
+    return [(word, weight) for start, end, word, weight in hits if weight is not None and reach[bisect_right(starts, start)] < end]
 
 
 def _score(batch: pa.RecordBatch, lexicon: Lexicon) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,20 @@ def test_pages_without_text_follow_their_host(spark):
     pages += [(40, "https://a.example/x", "<html></html>"), (41, "https://b.example/x", None), (42, None, None)]
     rows = {r.page_id: r.language for r in language.page_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), known).collect()}
     assert [rows[k] for k in range(42)] == ["de"] * 20 + ["en"] * 20 + ["de", "en"] and rows[42] in words
+
+
+def test_hostile_long_texts_take_no_longer_than_others():
+    started = time.monotonic()
+    size = 5_000_000
+    assert credentials.credential_spans("http:" * (size // 5), 300) == []
+    for part in ("<!--", "<script ", "<", "<nav>", "&amp"):
+        language.page_text(part * (size // len(part) // 5))
+    lexicon = toxicity.Lexicon({"trash": 3.0}, toxicity.EXCEPTIONS)
+    found = toxicity.toxic_terms(toxicity.folded("trash can trash " * (size // 16)), toxicity._automaton(lexicon))
+    assert len(found) == size // 16
+    assert time.monotonic() - started < 60
+
+
+def test_markup_is_hidden_and_unclosed_markup_hides_only_its_tag():
+    page = "<nav>menu</nav>A<b>b</b> c&nbsp;d<!-- no > --><SCRIPT>x</b></script >e <style>f < g"
+    assert language.page_text(page).split() == ["A", "b", "c", "d", "e", "f", "g"]
