@@ -52,6 +52,17 @@ def positive(c: Column | str) -> Column:
     return (x > 0) & ~F.isnan(x)
 
 
+def amount_text(amount: Column | str) -> Column:
+    """An amount with exactly six decimals and no exponent, from the shortest decimal that
+    reads back as the same double. Amounts too large for Spark's decimals are whole numbers,
+    whose digits are filled up with zeros."""
+    x = _col(amount)
+    shown = x.cast("string")
+    digits = F.regexp_replace(F.substring_index(shown, "E", 1), r"\.", "")
+    whole = F.rpad(digits, F.substring_index(shown, "E", -1).try_cast("int") + 1, "0")
+    return F.coalesce(x.try_cast("decimal(38,6)").cast("string"), F.concat(whole, F.lit(".000000")), shown)
+
+
 def transaction_key(
     sender: Column | str, receiver: Column | str, amount: Column | str, time: Column | str
 ) -> Column:
@@ -61,9 +72,8 @@ def transaction_key(
     ``yyyy-MM-dd HH:mm:ss.SSSSSS`` so the text, and hence the key, does not depend on
     how an engine prints a double.
     """
-    amount_text = _col(amount).cast("decimal(38,6)").cast("string")
     time_text = F.date_format(_col(time), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.md5(F.concat_ws("|", _col(sender), _col(receiver), amount_text, time_text))
+    return F.md5(F.concat_ws("|", _col(sender), _col(receiver), amount_text(amount), time_text))
 
 
 def round_half_up(c: Column | str, digits: int) -> Column:

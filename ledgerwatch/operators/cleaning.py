@@ -159,7 +159,7 @@ def cleaning_rejects(bronze: DataFrame) -> DataFrame:
     Two window passes, both hash-partitioned on record keys that spread evenly: the
     copy survivor per value record, then the fact's winner per natural transaction.
     """
-    from ledgerwatch.operators.facts import fact_tie_break
+    from ledgerwatch.operators.facts import fact_tie_break, natural_key
 
     rows = bronze.select(*BRONZE_COLUMNS).withColumn("_loaded", _loaded_at(bronze))
     copy_rank = F.row_number().over(
@@ -182,7 +182,7 @@ def cleaning_rejects(bronze: DataFrame) -> DataFrame:
     rows = rows.withColumn("reason", reason)
     candidates = rows.filter(F.col("reason").isNull())
     # The fact's natural key, with the parsed time.
-    win = Window.partitionBy("from_id", "to_id", "amount_received", "_event_time")
+    win = Window.partitionBy(*natural_key("_event_time"))
     ordered = win.orderBy(
         *fact_tie_break(),
         F.col("_loaded").desc_nulls_last(),

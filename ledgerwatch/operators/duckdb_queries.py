@@ -47,10 +47,10 @@ fact AS (
     _ingested_at
   FROM (
     SELECT *, row_number() OVER (
-      PARTITION BY from_id, to_id, amount_received, timestamp
+      PARTITION BY from_id, to_id, CAST(CAST(amount_received AS VARCHAR) AS DECIMAL(38, 6)), timestamp
       ORDER BY _ingested_at DESC NULLS LAST, payment_format ASC NULLS LAST,
                payment_currency ASC NULLS LAST, receiving_currency ASC NULLS LAST,
-               is_laundering ASC NULLS LAST) AS rn
+               is_laundering ASC NULLS LAST, amount_received) AS rn
     FROM cleaned
     WHERE amount_received > 0 AND NOT isnan(amount_received)
       AND from_id IS NOT NULL AND to_id IS NOT NULL AND timestamp IS NOT NULL
@@ -427,9 +427,9 @@ reasons AS (
   FROM r
 ),
 candidates AS (
-  SELECT *, row_number() OVER (PARTITION BY from_id, to_id, amount_received, event_time
+  SELECT *, row_number() OVER (PARTITION BY from_id, to_id, CAST(CAST(amount_received AS VARCHAR) AS DECIMAL(38, 6)), event_time
       ORDER BY ingested DESC NULLS LAST, payment_format ASC NULLS LAST, payment_currency ASC NULLS LAST,
-               receiving_currency ASC NULLS LAST, is_laundering ASC NULLS LAST, from_bank ASC NULLS LAST,
+               receiving_currency ASC NULLS LAST, is_laundering ASC NULLS LAST, amount_received, from_bank ASC NULLS LAST,
                to_bank ASC NULLS LAST, amount_paid ASC NULLS LAST,
                CAST(loaded_at AS TIMESTAMP) DESC NULLS LAST, source_file ASC NULLS LAST,
                timestamp ASC NULLS LAST) AS rk

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.expressions import (
+    amount_text,
     default_category,
     event_time_from_text,
     positive,
@@ -13,16 +14,19 @@ from ledgerwatch.functions.expressions import (
 )
 from ledgerwatch.schemas import FACT_COLUMNS, VALUE_COLUMNS
 
-# Cleaned rows equal in these columns are one transaction.
-NATURAL_KEY = ["from_id", "to_id", "amount_received", "timestamp"]
-
-# After the newest ingestion, the smallest format, currencies and label win, NULLs last.
-TIE_BREAK_COLUMNS = ["payment_format", "payment_currency", "receiving_currency", "is_laundering"]
+# After the newest ingestion, the smallest format, currencies, label and amount win, NULLs last.
+TIE_BREAK_COLUMNS = ["payment_format", "payment_currency", "receiving_currency", "is_laundering", "amount_received"]
 
 # Further columns that make the choice deterministic when all of the above tie.
 FINAL_TIE_BREAK_COLUMNS = ["from_bank", "to_bank", "amount_paid"]
 
 
+def natural_key(time: str = "timestamp") -> list[Column]:
+    """Cleaned rows equal in these are one transaction: amounts that differ after the sixth
+    decimal only have one key, as in :func:`transaction_key`."""
+    return [F.col("from_id"), F.col("to_id"), amount_text("amount_received"), F.col(time)]
+
+
 def fact_tie_break() -> list:
     """Sort order that picks a natural transaction's surviving version."""
     return [
@@ -54,7 +58,7 @@ def dedup_latest(rows: DataFrame) -> DataFrame:
     ``row_number() == 1`` lets Catalyst add a partial top-1 (``WindowGroupLimit``)
     before the shuffle, so re-sent rows are dropped map-side.
     """
-    w = Window.partitionBy(*NATURAL_KEY).orderBy(*fact_tie_break())
+    w = Window.partitionBy(*natural_key()).orderBy(*fact_tie_break())
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -81,13 +85,6 @@ def transaction_fact(cleaned: DataFrame) -> DataFrame:
     return to_fact_columns(dedup_latest(filter_valid_facts(cleaned))).select(*FACT_COLUMNS)
 
 
-def _amount_text(c: str):
-    """Text that is equal exactly when Spark's grouping treats two doubles as equal
-    (all NaNs alike, 0.0 and -0.0 alike)."""
-    x = F.col(c)
-    return F.when(F.isnan(x), F.lit("NaN")).when(x == 0, F.lit("0.0")).otherwise(x.cast("string"))
-
-
 def transaction_fact_from_bronze(bronze: DataFrame) -> DataFrame:
     """Bronze rows straight to the fact table with a single shuffle of the ledger.
 
@@ -103,7 +100,7 @@ def transaction_fact_from_bronze(bronze: DataFrame) -> DataFrame:
         *VALUE_COLUMNS,
         F.col("loaded_at").cast("timestamp").alias("loaded_at"),
         event_time_from_text("timestamp").alias("_ts"),
-        _amount_text("amount_received").alias("_ar"),
+        amount_text("amount_received").alias("_ar"),
     ).repartition("from_id", "to_id", "_ar", "_ts")
     cleaned = (
         keyed.groupBy(*VALUE_COLUMNS, "_ts", "_ar")

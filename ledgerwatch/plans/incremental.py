@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.activity import daily_activity
 from ledgerwatch.operators.facts import transaction_fact
-from ledgerwatch.operators.pairs import pair_summary
+from ledgerwatch.operators.pairs import pair_days, pair_summary, summed_pairs
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_COLUMNS, PAIR_COLUMNS, SERVING_COLUMNS
@@ -213,42 +213,79 @@ def incremental_publish(spark: SparkSession, serving_path: str, computed: DataFr
 # --------------------------------------------------------------------------- pairs
 
 
-def touched_pairs(new_facts: DataFrame) -> DataFrame:
-    return new_facts.select("customer_id", "counterparty_id").distinct()
+_PAIR = ["customer_id", "counterparty_id"]
 
 
-def changed_pairs(target: DataFrame, facts: DataFrame, new_facts: DataFrame, mode: str = EXACT) -> DataFrame:
-    """The whole pair summary after ``new_facts`` arrived in ``facts``.
+def changed_pairs(target: DataFrame, stored_days: DataFrame, new_days: DataFrame, dates: list[dt.date], afresh: bool = False) -> DataFrame:
+    """The whole pair summary after the facts of ``dates`` have changed.
 
-    ``exact``: every touched pair is recomputed from all its facts (a semi-join on the
-    touched pairs, then the usual aggregate). ``lookback``: pairs are re-aggregated
-    over the last 90 days of facts only and replace their lifetime rows.
+    ``target`` and ``stored_days`` are the summary and its :func:`pair_days` before the
+    change; ``new_days`` holds all pair days of ``dates`` after it. A day that is new to a
+    pair is added to its stored summary. Where a stored day has changed or gone, the pair is
+    summed up again from its days, as sums and extremes cannot be taken back; only then are
+    days other than ``dates`` read, and only from the span in which such pairs were active.
+    With ``afresh`` all pairs active on ``dates`` are summed up again, so that it does no harm
+    if ``target`` knows some of the change already.
     """
-    if mode == EXACT:
-        keys = touched_pairs(new_facts)
-        recomputed = pair_summary(facts.join(keys, ["customer_id", "counterparty_id"], "left_semi"))
-    elif mode == LOOKBACK:
-        newest = _scalar(target, F.max(F.to_date("last_transaction_at")))
-        start = newest - dt.timedelta(days=LOOKBACK_DAYS)
-        recomputed = pair_summary(facts.filter(F.col("feature_date") >= F.lit(start)))
-    else:
-        raise ValueError(f"unknown refresh mode {mode!r}")
-    merged = merge_upsert(target.select(*PAIR_COLUMNS), recomputed, ["customer_id", "counterparty_id"])
-    return merged.select(*PAIR_COLUMNS)
+    parts = target.columns
+    spark = target.sparkSession
+    before = stored_days.filter(F.col("feature_date").isin(dates)).select(*new_days.columns)
+    changed = before.unionByName(new_days) if afresh else before.exceptAll(new_days)
+    again, folder = staged(changed.select(*_PAIR).distinct(), "changed-pairs")
+    added = new_days.join(before, [*_PAIR, "feature_date"], "left_anti")
+    if again.isEmpty():
+        remove_work_dir(spark, folder)
+        return summed_pairs(target.unionByName(added, allowMissingColumns=True).select(*parts))
+    span = F.to_date(F.min("first_transaction_at")).alias("first"), F.to_date(F.max("last_transaction_at")).alias("last")
+    active = target.join(again, _PAIR, "left_semi").agg(*span).first()
+    others = stored_days.filter(~F.col("feature_date").isin(dates) & F.col("feature_date").between(F.lit(active["first"]), F.lit(active["last"])))
+    afresh = others.select(*new_days.columns).unionByName(new_days).join(again, _PAIR, "left_semi")
+    grown = target.unionByName(added, allowMissingColumns=True).join(again, _PAIR, "left_anti")
+    return summed_pairs(grown.unionByName(afresh, allowMissingColumns=True).select(*parts))
+
+
+def lookback_pairs(target: DataFrame, facts: DataFrame) -> DataFrame:
+    """The whole pair summary after pairs active in the last 90 days got the totals of those
+    days in place of their lifetime's."""
+    start = _scalar(target, F.max(F.to_date("last_transaction_at"))) - dt.timedelta(days=LOOKBACK_DAYS)
+    recent = pair_summary(facts.filter(F.col("feature_date") >= F.lit(start)))
+    return merge_upsert(target.select(*PAIR_COLUMNS), recent, _PAIR).select(*PAIR_COLUMNS)
+
+
+def build_pairs(facts: DataFrame, pairs_path: str, days_path: str) -> None:
+    """Write the pair summary of all ``facts`` and the pair days it is made of."""
+    write_partitioned(pair_days(facts), days_path, "feature_date", _PAIR)
+    write_table(summed_pairs(facts.sparkSession.read.parquet(days_path)), pairs_path, sort_cols=_PAIR)
 
 
 def incremental_pairs(
-    spark: SparkSession, pairs_path: str, facts: DataFrame, new_facts: DataFrame, mode: str = EXACT
+    spark: SparkSession, pairs_path: str, days_path: str, facts: DataFrame, new_facts: DataFrame, mode: str = EXACT
 ) -> None:
-    """Update the pair summary by :func:`changed_pairs`. Pair rows move between
-    last-activity dates, so the table is rewritten whole from a staged copy."""
-    target = read_if_stored(spark, pairs_path)
-    if target is None:
-        write_table(pair_summary(facts), pairs_path, sort_cols=["customer_id", "counterparty_id"])
+    """Update the pair summary after ``new_facts`` arrived in ``facts``.
+
+    ``exact`` reads the facts of the dates that have new ones and follows
+    :func:`changed_pairs`; ``lookback`` follows :func:`lookback_pairs`. Pair rows move between
+    last-activity dates, so the summary is rewritten whole from a staged copy. A run that was
+    stopped can be repeated.
+    """
+    if mode not in (EXACT, LOOKBACK):
+        raise ValueError(f"unknown refresh mode {mode!r}")
+    target, stored = read_if_stored(spark, pairs_path), read_if_stored(spark, days_path)
+    if target is None or mode == EXACT and stored is None:
+        build_pairs(facts, pairs_path, days_path)
         return
-    merged, folder = staged(changed_pairs(target, facts, new_facts, mode), "pairs")
-    write_table(merged, pairs_path, sort_cols=["customer_id", "counterparty_id"])
-    remove_work_dir(spark, folder)
+    if mode == LOOKBACK:
+        merged, folder = staged(lookback_pairs(target, facts), "pairs")
+        write_table(merged, pairs_path, sort_cols=_PAIR)
+        remove_work_dir(spark, folder)
+        return
+    dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
+    new_days, days_folder = staged(pair_days(facts.filter(F.col("feature_date").isin(dates))), "pair-days")
+    merged, folder = staged(changed_pairs(target, stored, new_days, dates, afresh=True), "pairs")
+    _overwrite_dates(new_days, days_path, "feature_date", _PAIR)
+    write_table(merged, pairs_path, sort_cols=_PAIR)
+    for path in (folder, days_folder):
+        remove_work_dir(spark, path)
 
 
 # --------------------------------------------------------------------------- checks

@@ -7,7 +7,8 @@ Layout below the warehouse root, one folder per table:
 - ``cleaned``: cleaned transactions partitioned by ``event_date``; ``cleaned_copy``
   holds the same rows unpartitioned.
 - ``fact``, ``computed``, ``serving``: partitioned by ``feature_date``.
-- ``pairs``: the pair summary, rewritten whole.
+- ``pairs``: the pair summary, rewritten whole; ``pair_days``: the daily sums it is made of,
+  partitioned by ``feature_date``.
 - ``manifest``: one row per finished daily folder, written last in a run.
 - ``journal``: tested daily runs, and which of them are in the tables.
 
@@ -29,6 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.expressions import event_time_from_text
 from ledgerwatch.operators import profiling
 from ledgerwatch.operators.activity import daily_activity
 from ledgerwatch.operators.cleaning import (
@@ -38,7 +40,7 @@ from ledgerwatch.operators.cleaning import (
     parse_timestamps,
 )
 from ledgerwatch.operators.facts import transaction_fact
-from ledgerwatch.operators.pairs import pair_summary
+from ledgerwatch.operators.pairs import pair_days, summed_pairs
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.plans import incremental as inc
@@ -59,6 +61,7 @@ log = logging.getLogger(__name__)
 FACT_CLUSTER = ["customer_id", "payment_format"]
 FEATURE_CLUSTER = ["customer_id"]
 CLEANED_CLUSTER = ["from_id", "to_id"]
+PAIR_CLUSTER = ["customer_id", "counterparty_id"]
 
 
 @dataclass(frozen=True)
@@ -94,6 +97,10 @@ class Warehouse:
     def pairs(self) -> str:
         return self.path("pairs")
 
+    @property
+    def pair_days(self) -> str:
+        return self.path("pair_days")
+
     @property
     def computed(self) -> str:
         return self.path("computed")
@@ -159,10 +166,16 @@ def write_cleaned(cleaned: DataFrame, wh: Warehouse) -> None:
     """Replace the cleaned table (partitioned by event date, rows without a time in
     the default partition) and its unpartitioned Parquet copy with the same rows. Both
     also keep the date of the daily folder a row came from, if any."""
-    if "_folder" not in cleaned.columns:
-        cleaned = cleaned.withColumn("_folder", F.lit(None).cast("string"))
-    write_partitioned(_with_event_date(cleaned), wh.cleaned, "event_date", CLEANED_CLUSTER)
-    spark = cleaned.sparkSession
+    write_partitioned(_with_event_date(_with_folder(cleaned)), wh.cleaned, "event_date", CLEANED_CLUSTER)
+    _copy_cleaned(cleaned.sparkSession, wh)
+
+
+def _with_folder(cleaned: DataFrame) -> DataFrame:
+    folder = F.col("_folder") if "_folder" in cleaned.columns else F.lit(None).cast("string").alias("_folder")
+    return cleaned.select(*[F.col(c).cast(t).alias(c) for c, t in _CLEANED_TYPES], folder)
+
+
+def _copy_cleaned(spark: SparkSession, wh: Warehouse) -> None:
     spark.read.parquet(wh.cleaned).select(*CLEANED_COLUMNS, "_folder").write.mode("overwrite").parquet(
         wh.cleaned_copy
     )
@@ -181,7 +194,8 @@ def _build(spark: SparkSession, draft: Warehouse, run_ts: dt.datetime) -> dict[s
     cleaned = _typed(spark.read.parquet(draft.cleaned), _CLEANED_TYPES)
     write_table(transaction_fact(cleaned), draft.fact)
     fact = read_fact(spark, draft)
-    write_table(pair_summary(fact), draft.pairs)
+    write_table(pair_days(fact), draft.pair_days)
+    write_table(summed_pairs(spark.read.parquet(draft.pair_days)), draft.pairs)
     write_table(customer_features(daily_activity(fact), run_ts), draft.computed)
     computed = read_computed(spark, draft)
     write_table(publish_features(computed), draft.serving)
@@ -194,7 +208,7 @@ def _publish(spark: SparkSession, draft: Warehouse, wh: Warehouse, dynamic: bool
     """Write the draft's built tables over those of ``wh``; with ``dynamic`` only the date
     folders that the draft holds."""
     for source, target, cluster in (
-        (draft.fact, wh.fact, FACT_CLUSTER), (draft.computed, wh.computed, FEATURE_CLUSTER), (draft.serving, wh.serving, FEATURE_CLUSTER)
+        (draft.fact, wh.fact, FACT_CLUSTER), (draft.pair_days, wh.pair_days, PAIR_CLUSTER), (draft.computed, wh.computed, FEATURE_CLUSTER), (draft.serving, wh.serving, FEATURE_CLUSTER)
     ):
         write_partitioned(spark.read.parquet(source), target, "feature_date", cluster, dynamic=dynamic)
     write_table(spark.read.parquet(draft.pairs), wh.pairs, sort_cols=["customer_id", "counterparty_id"])
@@ -236,24 +250,24 @@ def _refresh_full(
     ingested_at: dt.datetime | None = None,
     quarantine: DataFrame | None = None,
 ) -> DataFrame:
-    write_table(clean_transactions(bronze, ingested_at), draft.cleaned)
+    write_table(clean_transactions(bronze, ingested_at) if ingested_at else _clean_by_folder(bronze), draft.cleaned)
     _build(spark, draft, run_ts)
     write_table(bronze, wh.bronze)
     if quarantine is not None:
         write_table(quarantine, wh.quarantine)
-    write_cleaned(_typed(spark.read.parquet(draft.cleaned), _CLEANED_TYPES), wh)
+    write_cleaned(_with_folder(spark.read.parquet(draft.cleaned)), wh)
     _publish(spark, draft, wh)
     remove_work_dir(spark, draft.root)
     return read_serving(spark, wh)
 
 
 def _clean_by_folder(batch: DataFrame) -> DataFrame:
-    """:func:`clean_transactions` over the rows of several daily folders, with the date of
-    the folder that delivered each row last."""
+    """:func:`clean_transactions`, with the date of the daily folder that delivered each row
+    last; NULL for the full load."""
     folder = F.regexp_extract("source_file", r"^partitions/([^/]+)/", 1)
     last = F.max(F.struct(F.col("loaded_at").cast("timestamp").alias("stamp"), folder.alias("folder"))).alias("last")
     rows = batch.groupBy(*VALUE_COLUMNS).agg(last)
-    rows = rows.select(*VALUE_COLUMNS, F.col("last.stamp").alias("_ingested_at"), F.col("last.folder").alias("_folder"))
+    rows = rows.select(*VALUE_COLUMNS, F.col("last.stamp").alias("_ingested_at"), F.nullif("last.folder", F.lit("")).alias("_folder"))
     return parse_timestamps(filter_positive_amount(drop_missing_critical(rows))).select(*CLEANED_COLUMNS, "_folder")
 
 
@@ -299,24 +313,44 @@ def clean_daily_partitions(
     folder that an earlier attempt has committed are not appended again, and those of all
     others are, so a rerun after a stop, also for other dates, leaves the whole table. The
     manifest is not written here; the caller records it last.
+
+    With ``force`` the rows of folders that the table holds already are replaced: the dates on
+    which they have or had rows are cleaned again from all of ``bronze``.
     """
     pending = manifest.pending_partitions(done, manifest.requested_dates(spark, dates), force)
     todo = sorted(r.partition_date for r in pending.collect())
     if not todo:
         return spark.createDataFrame([], clean_transactions(bronze.limit(0)).schema), []
     rows, _ = staged(_clean_by_folder(bronze.filter(_from_folders(todo))), "cleaned-batch")
-    _append_cleaned(rows, wh, todo)
+    if force and table_exists(spark, wh.cleaned):
+        again, dates = _cleaned_again(spark, bronze, wh, todo)
+        others = _with_folder(spark.read.parquet(wh.cleaned)).filter(~_on_dates(F.col("timestamp"), dates))
+        whole, folder = staged(others.unionByName(again), "cleaned-again")
+        write_cleaned(whole, wh)
+        remove_work_dir(spark, folder)
+    else:
+        _append_cleaned(rows, wh, todo)
     return _typed(rows, _CLEANED_TYPES), todo
 
 
 _JOURNAL = "run string, folders array<string>, state string"
-_TESTED, _IN_TABLES = "tested", "in tables"
+_TESTED, _CORRECTED, _CORRECTED_WHOLE, _IN_TABLES = "tested", "corrected", "corrected, whole tables", "in tables"
 
 
 def _note(spark: SparkSession, wh: Warehouse, run: str, folders: list[str], state: str) -> None:
     spark.createDataFrame([(run, folders, state)], _JOURNAL).coalesce(1).write.mode("append").parquet(wh.journal)
 
 
+def _build_pairs(spark: SparkSession, draft: Warehouse, wh: Warehouse, published: DataFrame, changed: DataFrame, dates: list[dt.date]) -> None:
+    """Pair days of the changed ``dates`` and the whole pair summary, in the draft. Older
+    warehouses have no pair days; theirs are made from the published facts."""
+    write_table(pair_days(changed), draft.pair_days)
+    if not table_exists(spark, wh.pair_days):
+        write_partitioned(pair_days(published), wh.pair_days, "feature_date", PAIR_CLUSTER)
+    stored = _typed(spark.read.parquet(wh.pair_days), spark.read.parquet(draft.pair_days).dtypes)
+    write_table(inc.changed_pairs(spark.read.parquet(wh.pairs), stored, spark.read.parquet(draft.pair_days), dates), draft.pairs)
+
+
 def _build_daily(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime | None) -> Warehouse:
     """All rows that daily runs over ``folders`` change, built in a draft and tested there;
     the tables of ``wh`` are only read. Without ``run_ts`` each folder counts as a run of
@@ -331,7 +365,7 @@ def _build_daily(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders:
     changed = read_fact(spark, draft)
     dates = [r[0] for r in new_facts.select("feature_date").distinct().collect()]
     facts = published.filter(~F.col("feature_date").isin(dates)).unionByName(changed)
-    write_table(inc.changed_pairs(spark.read.parquet(wh.pairs), facts, new_facts), draft.pairs)
+    _build_pairs(spark, draft, wh, published, changed, dates)
 
     stored = read_computed(spark, wh)
     runs = replay_runs(batch, stored.agg(F.max("feature_date")).first()[0])
@@ -361,13 +395,17 @@ def _append_landed(spark: SparkSession, source: str, target: str, file_col: str)
         rows.write.mode("append").parquet(target)
 
 
-def _finish(spark: SparkSession, wh: Warehouse, run: str, folders: list[str]) -> None:
+def _finish(spark: SparkSession, wh: Warehouse, run: str, folders: list[str], state: str) -> None:
     """Carry a tested daily run into the tables. Every step may be repeated."""
     draft = Warehouse(run)
     _append_landed(spark, draft.bronze, wh.bronze, "source_file")
     _append_landed(spark, draft.quarantine, wh.quarantine, "file_path")
-    _append_cleaned(spark.read.parquet(draft.cleaned), wh, folders)
-    _publish(spark, draft, wh, dynamic=True)
+    if state == _TESTED:
+        _append_cleaned(spark.read.parquet(draft.cleaned), wh, folders)
+    else:
+        write_partitioned(_with_event_date(spark.read.parquet(draft.cleaned)), wh.cleaned, "event_date", CLEANED_CLUSTER, dynamic=state == _CORRECTED)
+        _copy_cleaned(spark, wh)
+    _publish(spark, draft, wh, dynamic=state != _CORRECTED_WHOLE)
     entries = spark.read.parquet(draft.manifest)
     if (done := _done_dates(spark, wh)) is not None:
         entries = entries.join(done, ["partition_date", "processed_at"], "left_anti").select(*entries.columns)
@@ -382,7 +420,7 @@ def finish_stopped_run(spark: SparkSession, wh: Warehouse) -> None:
         runs = spark.read.schema(_JOURNAL).parquet(wh.journal)
         open_runs = runs.join(runs.filter(F.col("state") == _IN_TABLES).select("run"), "run", "left_anti")
         for row in open_runs.collect():
-            _finish(spark, wh, row.run, row.folders)
+            _finish(spark, wh, row.run, row.folders, row.state)
 
 
 def _refresh_folders(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime | None, quarantine: DataFrame | None = None) -> None:
@@ -391,7 +429,75 @@ def _refresh_folders(spark: SparkSession, bronze: DataFrame, wh: Warehouse, fold
         write_table(bronze, draft.bronze)
         write_table(quarantine, draft.quarantine)
     _note(spark, wh, draft.root, folders, _TESTED)
-    _finish(spark, wh, draft.root, folders)
+    _finish(spark, wh, draft.root, folders, _TESTED)
+
+
+def _on_dates(time: Column, dates: list[dt.date | None]) -> Column:
+    """True for times on one of ``dates``; None among them stands for missing times."""
+    named = F.coalesce(F.to_date(time).isin([d for d in dates if d]), F.lit(False))
+    return named | time.isNull() if None in dates else named
+
+
+def _cleaned_again(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str]) -> tuple[DataFrame, list[dt.date | None]]:
+    """Cleaned rows, from all of ``bronze``, of every event date on which the daily
+    ``folders`` have rows or had some in the cleaned table; and these dates."""
+    event_time = event_time_from_text("timestamp")
+    had = spark.read.parquet(wh.cleaned).filter(F.col("_folder").isin(folders)).select(F.to_date("timestamp").alias("day"))
+    have = bronze.filter(_from_folders(folders)).select(F.to_date(event_time).alias("day"))
+    dates = [r.day for r in had.unionByName(have).distinct().collect()]
+    return _with_folder(_clean_by_folder(bronze.filter(_on_dates(event_time, dates)))), dates
+
+
+def _build_corrected(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders: list[str], run_ts: dt.datetime) -> tuple[Warehouse, str] | None:
+    """All rows that change after ``folders`` were delivered anew, built in a draft and
+    tested there, and the journal's state for them. None if nothing has changed.
+
+    Every date with rows of the old or the new delivery is cleaned again from all of bronze,
+    so copies and versions from other files take the place of withdrawn rows. Facts that no
+    row supports any more are missing from their date, and features are recomputed from the
+    first date whose facts differ. No rows can overwrite the folder of a date that has lost
+    all of them, so if there is one, the draft holds whole tables.
+    """
+    draft = Warehouse(new_work_dir(spark, "corrected-run"))
+    rows, dates = _cleaned_again(spark, bronze, wh, folders)
+    write_table(rows, draft.cleaned)
+    cleaned, stored = spark.read.parquet(draft.cleaned), _with_folder(spark.read.parquet(wh.cleaned))
+    before = stored.filter(_on_dates(F.col("timestamp"), dates))
+    if cleaned.exceptAll(before).isEmpty() and before.exceptAll(cleaned).isEmpty():
+        remove_work_dir(spark, draft.root)
+        return None
+    write_table(transaction_fact(_typed(cleaned, _CLEANED_TYPES)), draft.fact)
+    published, facts = read_fact(spark, wh), read_fact(spark, draft)
+    days = [d for d in dates if d]
+    old, others = (published.filter(F.col("feature_date").isin(days) == same) for same in (True, False))
+    start = old.exceptAll(facts).unionByName(facts.exceptAll(old)).agg(F.min("feature_date")).first()[0]
+    _build_pairs(spark, draft, wh, published, facts, days)
+    features = read_computed(spark, wh)
+    changed = inc.recompute_features_from(others.unionByName(facts), start, run_ts, features) if start else features.limit(0)
+    write_table(changed, draft.computed)
+    computed = read_computed(spark, draft)
+    write_table(publish_features(computed), draft.serving)
+    profiling.assert_tests_pass(profiling.schema_tests(facts, spark.read.parquet(draft.pairs), computed, read_serving(spark, draft)))
+    write_table(manifest.manifest_entries(spark, folders, cleaned.count(), run_ts), draft.manifest)
+
+    replaced = features.filter(F.col("feature_date") >= F.lit(start)) if start else features.limit(0)
+    lost = [
+        a.select(F.to_date(c).alias("day")).distinct().join(b.select(F.to_date(c).alias("day")).distinct(), "day", "left_anti")
+        for a, b, c in ((before, cleaned, "timestamp"), (old, facts, "feature_date"), (replaced, computed, "feature_date"))
+    ]
+    if lost[0].unionByName(lost[1]).unionByName(lost[2]).isEmpty():
+        return draft, _CORRECTED
+    whole = Warehouse(new_work_dir(spark, "corrected-run"))
+    kept = features.filter(F.col("feature_date") < F.lit(start)) if start else features
+    write_table(stored.filter(~_on_dates(F.col("timestamp"), dates)).unionByName(cleaned), whole.cleaned)
+    write_table(others.unionByName(facts), whole.fact)
+    write_table(pair_days(read_fact(spark, whole)), whole.pair_days)
+    write_table(kept.unionByName(computed), whole.computed)
+    write_table(publish_features(read_computed(spark, whole)), whole.serving)
+    write_table(spark.read.parquet(draft.pairs), whole.pairs)
+    write_table(spark.read.parquet(draft.manifest), whole.manifest)
+    remove_work_dir(spark, draft.root)
+    return whole, _CORRECTED_WHOLE
 
 
 def _done_dates(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
@@ -414,12 +520,22 @@ def refresh_daily(
     recompute touched pairs and every feature row from the earliest affected day, run the
     schema tests, and only then bring all of it into the tables, the manifest entry last.
     The new facts are made from the folder's own rows, so folders may share a landing time.
+
+    With ``force`` a finished folder is taken as delivered anew: ``bronze`` holds its corrected
+    rows beside those of all other files, and they replace the old ones in every table. What
+    no row supports any more goes, and repeating the run changes nothing.
     """
     use_utc(spark)
     finish_stopped_run(spark, wh)
     done = given_manifest if given_manifest is not None else _done_dates(spark, wh)
-    if manifest.pending_partitions(done, manifest.requested_dates(spark, [folder_date]), force).count():
-        _refresh_folders(spark, bronze, wh, [str(folder_date)], run_ts)
+    folders = [str(folder_date)]
+    if force and not spark.read.parquet(wh.cleaned).filter(F.col("_folder").isin(folders)).isEmpty():
+        if corrected := _build_corrected(spark, bronze, wh, folders, run_ts):
+            draft, state = corrected
+            _note(spark, wh, draft.root, folders, state)
+            _finish(spark, wh, draft.root, folders, state)
+    elif manifest.pending_partitions(done, manifest.requested_dates(spark, folders), force).count():
+        _refresh_folders(spark, bronze, wh, folders, run_ts)
     return read_serving(spark, wh)
 
 

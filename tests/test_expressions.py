@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.expressions import (
+    amount_text,
     default_category,
     event_time_from_text,
     positive,
@@ -68,3 +69,25 @@ def test_transaction_key_text(spark, amount, text):
     got = df.select(transaction_key("f", "t", "a", "ts")).first()[0]
     assert got == hashlib.md5(f"A|B|{text}|2023-05-02 13:50:00.000000".encode()).hexdigest()
     assert df.select(F.length(transaction_key("f", "t", "a", "ts"))).first()[0] == 32
+
+
+def test_amounts_equal_to_six_decimals_are_one_transaction(spark):
+    from ledgerwatch.operators.cleaning import clean_transactions, cleaning_rejects
+    from ledgerwatch.operators.facts import transaction_fact, transaction_fact_from_bronze
+
+    amounts = [1.00000012, 1.00000011, 1.0000015, 156152966691.14, 1e31, 1.25e33, 1e300, float("inf")]
+    row = ("2023/05/01 10:00", "1", "A", "2", "B")
+    rows = [(*row, a, "Euro", 5.0, "Euro", "ACH", 0, "raw/a_Trans.csv", None) for a in amounts]
+    bronze = spark.createDataFrame(
+        rows,
+        "timestamp string, from_bank string, from_id string, to_bank string, to_id string, amount_received double, "
+        "receiving_currency string, amount_paid double, payment_currency string, payment_format string, "
+        "is_laundering int, source_file string, loaded_at timestamp",
+    )
+    for fact in (transaction_fact(clean_transactions(bronze)), transaction_fact_from_bronze(bronze)):
+        found = fact.collect()
+        assert sorted(r.amount for r in found) == sorted(amounts[1:]) and len({r.transaction_key for r in found}) == 7
+    assert [r.amount_received for r in cleaning_rejects(bronze).collect()] == [1.00000012]
+    shown = [r[0] for r in bronze.select(amount_text("amount_received")).collect()]
+    assert shown[:4] == ["1.000000", "1.000000", "1.000002", "156152966691.140000"]
+    assert shown[4:7] == [f"{10**31}.000000", f"125{'0' * 31}.000000", f"{10**300}.000000"]

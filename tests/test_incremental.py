@@ -10,12 +10,13 @@ from ledgerwatch import jobs
 from ledgerwatch.operators.activity import daily_activity
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.facts import transaction_fact
-from ledgerwatch.operators.pairs import pair_summary
+from ledgerwatch.operators.pairs import pair_days, pair_summary
+from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.plans import incremental as inc
 from ledgerwatch.plans import refresh
 from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_FEATURES, FACT_COLUMNS, PAIR_COLUMNS
-from ledgerwatch.sources.tables import latest_loaded_at, read_ledger, write_partitioned, write_table
+from ledgerwatch.sources.tables import latest_loaded_at, read_ledger, write_partitioned
 from ledgerwatch.streaming import ledger_stream as ls
 from tests.support import same_rows, tables_dir
 
@@ -50,10 +51,11 @@ def test_incremental_fact_pairs_and_features_equal_full_build(spark):
     assert ok, "a rerun with nothing new changed the fact: " + msg
 
     pairs_path = os.path.join(work, "pairs")
-    write_table(pair_summary(early_facts), pairs_path)
-    inc.incremental_pairs(spark, pairs_path, facts_all, new_facts)
-    ok, msg = same_rows(_rows(spark.read.parquet(pairs_path).select(*PAIR_COLUMNS)), _rows(pair_summary(facts_all)))
-    assert ok, msg
+    inc.build_pairs(early_facts, pairs_path, f"{work}/days")
+    for _ in range(2):
+        inc.incremental_pairs(spark, pairs_path, f"{work}/days", facts_all, new_facts)
+        ok, msg = same_rows(_rows(spark.read.parquet(pairs_path).select(*PAIR_COLUMNS)), _rows(pair_summary(facts_all)))
+        assert ok, msg
 
     computed_path = os.path.join(work, "computed")
     write_partitioned(customer_features(daily_activity(early_facts), cutoff), computed_path, "feature_date", ["customer_id"])
@@ -173,3 +175,37 @@ def test_stream_restart_equals_batch(spark):
     alerts = jobs.risk_scores(spark, tables_dir(SCALE)).filter(F.col("risk_score") >= 70)
     ok, msg = same_rows(_rows(ls.read_stream_alerts(spark, tables)), _rows(alerts))
     assert ok, msg
+
+
+def test_pairs_follow_changed_days_and_read_others_only_where_sums_shrink(spark):
+    def facts(rows):
+        typed = [(c, p, float(a), dt.datetime(2023, 5, d, 9), dt.date(2023, 5, d)) for c, p, a, d in rows]
+        return spark.createDataFrame(typed, "customer_id string, counterparty_id string, amount double, event_time timestamp, feature_date date")
+
+    old = [("a", "b", 5, 1), ("a", "b", 9, 2), ("a", "c", 1, 2), ("d", "e", 1e16, 2), ("d", "e", 3, 3), ("f", "g", 2, 2)]
+    new = [("a", "b", 5, 1), ("a", "b", 9, 2), ("a", "c", 1, 2), ("a", "c", 8, 2), ("d", "e", 3, 3), ("h", "i", 4, 2)]
+    today = [dt.date(2023, 5, 2)]
+    new_days = pair_days(facts([r for r in new if r[3] == 2]))
+    for afresh in (False, True):
+        found = inc.changed_pairs(pair_summary(facts(old)), pair_days(facts(old)), new_days, today, afresh)
+        ok, msg = same_rows(_rows(found), _rows(pair_summary(facts(new))))
+        assert ok, msg
+    # Stored days of other dates that are plainly wrong do no harm while days are only added.
+    wrong = pair_days(facts([("a", "b", 777, 1)]))
+    added = inc.changed_pairs(pair_summary(facts(old[:1])), wrong, pair_days(facts(old[1:2])), today)
+    ok, msg = same_rows(_rows(added), _rows(pair_summary(facts(old[:2]))))
+    assert ok, msg
+
+
+def test_publishing_from_a_date_on_equals_a_full_publish(spark):
+    cleaned = clean_transactions(read_ledger(spark, tables_dir(SCALE)))
+    computed = customer_features(daily_activity(transaction_fact(cleaned)), dt.datetime(2023, 7, 4)).cache()
+    path = os.path.join(tempfile.mkdtemp(prefix="lw-publish-"), "serving")
+    start = dt.date(2023, 5, 1)
+    stale = computed.withColumn("tx_count_7d", F.when(F.col("feature_date") >= F.lit(start), -1).otherwise(F.col("tx_count_7d")).cast("bigint"))
+    inc.incremental_publish(spark, path, stale, None)
+    inc.incremental_publish(spark, path, computed, start)
+    full = publish_features(computed)
+    ok, msg = same_rows(_rows(spark.read.parquet(path).select(*full.columns)), _rows(full))
+    assert ok, msg
+    computed.unpersist()

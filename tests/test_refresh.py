@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.activity import daily_activity
 from ledgerwatch.operators.cleaning import clean_transactions
 from ledgerwatch.operators.facts import transaction_fact
+from ledgerwatch.operators.pairs import pair_summary
 from ledgerwatch.operators.serving import publish_features
 from ledgerwatch.operators.windows import customer_features
 from ledgerwatch.plans import refresh, runs
@@ -196,3 +197,37 @@ def test_overlapping_daily_requests_lose_no_folder(spark):
     for table in (refresh.read_cleaned(spark, wh), spark.read.parquet(wh.cleaned_copy).drop("_folder")):
         ok, msg = same_rows(_rows(table), expected)
         assert ok, msg
+
+
+@pytest.mark.parametrize(("withdrawn", "first"), [("to_id in ('B1', 'B9')", "2023-04-03"), ("timestamp like '2023/05/03%'", "2023-05-03")])
+def test_a_corrected_folder_replaces_its_rows_in_every_table(spark, monkeypatch, withdrawn, first):
+    """Some transfers of a made-up drop are withdrawn, or all of one day; one of them came in
+    another file as well and stays."""
+    bronze = _ledger(spark)
+    other = bronze.filter("to_id = 'B9'").withColumn("source_file", F.lit("raw/other_Trans.csv")).withColumn("payment_format", F.lit("Wire"))
+    bronze = bronze.unionByName(other.withColumn("loaded_at", F.lit(dt.datetime(2023, 5, 2, 2, 0))))
+    corrected = bronze.filter(f"not (source_file like 'partitions/2023-05-03/%' and {withdrawn})")
+    wh = refresh.Warehouse(tempfile.mkdtemp(prefix="lw-corrected-"))
+    refresh.refresh_full_from_bronze(spark, bronze, wh, RUN_TS)
+    before = _rows(refresh.read_serving(spark, wh))
+    publish = refresh._publish
+
+    def stopped(*args, **kwargs):
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "_publish", stopped)
+    later = RUN_TS + dt.timedelta(days=1)
+    with pytest.raises(InterruptedError):
+        refresh.refresh_daily(spark, corrected, wh, "2023-05-03", later, force=True)
+    monkeypatch.setattr(refresh, "_publish", publish)
+    served = [_rows(refresh.refresh_daily(spark, corrected, wh, "2023-05-03", later + dt.timedelta(days=k), force=True)) for k in range(2)]
+    assert sorted(map(str, served[0])) == sorted(map(str, served[1]))
+    facts = transaction_fact(clean_transactions(corrected))
+    full = publish_features(customer_features(daily_activity(facts), RUN_TS))
+    ok, msg = same_rows([r[:-1] for r in served[0]], _rows(full, ["feature_created_at"]))
+    assert ok and before != served[0], msg
+    for table, expected in ((refresh.read_fact(spark, wh), facts), (spark.read.parquet(wh.pairs), pair_summary(facts)), (refresh.read_cleaned(spark, wh), clean_transactions(corrected))):
+        ok, msg = same_rows(_rows(table.select(*expected.columns)), _rows(expected))
+        assert ok, msg
+    early = {r.feature_created_at for r in refresh.read_serving(spark, wh).filter(F.col("feature_date") < first).collect()}
+    assert early == {RUN_TS}
