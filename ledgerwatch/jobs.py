@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import cleaning, profiling, scoring
+from ledgerwatch.operators import cleaning, dollars, profiling, scoring, statements
 from ledgerwatch.operators.activity import daily_activity as _daily_activity
 from ledgerwatch.operators.facts import bronze_fact_day
 from ledgerwatch.operators.facts import transaction_fact_from_bronze as _fact_from_bronze
@@ -21,7 +21,8 @@ from ledgerwatch.operators.windows import customer_features as _customer_feature
 from ledgerwatch.operators.windows import rolling_window_table
 from ledgerwatch.plans.incremental import recompute_features_from
 from ledgerwatch.schemas import COMPUTED_COLUMNS, FACT_COLUMNS, SERVING_COLUMNS
-from ledgerwatch.sources.tables import latest_loaded_at, read_ledger, staged
+from ledgerwatch.session import new_work_dir
+from ledgerwatch.sources.tables import latest_loaded_at, read_ledger, read_table, staged
 
 
 def bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,3 +452,42 @@ def round_trip_cycles(spark: SparkSession, tables_dir: str, days: int = 7) -> Da
 
     fact, _ = staged(transaction_fact(spark, tables_dir), "facts")
     return run(fact, days)
+
+
+def _transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with amounts in US dollars."""
+    return dollars.in_dollars(transaction_fact(spark, tables_dir), read_table(spark, tables_dir, "exchange_rates"))
+
+
+def transfers_in_dollars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every transfer's amount in US dollars, at the rate in force on its day."""
+    return _transfers(spark, tables_dir).select(*dollars.TRANSFER_COLUMNS)
+
+
+def rolling_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme transfer size per account over the trailing 30 and 90 days."""
+    return dollars.rolling_amount_quantiles(_transfers(spark, tables_dir))
+
+
+def structuring_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of transfers that stay just below the 10,000-dollar reporting limit."""
+    return dollars.structuring_episodes(_transfers(spark, tables_dir))
+
+
+def pass_through_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the money it received each account soon sent on."""
+    return dollars.pass_through_accounts(_transfers(spark, tables_dir))
+
+
+def account_statement(spark: SparkSession, tables_dir: str, account: str | None = None) -> DataFrame:
+    """One account's transfers with running totals, by default of the account with the most.
+    The transfer table is stored first, clustered by both accounts."""
+    path = new_work_dir(spark, "transfers")
+    statements.write_clustered_by_both(_transfers(spark, tables_dir), path)
+    transfers = spark.read.parquet(path)
+    return statements.account_statement(transfers, account if account is not None else statements.busiest_account(transfers) or "")
+
+
+def feature_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serving features that several others explain together."""
+    return profiling.feature_redundancy(staged(publish_features(spark, tables_dir), "serving")[0])

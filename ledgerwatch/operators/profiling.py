@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -249,9 +251,6 @@ def _partial_moments(k: int):
     cross-deviations. Values are centred on the block's column means before the
     matrix products, which keeps the sums numerically stable. A block emits k^2 rows.
     """
-    import numpy as np
-    import pandas as pd
-
     def run(batches):
         held, rows = [], 0
         for pdf in batches:
@@ -360,6 +359,67 @@ def _pairwise_correlations(df: DataFrame, features: list[str]) -> DataFrame:
     return _correlation_from_moments(pairwise_moments(df, features))
 
 
+def _explained(shared: np.ndarray) -> list[float | None]:
+    """Per feature the share of its variance that the others explain, from the matrix of
+    summed cross-deviations. Features without variance are NULL and explain nothing.
+
+    The others are taken in by pivoted Cholesky steps: each takes the one with most variance
+    left, scaled, and removes what it explains from all. Features that add only rounding noise
+    are not taken, so exact sums and copies among them do no harm.
+    """
+    spread = np.sqrt(np.diag(shared))
+    found: list[float | None] = []
+    for k in range(len(shared)):
+        if not spread[k]:
+            found.append(None)
+            continue
+        rest = shared / np.where(spread, spread, 1.0) / np.where(spread, spread, 1.0)[:, None]
+        free = (spread > 0) & (np.arange(len(shared)) != k)
+        while free.any():
+            pivot = int(np.argmax(np.where(free, np.diag(rest), -1.0)))
+            if rest[pivot, pivot] < 1e-10:
+                break
+            rest = rest - np.outer(rest[:, pivot], rest[pivot]) / rest[pivot, pivot]
+            free[pivot] = False
+        found.append(float(min(max(1.0 - rest[k, k], 0.0), 1.0)))
+    return found
+
+
+def feature_redundancy(serving: DataFrame, features: list[str] | None = None, redundant_from: float = 0.9) -> DataFrame:
+    """Per serving feature the share of its variance that the best linear combination of all
+    others explains, and whether that makes it redundant. Correlation of pairs misses a feature
+    that is, say, the sum of three others.
+
+    Counts and amounts enter as logarithms, since a few huge accounts would otherwise decide
+    everything. Only rows with all features count. Tasks add up cross-deviations from the means;
+    what reaches the driver has one number per pair of features.
+    """
+    features = features or CORRELATION_FEATURES
+    logged = [F.log(F.col(c).cast("double")) if c.startswith(("tx_", "unique_")) else F.col(c).cast("double") for c in features]
+    rows = serving.select(*[x.alias(f"x{k}") for k, x in enumerate(logged)]).dropna()
+    head = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in rows.columns]).first()
+    shared = np.zeros((len(features), len(features)))
+    if head[0] >= 2:
+        means = np.array(head[1:], float)
+
+        def products(batches):
+            total = np.zeros((len(means), len(means)))
+            for batch in batches:
+                away = batch.to_numpy(float) - means
+                total += away.T @ away
+            a, b = np.indices(total.shape, dtype="int32")
+            yield pd.DataFrame({"a": a.ravel(), "b": b.ravel(), "total": total.ravel()})
+
+        for row in rows.mapInPandas(products, "a int, b int, total double").groupBy("a", "b").agg(F.sum("total").alias("total")).collect():
+            shared[row.a, row.b] = row.total
+        # A spread below this share of the mean square is rounding noise of a constant.
+        constant = np.diag(shared) / head[0] <= 1e-12 * (means**2 + 1e-300)
+        shared[constant] = shared[:, constant] = 0.0
+    shares = _explained(shared)
+    table = [(c, share, share is not None and share >= redundant_from) for c, share in zip(features, shares, strict=True)]
+    return serving.sparkSession.createDataFrame(table, "feature string, explained_share double, redundant boolean")
+
+
 def feature_correlation(serving: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Pearson matrix of the serving features over the whole table, as (a, b, r) rows.
     One scan computes every pair's moments, so the cost grows with rows, not pairs."""

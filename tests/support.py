@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["ledger", "ledger_lines", "ingestion_manifest"]
+TABLES = ["ledger", "ledger_lines", "ingestion_manifest", "exchange_rates"]
 
 
 def data_root() -> str:
