@@ -491,3 +491,16 @@ def account_statement(spark: SparkSession, tables_dir: str, account: str | None
 def feature_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serving features that several others explain together."""
     return profiling.feature_redundancy(staged(publish_features(spark, tables_dir), "serving")[0])
+
+
+def features_in_dollars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount features and risk scores from amounts in dollars, beside the score from amounts
+    as they are."""
+    bronze = bronze_rows(spark, tables_dir)
+    fact, _ = staged(_transfers(spark, tables_dir), "transfers")
+    stamp = latest_loaded_at(bronze)
+
+    def serving(facts: DataFrame) -> DataFrame:
+        return _publish_features(_customer_features(_daily_activity(facts), stamp))
+
+    return scoring.scores_in_dollars(serving(fact), serving(fact.withColumn("amount", F.col("amount_usd"))))

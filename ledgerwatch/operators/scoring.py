@@ -299,3 +299,13 @@ def alert_backtest(scores: DataFrame, fact: DataFrame) -> DataFrame:
         "labelled_share",
         F.try_divide(F.col("labelled_days").cast("double"), F.col("account_days").cast("double")),
     )
+
+
+def scores_in_dollars(serving: DataFrame, in_dollars: DataFrame) -> DataFrame:
+    """Amount features and scores of serving rows whose amounts are in dollars, beside the
+    score of the same account-day from unconverted amounts."""
+    keys = ["customer_id", "feature_date"]
+    amounts = [c for c in in_dollars.columns if "amount" in c]
+    scored = in_dollars.select(*keys, *amounts, risk_score().alias("risk_score"))
+    plain = serving.select(*keys, risk_score().alias("unconverted_risk_score"))
+    return scored.join(plain, keys).select(*keys, *amounts, "risk_score", alert_level("risk_score").alias("alert_level"), "unconverted_risk_score")

@@ -311,15 +311,14 @@ def read_feed_lines(
     if not text.inputFiles():
         raise NoFeedFilesError(f"no transaction feed file found below {root} for {mode} mode")
     folder = "raw" if mode == "full" else "partitions"
-    lines, _ = staged(
-        text.select(
-            F.regexp_extract("_metadata.file_path", f"^.*/({folder}/.*)$", 1).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        ),
-        "feed-lines",
-    )
+    path = F.regexp_extract("_metadata.file_path", f"^.*/({folder}/.*)$", 1).alias("file_path")
+    return numbered_lines(text.select(path, F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """(file_path, line_no, line) from lines as they are read, with their file and the start
+    of their ``block`` in it."""
+    lines, _ = staged(lines.select("file_path", "block", F.monotonically_increasing_id().alias("place"), "line"), "feed-lines")
     blocks = lines.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
     blocks = blocks.select("file_path", "block", (before - F.col("first") + 1).alias("shift"))

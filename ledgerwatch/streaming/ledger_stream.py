@@ -75,6 +75,10 @@ class StreamTables:
     def alerts(self) -> str:
         return f"{self.root}/alerts"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -172,12 +176,16 @@ def rescore_alerts(spark: SparkSession, tables: StreamTables, touched: DataFrame
     remove_work_dir(spark, folder)
 
 
+def batch_facts(batch: DataFrame) -> DataFrame:
+    """Fact rows of new bronze rows, with the cleaned values that decide between versions."""
+    versions = dedup_latest(filter_valid_facts(clean_transactions(batch)))
+    return to_fact_columns(versions, *[F.col(c).alias(stored) for stored, c in VERSION_COLUMNS.items()])
+
+
 def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
     """One micro-batch of bronze rows through fact, daily activity and alerts."""
     use_utc(spark)
-    versions = dedup_latest(filter_valid_facts(clean_transactions(batch)))
-    facts = to_fact_columns(versions, *[F.col(c).alias(stored) for stored, c in VERSION_COLUMNS.items()])
-    staged, folder = _stage(spark, facts, "stream-batch")
+    staged, folder = _stage(spark, batch_facts(batch), "stream-batch")
     dates = upsert_facts(spark, tables, staged)
     if dates:
         touched = staged.select("customer_id", "feature_date").distinct()
