@@ -192,11 +192,11 @@ def fact_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.fact_null_rates(transaction_fact(spark, tables_dir))
 
 
-def _layers(spark: SparkSession, tables_dir: str):
+def _layers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fact, computed and serving rows; what reports read several times is stored once."""
     bronze = bronze_rows(spark, tables_dir)
-    run_ts = latest_loaded_at(bronze)
-    fact = _fact_from_bronze(bronze)
-    computed = _customer_features(_daily_activity(fact), run_ts)
+    fact, _ = staged(_fact_from_bronze(bronze), "facts")
+    computed, _ = staged(_customer_features(_daily_activity(fact), latest_loaded_at(bronze)), "features")
     return fact, computed, _publish_features(computed)
 
 
@@ -219,11 +219,8 @@ def layer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The thirteen schema tests over the four built tables."""
-    bronze = bronze_rows(spark, tables_dir)
-    run_ts = latest_loaded_at(bronze)
-    fact = _fact_from_bronze(bronze)
-    computed = _customer_features(_daily_activity(fact), run_ts)
-    return profiling.schema_tests(fact, _pair_summary(fact), computed, _publish_features(computed))
+    fact, computed, serving = _layers(spark, tables_dir)
+    return profiling.schema_tests(fact, _pair_summary(fact), computed, serving)
 
 
 def fact_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:

@@ -210,7 +210,7 @@ def _publish(spark: SparkSession, draft: Warehouse, wh: Warehouse, dynamic: bool
     for source, target, cluster in (
         (draft.fact, wh.fact, FACT_CLUSTER), (draft.pair_days, wh.pair_days, PAIR_CLUSTER), (draft.computed, wh.computed, FEATURE_CLUSTER), (draft.serving, wh.serving, FEATURE_CLUSTER)
     ):
-        write_partitioned(spark.read.parquet(source), target, "feature_date", cluster, dynamic=dynamic)
+        write_partitioned(spark.read.parquet(source), target, "feature_date", cluster, dynamic=dynamic, looked_up_by="customer_id")
     write_table(spark.read.parquet(draft.pairs), wh.pairs, sort_cols=["customer_id", "counterparty_id"])
 
 
@@ -512,6 +512,7 @@ def refresh_daily(
     run_ts: dt.datetime,
     given_manifest: DataFrame | None = None,
     force: bool = False,
+    claimed_for: dt.timedelta | None = None,
 ) -> DataFrame:
     """Daily incremental refresh of one folder date, from bronze rows to serving.
 

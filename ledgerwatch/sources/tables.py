@@ -46,6 +46,7 @@ def write_partitioned(
     mode: str = "overwrite",
     dynamic: bool = False,
     max_records_per_file: int = 5_000_000,
+    looked_up_by: str | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``date_col`` and clustered by ``cluster_cols``.
 
@@ -54,6 +55,9 @@ def write_partitioned(
     well. The sort key ends in all cluster columns, so one hot account spreads over
     several tasks instead of landing whole in one. ``dynamic`` overwrites only the
     date folders present in ``df``.
+
+    ``looked_up_by`` gets Bloom filters: a search for one of its values then skips the row
+    groups that lack it, also those whose range of values includes it.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,6 +66,10 @@ def write_partitioned(
     writer = laid_out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
+    if looked_up_by:
+        # Of ten filters from 2 KB to 1 MB the smallest that holds a row group's values is kept.
+        bloom = {f"enabled#{looked_up_by}": "true", "adaptive.enabled": "true", f"candidates.number#{looked_up_by}": "10"}
+        writer = writer.options(**{f"parquet.bloom.filter.{k}": v for k, v in bloom.items()})
     writer.partitionBy(date_col).parquet(path)
 
 
