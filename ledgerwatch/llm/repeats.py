@@ -15,7 +15,7 @@ from ledgerwatch.session import remove_work_dir
 from ledgerwatch.sources.tables import staged
 
 #: Places of a text that are hashed at a time, and bytes of suffixes sorted together.
-_BLOCK, _SLAB = 1 << 18, 1 << 20
+_BLOCK, _SLAB = 1 << 18, 1 << 18
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -98,14 +98,17 @@ def _cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def sorted_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes at ``starts`` by their first ``span`` bytes inside each group, equal
-    ones by start. Returns them with a mark on each that equals the one before it.
+    """Sort the suffixes at ``starts`` by their first ``span`` bytes inside each group, and take
+    out those that equal one with an earlier start. Returns the sorted suffixes and the starts
+    taken out. Groups are numbered in order, and starts rise inside each.
 
     A merge sort in which all pairs of runs are merged at once: each suffix finds its place in
     the other run by binary search. Two suffixes are compared by searching for the length of
     their common beginning with prefix hashes, so a comparison takes a logarithmic number of
-    steps. At the end the bytes of all neighbours are compared; should equal hashes of
-    different bytes have misled the sort, the bytes themselves are sorted.
+    steps. A suffix that meets its equal is taken out there and then, so a group of near
+    copies soon shrinks to what is different in it. Bytes are compared for each suffix taken
+    out and for all neighbours at the end; should equal hashes of different bytes have
+    misled the sort, the bytes themselves are sorted.
     """
     hashes, order = PrefixHashes(text), starts.copy()
     places = np.arange(len(text) + 1)
@@ -125,56 +128,71 @@ def sorted_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, spa
         return length
 
     def before(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Most suffixes differ in their first eight bytes, compared as one number."""
-        one, two = heads[a], heads[b]
-        less, tied = one < two, np.flatnonzero(one == two)
-        a, b = a[tied], b[tied]
         length = common(a, b)
         last = np.minimum(length, span - 1)
-        less[tied] = (length < span) & (text[a + last] < text[b + last])
-        return less
-
+        return (length < span) & (text[a + last] < text[b + last])
+
+    def bytes_differ(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The place of the first byte that differs; ``span`` if none does."""
+        found = np.full(len(a), span)
+        for at in range(0, len(a), _BLOCK // 8):
+            differ = views[a[at : at + _BLOCK // 8]] != views[b[at : at + _BLOCK // 8]]
+            found[at : at + _BLOCK // 8] = np.where(differ.any(axis=1), differ.argmax(axis=1), span)
+        return found
+
+    if not len(starts):
+        return starts, starts
+    views = np.lib.stride_tricks.sliding_window_view(text, span)
     first = np.flatnonzero(np.diff(group, prepend=-1))
-    sizes = np.diff(np.append(first, len(group)))
-    low_end, high_end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
-    place = np.arange(len(order)) - low_end
-    width = 1
-    while width < sizes.max(initial=0):
-        run = place // width
-        low = np.minimum(low_end + (run ^ 1) * width, high_end)
-        high = np.minimum(low + width, high_end)
-        other, right = low.copy(), run % 2 == 1
+    run = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(group))))
+    # Most suffixes differ in their first eight bytes, numbered here in their order.
+    numbers, number = np.unique(heads[starts], return_inverse=True)
+    head = np.zeros(len(text), np.int64)
+    head[starts] = number
+    owner, taken, sound = group, [], True
+    while run.any():
+        begin = np.flatnonzero((np.diff(run, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
+        end = np.append(begin[1:], len(run))
+        block = np.repeat(np.arange(len(begin)), end - begin)
+        right = run % 2 == 1
+        other = np.where(right, block - 1, np.minimum(block + 1, len(begin) - 1))
+        paired = right | ((other != block) & (owner[begin[other]] == owner))
+        keys, sought = block * len(numbers) + head[order], other * len(numbers) + head[order]
+        low = np.where(paired, np.searchsorted(keys, sought, side="left"), 0)
+        high = np.where(paired, np.searchsorted(keys, sought, side="right"), 0)
         open_ = np.flatnonzero(low < high)
         while len(open_):
             middle = (low[open_] + high[open_]) // 2
             own, met = order[open_], order[middle]
             later = right[open_]
-            one, two = np.where(later, own, met), np.where(later, met, own)
-            passed = before(one, two) ^ later
+            passed = before(np.where(later, own, met), np.where(later, met, own)) ^ later
             low[open_] = np.where(passed, middle + 1, low[open_])
             high[open_] = np.where(passed, high[open_], middle)
             open_ = open_[low[open_] < high[open_]]
-        target = low_end + (run - run % 2) * width + place % width + low - other
+        ahead = np.where(paired, low - begin[other], 0)
+        met = np.flatnonzero(right & (ahead > 0))
+        met = met[common(order[met], order[low[met] - 1]) == span]
+        sound &= bool((bytes_differ(order[met], order[low[met] - 1]) == span).all())
+        kept = np.ones(len(order), bool)
+        kept[met] = False
+        taken.append(order[met])
+        target = np.where(right, begin[np.maximum(block - 1, 0)], begin[block]) + np.arange(len(order)) - begin[block] + ahead
         merged = np.empty_like(order)
-        merged[target] = order
-        order, width = merged, width * 2
-
-    views = np.lib.stride_tricks.sliding_window_view(text, span) if len(order) else np.zeros((0, span), np.uint8)
-    same, right_order = np.zeros(len(order), bool), True
-    for at in range(1, len(order), _BLOCK // 8):
-        here = np.arange(at, min(at + _BLOCK // 8, len(order)))
-        one, two = views[order[here - 1]], views[order[here]]
-        differ = one != two
-        spot, rows = differ.argmax(axis=1), np.arange(len(here))
-        same[here] = ~differ.any(axis=1) & (group[here] == group[here - 1])
-        rising = (one[rows, spot] < two[rows, spot]) | (group[here] != group[here - 1])
-        right_order &= bool((rising | (same[here] & (order[here - 1] < order[here]))).all())
-    if not right_order:
-        data = text.tobytes()
-        ranked = sorted(zip(group.tolist(), (data[s : s + span] for s in starts.tolist()), starts.tolist(), strict=True))
-        order = np.array([s for _, _, s in ranked])
-        same = np.array([False, *(x[:2] == y[:2] for x, y in zip(ranked, ranked[1:], strict=False))])
-    return order, same
+        merged[target], stays = order, np.empty_like(kept)
+        stays[target] = kept
+        order, owner, run = merged[stays], owner[stays], (run // 2)[stays]
+
+    inside = owner[1:] == owner[:-1]
+    one, two = order[:-1][inside], order[1:][inside]
+    spot = bytes_differ(one, two)
+    last = np.minimum(spot, span - 1)
+    if sound and bool(((spot < span) & (text[one + last] < text[two + last])).all()):
+        return order, np.concatenate([starts[:0], *taken])
+    data, seen = text.tobytes(), {}
+    for g, start in zip(group.tolist(), starts.tolist(), strict=True):
+        seen.setdefault((g, data[start : start + span]), start)
+    order = np.array([start for _, start in sorted(seen.items())], np.int64)
+    return order, np.setdiff1d(starts, order)
 
 
 def _repeated_in(batch: pa.RecordBatch, span: int) -> pa.RecordBatch:
@@ -187,8 +205,7 @@ def _repeated_in(batch: pa.RecordBatch, span: int) -> pa.RecordBatch:
     starts = np.arange(len(segment)) + segment * (span - 1)
     value = batch.column(0).to_numpy()
     group = np.cumsum(np.diff(value, prepend=value[0]) != 0)
-    order, same = sorted_suffixes(text, starts, group[segment], span)
-    found = np.sort(order[same])
+    found = np.sort(sorted_suffixes(text, starts, group[segment], span)[1])
     owner = np.searchsorted(begin, found, side="right") - 1
     new = np.ones(len(found), bool)
     new[1:] = (np.diff(found) != 1) | (owner[1:] != owner[:-1])

@@ -62,13 +62,19 @@ def test_rows_that_share_an_id_and_empty_tables(spark):
     assert repeats.repeated_strings(frame(spark, [])).count() == 0
 
 
-def test_suffixes_are_sorted_by_their_bytes():
+@pytest.mark.parametrize("misled", [False, True])
+def test_suffixes_are_sorted_by_their_bytes(monkeypatch, misled):
     rng = np.random.default_rng(5)
     text = rng.integers(97, 99, 4000).astype(np.uint8)
     starts = np.sort(rng.choice(3900, 1500, replace=False))
     group = starts // 1000
-    order, same = repeats.sorted_suffixes(text, starts, group, 12)
-    data = text.tobytes()
-    expected = sorted(starts.tolist(), key=lambda s: (s // 1000, data[s : s + 12], s))
-    assert order.tolist() == expected
-    assert same.tolist() == [k > 0 and a // 1000 == b // 1000 and data[a : a + 12] == data[b : b + 12] for k, (a, b) in enumerate(zip([0, *expected], expected, strict=False))]
+    if misled:
+        # Hashes made up for the test, which often agree where bytes do not.
+        part = repeats.PrefixHashes.part
+        monkeypatch.setattr(repeats.PrefixHashes, "part", lambda self, a, b: part(self, a, b) % np.uint64(3))
+    order, taken = repeats.sorted_suffixes(text, starts, group, 12)
+    data, first = text.tobytes(), {}
+    for s in starts.tolist():
+        first.setdefault((s // 1000, data[s : s + 12]), s)
+    assert order.tolist() == [s for _, s in sorted(first.items())]
+    assert sorted(taken.tolist()) == sorted(set(starts.tolist()) - set(first.values()))
