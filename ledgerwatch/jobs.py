@@ -451,6 +451,14 @@ def round_trip_cycles(spark: SparkSession, tables_dir: str, days: int = 7) -> Da
     return run(fact, days)
 
 
+def laundering_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts by how much of the money trail from known laundering senders reaches them."""
+    from ledgerwatch.operators.exposure import laundering_exposure as run
+
+    fact, _ = staged(transaction_fact(spark, tables_dir).select("customer_id", "counterparty_id", "amount", "event_time", "is_laundering"), "facts")
+    return run(_pair_summary(fact), fact.filter("is_laundering = 1"))
+
+
 def _transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with amounts in US dollars."""
     return dollars.in_dollars(transaction_fact(spark, tables_dir), read_table(spark, tables_dir, "exchange_rates"))

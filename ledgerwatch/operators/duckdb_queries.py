@@ -586,3 +586,29 @@ SELECT array_to_string(path, '|') AS path, path[1] AS start_account, len(path)::
   count(DISTINCT first)::BIGINT AS round_trips, min(ended) AS first_completed_at, max(ended) AS last_completed_at
 FROM chains WHERE len(path) > 1 AND holder = path[1]
 GROUP BY chains.path"""
+
+# The walk round by round, with every account in each.
+LAUNDERING_EXPOSURE_SQL = "WITH RECURSIVE" + CLEANED_CTE + "," + FACT_CTE + r""",
+pairs AS MATERIALIZED (
+  SELECT customer_id AS src, counterparty_id AS dst, count(*) / sum(count(*)) OVER (PARTITION BY customer_id) AS share
+  FROM fact GROUP BY customer_id, counterparty_id
+),
+seeds AS MATERIALIZED (SELECT DISTINCT customer_id FROM fact WHERE is_laundering = 1),
+accounts AS MATERIALIZED (
+  SELECT id, id IN (FROM seeds) AS is_seed, CASE WHEN id IN (FROM seeds) THEN 1.0::DOUBLE / (SELECT count(*) FROM seeds) ELSE 0 END AS start,
+    id NOT IN (SELECT src FROM pairs) AS pays_nobody
+  FROM (SELECT src AS id FROM pairs UNION SELECT dst FROM pairs)
+),
+walk AS (
+  SELECT 0 AS round, id, start AS held FROM accounts
+  UNION ALL
+  SELECT any_value(r.round) + 1, a.id,
+    any_value(a.start) * (0.15 + 0.85 * any_value(r.stuck)) + 0.85 * coalesce(sum(w.held * p.share), 0)
+  FROM accounts a
+  CROSS JOIN (SELECT max(round) AS round, coalesce(sum(held) FILTER (pays_nobody), 0) AS stuck FROM walk JOIN accounts USING (id)) r
+  LEFT JOIN pairs p ON p.dst = a.id
+  LEFT JOIN walk w ON w.id = p.src
+  WHERE r.round < 20
+  GROUP BY a.id
+)
+SELECT id AS account_id, is_seed, held AS exposure FROM walk JOIN accounts USING (id) WHERE round = 20"""
