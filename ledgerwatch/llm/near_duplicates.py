@@ -22,8 +22,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MARGIN = 0.2
 #: Counters for how many documents hold a shingle; shingles that share one are added up.
 _COUNTERS = 1 << 22
-#: Holders of one rare shingle that each document is compared with on either side, and the
-#: number of holders from which they are split at random.
+#: Holders of one rare shingle that each document is compared with first, on either side, and
+#: the number of holders from which they are split at random for it.
 _NEIGHBOURS, _CROWD = 8, 1000
 
 
@@ -162,42 +162,71 @@ def _rarest(batch: pa.RecordBatch, size: int, similarity: float, holders: np.nda
         yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "item", "crowd", "drawn", "rest", "total"])
 
 
-def _pairs_by_rarest(texts: DataFrame, ties: DataFrame, labels: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Pairs that may be alike though the centre they were both tied to is unlike one of them.
+def _rare_shingles(texts: DataFrame, ties: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The rarest shingles of documents that may be alike though the centre they were both tied
+    to is unlike one of them; ``apart`` marks those that are unlike a centre of theirs.
 
-    ``ties`` holds (one, other, alike) for each document and centre compared, ``labels`` the
-    groups they make, inside which no pair is needed. Two bags of the
+    ``ties`` holds (one, other, alike) for each document and centre compared. Two bags of the
     asked similarity share their rarest common shingle among the rarest of each, with enough
     of both left from there on. A passage that many documents hold comes late in this order,
     so its holders meet on it only if it makes up nearly all of them.
-
-    The holders of each rare shingle stand in a random order of its own, and a document is
-    paired with its neighbours there. Where few hold a shingle, these are all of them. In a
-    large cluster of loose copies each document thus meets a number of others that depends on
-    its length alone, which connects the cluster without comparing all its pairs.
     """
     mixed_up = ties.groupBy("one").agg(F.max(~F.col("alike")).alias("mixed_up"))
     seen = ties.join(mixed_up, "one").groupBy(F.col("other").alias("id"))
-    seen = seen.agg(F.max("mixed_up").alias("open"), F.max(~F.col("alike")).alias("apart"))
-    seen = seen.filter("open").join(labels.toDF("id", "centre"), "id", "left").select("id", "apart", F.coalesce("centre", "id").alias("centre"))
+    seen = seen.agg(F.max("mixed_up").alias("open"), F.max(~F.col("alike")).alias("apart")).filter("open").select("id", "apart")
     held = texts.join(broadcast_ids(seen.select("id")), "id", "left_semi")
     counted = mapped(held, partial(_holders, size=size), "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
     common = counted.filter("n > 1").toArrow()
     holders = np.ones(_COUNTERS, np.int32)
     holders[common["counter"].to_numpy()] = np.minimum(common["n"].to_numpy(), 2**31 - 1)
-    rare = mapped(
+    return mapped(
         held, partial(_rarest, size=size, similarity=similarity, holders=holders),
         "id bigint, item bigint, crowd bigint, drawn bigint, rest bigint, total bigint",
     ).join(seen, "id")
-    beside = Window.partitionBy("item", "crowd").orderBy("drawn", "id").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
-    near = F.collect_list(F.struct("id", "rest", "total", "centre")).over(beside)
+
+
+def _in_groups(rare: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rare`` with the ``centre`` of the group that each document is in so far."""
+    return rare.join(labels.toDF("id", "centre"), "id", "left").withColumn("centre", F.coalesce("centre", "id"))
+
+
+def _worth_comparing(met: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different groups that share enough from their common shingle on."""
     enough = F.least("rest", "near.rest") * (1 + similarity) >= (F.col("total") + F.col("near.total")) * similarity - 1e-6
-    met = rare.withColumn("near", near).filter("apart").withColumn("near", F.explode("near"))
-    met = met.filter((F.col("id") != F.col("near.id")) & (F.col("centre") != F.col("near.centre")) & enough)
-    met = met.select(F.least("id", "near.id").alias("one"), F.greatest("id", "near.id").alias("other")).distinct()
+    met = met.filter((F.col("apart") | F.col("near.apart")) & (F.col("centre") != F.col("near.centre")) & enough)
+    return met.select(F.least("id", "near.id").alias("one"), F.greatest("id", "near.id").alias("other")).distinct()
+
+
+def _pairs_by_rarest(texts: DataFrame, ties: DataFrame, labels: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Pairs of documents that stand near each other among the holders of a rare shingle.
+    ``labels`` holds the groups that ``ties`` make, inside which no pair is needed.
+
+    The holders of each shingle stand in a random order of its own. In a large cluster of loose
+    copies each document thus meets a number of others that depends on its length alone, which
+    connects most of the cluster without comparing all its pairs. :func:`_pairs_across` has
+    the others.
+    """
+    beside = Window.partitionBy("item", "crowd").orderBy("drawn", "id").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
+    near = F.collect_list(F.struct("id", "rest", "total", "centre", "apart")).over(beside)
+    rare = _in_groups(_rare_shingles(texts, ties, size, similarity), labels).withColumn("near", near)
+    met = _worth_comparing(rare.filter("apart").withColumn("near", F.explode("near")), similarity)
     return met.join(ties, ["one", "other"], "left_anti")
 
 
+def _pairs_across(rare: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of holders of a rare shingle that are still in different groups.
+
+    One of the two is outside the group that most holders are in, so only the holders outside
+    it are joined with all. Holders with too little left for the shortest one are left out."""
+    sizes = rare.groupBy("item", "centre").agg(F.count(F.lit(1)).alias("n"), F.min("total").alias("least"))
+    split = sizes.groupBy("item").agg(F.max_by("centre", F.struct("n", "centre")).alias("main"), F.min("least").alias("least"), F.count(F.lit(1)).alias("groups"))
+    held = rare.join(split.filter("groups > 1").drop("groups"), "item")
+    held = held.filter(F.col("rest") * (1 + similarity) >= (F.col("total") + F.col("least")) * similarity - 1e-6)
+    outside = held.filter("centre != main").select("item", "id", "rest", "total", "centre", "apart")
+    near = held.select("item", F.struct("id", "rest", "total", "centre", "apart").alias("near"))
+    return _worth_comparing(outside.join(near, "item"), similarity)
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -219,7 +248,8 @@ def near_duplicate_groups(
        a bucket of any size gives one pair per member and never all pairs.
     3. A pair is dropped when its signatures are far apart, and else compared exactly.
     4. Where a centre is unlike some of its bucket, those may still be like others there.
-       They are paired with holders of the same rarest shingles and compared as well.
+       They are compared with some holders of the same rarest shingles, which connects most of
+       them, and then with all holders that are still in other groups.
     5. Connected components of the confirmed links are the groups.
 
     With 32 bands of 4 places, two documents at the similarity of 0.8 meet in a band with a
@@ -274,6 +304,11 @@ def _labelled_rows(
     links = ties.filter("alike").select("one", "other")
     further = compared(_pairs_by_rarest(texts, ties, connected_components(links, "one", "other"), shingle_words, similarity))
     links = links.unionByName(further.filter("alike").select("one", "other"))
+    rare, rare_at = staged(_in_groups(_rare_shingles(texts, ties, shingle_words, similarity), connected_components(links, "one", "other")), "rare-shingles")
+    folders.append(rare_at)
+    known = ties.unionByName(further)
+    rest = compared(_pairs_across(rare, similarity).join(known, ["one", "other"], "left_anti"))
+    links = links.unionByName(rest.filter("alike").select("one", "other"))
     labels = connected_components(links, "one", "other").toDF("first", "label")
     grouped = copies.join(labels, "first", "left").groupBy(F.col("id").alias("key")).agg(F.min(F.coalesce("label", "first")).alias("label"))
     rows = docs.select(F.col(id_col).alias("id"), key.alias("key")).join(grouped, "key", "left")

@@ -220,6 +220,18 @@ def test_links_in_a_loose_cluster_are_found(spark):
     assert len(linked) >= 30 and sum(group[a] == group[b] for a, b in linked) >= 0.98 * len(linked)
 
 
+def test_pairs_among_common_words_are_all_found(spark):
+    # Made-up texts: every word is held by hundreds of texts that are unlike each other.
+    rng = random.Random(5)
+    texts = [" ".join(f"w{w}" for w in rng.sample(range(40), 20)) for _ in range(600)]
+    for k in range(580, 600):
+        words = texts[k].split()
+        texts.append(" ".join([*words[:19], next(f"w{w}" for w in range(40) if f"w{w}" not in words)]))
+    rows = near_duplicates.near_duplicate_groups(docs(spark, texts), shingle_words=1).collect()
+    group = {r.doc_id: r.group_id for r in rows}
+    assert all(group[k] == group[k + 20] for k in range(580, 600))
+
+
 def test_a_source_is_filled_past_documents_that_are_too_long(spark):
     rng = random.Random(2)
     for trial in range(3):
