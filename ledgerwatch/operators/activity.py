@@ -17,12 +17,14 @@ def is_cross_currency() -> Column:
 def daily_activity(fact: DataFrame) -> DataFrame:
     """One row per sender and day with at least one fact.
 
-    The three distinct counts are planned by Catalyst as one ``Expand`` with partial
-    aggregation before the shuffle, so a sender with a large share of all rows still
-    spreads over many tasks: each map task sends at most one partial row per day and
-    distinct value.
+    The facts are dealt out by account and day once, and all aggregates work where the rows
+    then are. Formats and currencies are few, so they are gathered as sets: Spark copies and
+    shuffles every row again for each further ``count_distinct``. A sender with a large share
+    of all rows still spreads over its days.
     """
-    return fact.groupBy("customer_id", "feature_date").agg(
+    columns = ["customer_id", "feature_date", "counterparty_id", "amount", "payment_format", "payment_currency"]
+    dealt = fact.select(*columns, is_cross_currency().alias("crosses")).repartition("customer_id", "feature_date")
+    return dealt.groupBy("customer_id", "feature_date").agg(
         F.count(F.lit(1)).cast("long").alias("tx_count_1d"),
         F.sum("amount").alias("tx_amount_sum_1d"),
         F.avg("amount").alias("tx_amount_avg_1d"),
@@ -30,7 +32,7 @@ def daily_activity(fact: DataFrame) -> DataFrame:
         F.min("amount").alias("tx_amount_min_1d"),
         F.stddev_samp("amount").alias("tx_amount_std_1d"),
         F.count_distinct("counterparty_id").cast("long").alias("unique_counterparties_1d"),
-        F.count_distinct("payment_format").cast("long").alias("unique_payment_formats_1d"),
-        F.count_if(is_cross_currency()).cast("long").alias("cross_currency_tx_count_1d"),
-        F.count_distinct("payment_currency").cast("long").alias("unique_payment_currencies_1d"),
+        F.size(F.collect_set("payment_format")).cast("long").alias("unique_payment_formats_1d"),
+        F.count_if("crosses").cast("long").alias("cross_currency_tx_count_1d"),
+        F.size(F.collect_set("payment_currency")).cast("long").alias("unique_payment_currencies_1d"),
     ).select(*DAILY_COLUMNS)
