@@ -232,6 +232,14 @@ def test_pairs_among_common_words_are_all_found(spark):
     assert all(group[k] == group[k + 20] for k in range(580, 600))
 
 
+def test_holders_in_different_groups_are_all_paired(spark):
+    # Forty holders of one shingle: thirty are one group, the others are alone.
+    rows = [(k, 7, 10, 10, True, 0 if k < 30 else k) for k in range(40)]
+    rare = spark.createDataFrame(rows, "id long, item long, rest long, total long, apart boolean, centre long")
+    found = {tuple(r) for r in near_duplicates._pairs_across(rare, 0.8).collect()}
+    assert found == {(a, b) for b in range(30, 40) for a in range(b)}
+
+
 def test_a_source_is_filled_past_documents_that_are_too_long(spark):
     rng = random.Random(2)
     for trial in range(3):

@@ -109,3 +109,14 @@ def test_label_is_never_published(spark):
     df = spark.createDataFrame([("a", dt.date(2022, 1, 1), 1)], "customer_id string, feature_date date, is_laundering int")
     with pytest.raises(LabelLeakError):
         publish_features(df, ["customer_id", "feature_date", "is_laundering"])
+
+
+def test_daily_activity_shuffles_each_transfer_once(spark):
+    rows = [("a", "2023-05-01", cp, x, fmt, cur, "Euro") for cp, x, fmt, cur in (("b", 1.0, "Wire", "Euro"), ("c", 3.0, "Wire", "Yen"), ("c", 5.0, None, "Yen"))]
+    fact = spark.createDataFrame(rows, "customer_id string, feature_date string, counterparty_id string, amount double, payment_format string, payment_currency string, receiving_currency string")
+    daily = daily_activity(fact)
+    row = daily.first()
+    assert (row.tx_count_1d, row.tx_amount_sum_1d, row.cross_currency_tx_count_1d) == (3, 9.0, 2)
+    assert (row.unique_counterparties_1d, row.unique_payment_formats_1d, row.unique_payment_currencies_1d) == (2, 1, 2)
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
