@@ -51,5 +51,5 @@ def test_latest_snapshot_prunes_date_partitions(spark):
 
 def test_daily_distinct_counts_aggregate_before_shuffling(spark):
     plan = _plan(jobs.daily_activity(spark, tables_dir(SCALE)))
-    assert "Expand" in plan
+    assert "Expand" not in plan
     assert "partial_count" in plan
