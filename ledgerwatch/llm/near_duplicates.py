@@ -201,16 +201,21 @@ def _pairs_by_rarest(texts: DataFrame, ties: DataFrame, labels: DataFrame, size:
     """Pairs of documents that stand near each other among the holders of a rare shingle.
     ``labels`` holds the groups that ``ties`` make, inside which no pair is needed.
 
-    The holders of each shingle stand in a random order of its own. In a large cluster of loose
-    copies each document thus meets a number of others that depends on its length alone, which
-    connects most of the cluster without comparing all its pairs. :func:`_pairs_across` has
-    the others.
+    The holders of each shingle stand in a random order of its own. Each meets its neighbours
+    there, and the holders that have the smallest share of shingles rarer than this one: they
+    have changed least and are thus like most others of a cluster of loose copies. The number
+    met depends on a document's length alone, and connects nearly all that can be connected.
+    :func:`_pairs_across` compares all the others.
     """
-    beside = Window.partitionBy("item", "crowd").orderBy("drawn", "id").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
-    near = F.collect_list(F.struct("id", "rest", "total", "centre", "apart")).over(beside)
-    rare = _in_groups(_rare_shingles(texts, ties, size, similarity), labels).withColumn("near", near)
-    met = _worth_comparing(rare.filter("apart").withColumn("near", F.explode("near")), similarity)
-    return met.join(ties, ["one", "other"], "left_anti")
+    holder = F.struct("id", "rest", "total", "centre", "apart")
+    crowd = Window.partitionBy("item", "crowd")
+    beside = crowd.orderBy("drawn", "id").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
+    changed = crowd.orderBy(F.desc(F.col("rest") / F.col("total")), "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    least_changed = F.array_compact(F.array(*[F.nth_value(holder, k + 1).over(changed) for k in range(_NEIGHBOURS)]))
+    rare = _in_groups(_rare_shingles(texts, ties, size, similarity), labels)
+    rare = rare.withColumns({"near": F.collect_list(holder).over(beside), "least_changed": least_changed})
+    met = rare.filter("apart").withColumn("near", F.explode(F.concat("near", "least_changed")))
+    return _worth_comparing(met, similarity).join(ties, ["one", "other"], "left_anti")
 
 
 def _pairs_across(rare: DataFrame, similarity: float) -> DataFrame:

@@ -232,6 +232,17 @@ def test_pairs_among_common_words_are_all_found(spark):
     assert all(group[k] == group[k + 20] for k in range(580, 600))
 
 
+def test_copies_meet_the_copy_that_has_changed_least(spark):
+    # Made-up texts: one repeated line and up to forty words of their own, none in the first.
+    own = [[f"own{k}x{j}" for j in range(k % 40 + 1 if k else 0)] for k in range(200)]
+    rows = [(k, " ".join(["made up"] * 200 + words).encode()) for k, words in enumerate(own)]
+    texts = spark.createDataFrame(rows, "id long, text binary")
+    ties = spark.createDataFrame([(1000, k, False) for k in range(200)], "one long, other long, alike boolean")
+    labels = spark.createDataFrame([], "node long, label long")
+    found = {tuple(r) for r in near_duplicates._pairs_by_rarest(texts, ties, labels, 5, 0.8).collect()}
+    assert {(0, k) for k in range(1, 200)} <= found
+
+
 def test_holders_in_different_groups_are_all_paired(spark):
     # Forty holders of one shingle: thirty are one group, the others are alone.
     rows = [(k, 7, 10, 10, True, 0 if k < 30 else k) for k in range(40)]
