@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 _FOLD = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
 )
-#: Bytes hashed at a time, and bytes of text handed on together.
-_BLOCK, _GROUP = 1 << 20, 4 << 20
+#: Bytes hashed at a time, and bytes of text handed on together. Working memory is some fifty
+#: times the latter in each Python worker, and an executor runs several.
+_BLOCK, _GROUP = 1 << 18, 2 << 20
 _BASE = 0x9E3779B97F4A7C55
 
 
