@@ -53,3 +53,11 @@ def test_daily_distinct_counts_aggregate_before_shuffling(spark):
     plan = _plan(jobs.daily_activity(spark, tables_dir(SCALE)))
     assert "Expand" not in plan
     assert "partial_count" in plan
+
+
+def test_statements_cluster_transfers_that_are_built_once(spark, monkeypatch):
+    clustered = []
+    write = jobs.statements.write_clustered_by_both
+    monkeypatch.setattr(jobs.statements, "write_clustered_by_both", lambda df, path: clustered.append(_plan(df)) or write(df, path))
+    assert jobs.account_statement(spark, tables_dir(SCALE)).count() > 0
+    assert len(clustered) == 1 and "Exchange" not in clustered[0]
