@@ -170,10 +170,13 @@ def _rare_shingles(texts: DataFrame, ties: DataFrame, size: int, similarity: flo
     asked similarity share their rarest common shingle among the rarest of each, with enough
     of both left from there on. A passage that many documents hold comes late in this order,
     so its holders meet on it only if it makes up nearly all of them.
+
+    Which documents these are is stored, as it is asked several times and ``ties`` may be many.
     """
     mixed_up = ties.groupBy("one").agg(F.max(~F.col("alike")).alias("mixed_up"))
     seen = ties.join(mixed_up, "one").groupBy(F.col("other").alias("id"))
     seen = seen.agg(F.max("mixed_up").alias("open"), F.max(~F.col("alike")).alias("apart")).filter("open").select("id", "apart")
+    seen, _ = staged(seen, "open-documents")
     held = texts.join(broadcast_ids(seen.select("id")), "id", "left_semi")
     counted = mapped(held, partial(_holders, size=size), "counter int, n bigint").groupBy("counter").agg(F.sum("n").alias("n"))
     common = counted.filter("n > 1").toArrow()

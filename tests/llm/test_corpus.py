@@ -212,6 +212,21 @@ def test_a_loose_cluster_of_twice_the_size_makes_twice_the_pairs(spark):
     assert 0 < pairs[1] < 2.4 * pairs[0]
 
 
+def test_ties_are_read_once_to_tell_which_documents_are_open(spark):
+    texts = spark.createDataFrame([(k, t.encode()) for k, t in enumerate(loose_copies(random.Random(4), 20))], "id long, text binary")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ties = spark.createDataFrame([(0, k, k == 1) for k in range(1, 20)], "one long, other long, alike boolean")
+    rare = near_duplicates._rare_shingles(texts, ties.mapInArrow(counted, ties.schema), 5, 0.8)
+    # Once for the centres that are unlike a document, and once for the documents tied to them.
+    assert rare.count() > 0 and read.value <= 2 * 19
+
+
 def test_links_in_a_loose_cluster_are_found(spark):
     texts = loose_copies(random.Random(9), 800)
     bags = [bag(t) for t in texts]
