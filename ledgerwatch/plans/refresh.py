@@ -176,9 +176,7 @@ def _with_folder(cleaned: DataFrame) -> DataFrame:
 
 
 def _copy_cleaned(spark: SparkSession, wh: Warehouse) -> None:
-    spark.read.parquet(wh.cleaned).select(*CLEANED_COLUMNS, "_folder").write.mode("overwrite").parquet(
-        wh.cleaned_copy
-    )
+    write_table(spark.read.parquet(wh.cleaned).select(*CLEANED_COLUMNS, "_folder"), wh.cleaned_copy)
 
 
 def _layer_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
@@ -295,7 +293,7 @@ def _append_cleaned(rows: DataFrame, wh: Warehouse, dates: list[str]) -> None:
     if (missing := _not_stored(rows, wh.cleaned, dates)) is not None:
         write_partitioned(_with_event_date(missing), wh.cleaned, "event_date", CLEANED_CLUSTER, mode="append")
     if (missing := _not_stored(rows, wh.cleaned_copy, dates)) is not None:
-        missing.write.mode("append").parquet(wh.cleaned_copy)
+        write_table(missing, wh.cleaned_copy, "append")
 
 
 def clean_daily_partitions(
@@ -392,7 +390,7 @@ def _append_landed(spark: SparkSession, source: str, target: str, file_col: str)
         if table_exists(spark, target):
             known = spark.read.parquet(target).select(file_col, "loaded_at").distinct()
             rows = rows.join(known, [file_col, "loaded_at"], "left_anti").select(*rows.columns)
-        rows.write.mode("append").parquet(target)
+        write_table(rows, target, "append")
 
 
 def _finish(spark: SparkSession, wh: Warehouse, run: str, folders: list[str], state: str) -> None:
@@ -622,8 +620,8 @@ def _land(lines: DataFrame, wh: Warehouse, mode: str, run_ts: dt.datetime, folde
     rows, quarantine = feeds.land_bronze(lines, mode, folder_date)
     landed = rows.withColumn("loaded_at", F.lit(run_ts).cast("timestamp"))
     write_mode = "overwrite" if mode == "full" else "append"
-    landed.write.mode(write_mode).parquet(wh.bronze)
-    quarantine.withColumn("loaded_at", F.lit(run_ts).cast("timestamp")).write.mode(write_mode).parquet(wh.quarantine)
+    write_table(landed, wh.bronze, write_mode)
+    write_table(quarantine.withColumn("loaded_at", F.lit(run_ts).cast("timestamp")), wh.quarantine, write_mode)
 
 
 def _coverage_row(report: DataFrame, label: str) -> dict:

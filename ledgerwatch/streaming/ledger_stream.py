@@ -138,7 +138,7 @@ def refresh_daily_rows(
     staged, folder = _stage(spark, rows, "stream-daily")
     write_partitioned(staged, tables.daily, "feature_date", ["customer_id"], dynamic=True)
     fresh_staged = staged.join(touched, ["customer_id", "feature_date"], "left_semi")
-    fresh_staged.write.mode("overwrite").parquet(f"{tables.daily_updates}/batch_id={batch_id}")
+    write_table(fresh_staged, f"{tables.daily_updates}/batch_id={batch_id}")
     remove_work_dir(spark, folder)
 
 

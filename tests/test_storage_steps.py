@@ -44,6 +44,19 @@ def test_land_rebuild_and_repair(spark):
     assert refresh.read_cleaned(spark, wh).count() == n_cleaned
 
 
+def test_transaction_keys_are_stored_in_half_their_length(spark):
+    folder, n = tempfile.mkdtemp(prefix="lw-keys-"), 40_000
+    # Made-up keys: the last ones are not lower-case hexadecimal bytes and must stay as they are.
+    odd = [None, "", "abc", "AB12", "key-1", "ab12\n"]
+    facts = spark.range(n).select(F.md5(F.col("id").cast("string")).alias("transaction_key"), F.lit("2023-05-01").alias("feature_date"))
+    facts = facts.unionByName(spark.createDataFrame([(k, "2023-05-02") for k in odd], "transaction_key string, feature_date string"))
+    write_partitioned(facts, folder, "feature_date", ["transaction_key"])
+    stored = spark.read.parquet(folder).select("transaction_key", F.col("feature_date").cast("string"))
+    assert stored.exceptAll(facts).isEmpty() and facts.exceptAll(stored).isEmpty()
+    files = [os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    assert sum(map(os.path.getsize, files)) < 0.7 * 32 * n
+
+
 def test_one_of_several_runs_gets_the_work(spark):
     folder, hour = tempfile.mkdtemp(prefix="lw-claims-"), dt.timedelta(hours=1)
     together = Barrier(6)
