@@ -12,7 +12,7 @@ from ledgerwatch.functions.expressions import (
     positive,
     transaction_key,
 )
-from ledgerwatch.schemas import FACT_COLUMNS, VALUE_COLUMNS
+from ledgerwatch.schemas import FACT_COLUMNS
 
 # After the newest ingestion, the smallest format, currencies, label and amount win, NULLs last.
 TIE_BREAK_COLUMNS = ["payment_format", "payment_currency", "receiving_currency", "is_laundering", "amount_received"]
@@ -27,12 +27,9 @@ def natural_key(time: str = "timestamp") -> list[Column]:
     return [F.col("from_id"), F.col("to_id"), amount_text("amount_received"), F.col(time)]
 
 
-def fact_tie_break() -> list:
+def fact_tie_break(columns: list[str] = TIE_BREAK_COLUMNS + FINAL_TIE_BREAK_COLUMNS) -> list:
     """Sort order that picks a natural transaction's surviving version."""
-    return [
-        F.col("_ingested_at").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS + FINAL_TIE_BREAK_COLUMNS],
-    ]
+    return [F.col("_ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in columns]]
 
 
 def filter_valid_facts(cleaned: DataFrame) -> DataFrame:
@@ -52,13 +49,13 @@ def bronze_fact_day() -> Column:
     return F.when(valid, F.to_date(event_time_from_text("timestamp")))
 
 
-def dedup_latest(rows: DataFrame) -> DataFrame:
-    """Keep the newest ingestion per natural transaction.
+def dedup_latest(rows: DataFrame, tie_break: list[str] = TIE_BREAK_COLUMNS + FINAL_TIE_BREAK_COLUMNS) -> DataFrame:
+    """Keep the newest ingestion per natural transaction, the first by ``tie_break`` if several.
 
     ``row_number() == 1`` lets Catalyst add a partial top-1 (``WindowGroupLimit``)
     before the shuffle, so re-sent rows are dropped map-side.
     """
-    w = Window.partitionBy(*natural_key()).orderBy(*fact_tie_break())
+    w = Window.partitionBy(*natural_key()).orderBy(*fact_tie_break(tie_break))
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -81,34 +78,26 @@ def to_fact_columns(rows: DataFrame, *kept: Column) -> DataFrame:
 
 
 def transaction_fact(cleaned: DataFrame) -> DataFrame:
-    """Cleaned transactions to the fact table (filter, de-duplicate, key, default)."""
-    return to_fact_columns(dedup_latest(filter_valid_facts(cleaned))).select(*FACT_COLUMNS)
+    """Cleaned transactions to the fact table (filter, de-duplicate, key, default).
+
+    Versions that tie on :data:`TIE_BREAK_COLUMNS` make the same fact, so the columns that only
+    tell such versions apart are not shuffled."""
+    return to_fact_columns(dedup_latest(filter_valid_facts(cleaned), TIE_BREAK_COLUMNS)).select(*FACT_COLUMNS)
 
 
 def transaction_fact_from_bronze(bronze: DataFrame) -> DataFrame:
     """Bronze rows straight to the fact table with a single shuffle of the ledger.
 
-    Equal to ``transaction_fact(clean_transactions(bronze))``. The copy key (all eleven
-    value columns) and the transaction key (sender, receiver, received amount, parsed
-    time) share (sender, receiver, amount text, parsed time), so one hash repartition
-    on those satisfies both the copy aggregation and the version window; the parsed
-    time is a function of the raw text and adds no groups. The key still spreads a
-    busy sender over its receivers, amounts and minutes. Exact copies are no longer
-    combined map-side, which costs little since they are rare.
+    Equal to ``transaction_fact(clean_transactions(bronze))``. Of a row's exact copies the
+    cleaning keeps the latest landing, and of a transaction's versions the fact keeps the
+    latest ingestion, so one choice of the latest row does for both. Rows that no fact can come
+    of are dropped first, and only what a fact shows is shuffled. Dealing the rows out by
+    sender, receiver and time spreads a busy sender over its receivers and minutes.
     """
-    keyed = bronze.select(
-        *VALUE_COLUMNS,
-        F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-        event_time_from_text("timestamp").alias("_ts"),
-        amount_text("amount_received").alias("_ar"),
-    ).repartition("from_id", "to_id", "_ar", "_ts")
-    cleaned = (
-        keyed.groupBy(*VALUE_COLUMNS, "_ts", "_ar")
-        .agg(F.max("loaded_at").alias("_ingested_at"))
-        .dropna(subset=["from_id", "to_id", "amount_paid"])
-        .filter(positive("amount_paid"))
-        .filter(positive("amount_received") & F.col("_ts").isNotNull())
-    )
-    w = Window.partitionBy("from_id", "to_id", "_ar", "_ts").orderBy(*fact_tie_break())
-    best = cleaned.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-    return to_fact_columns(best.drop("timestamp").withColumnRenamed("_ts", "timestamp")).select(*FACT_COLUMNS)
+    valid = bronze.filter(positive("amount_paid") & positive("amount_received") & F.col("from_id").isNotNull() & F.col("to_id").isNotNull())
+    rows = valid.select(
+        "from_id", "to_id", *TIE_BREAK_COLUMNS,
+        event_time_from_text("timestamp").alias("timestamp"),
+        F.col("loaded_at").cast("timestamp").alias("_ingested_at"),
+    ).filter(F.col("timestamp").isNotNull()).repartition("from_id", "to_id", "timestamp")
+    return to_fact_columns(dedup_latest(rows, TIE_BREAK_COLUMNS)).select(*FACT_COLUMNS)

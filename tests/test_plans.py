@@ -38,6 +38,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "PushedFilters: [IsNotNull(amount_paid), IsNotNull(amount_received)" in fact_plan
 
 
+def test_facts_shuffle_only_what_they_show(spark):
+    plan = _plan(jobs.transaction_fact(spark, tables_dir(SCALE)))
+    assert "from_id" in plan and "from_bank" not in plan
+
+
 def test_latest_snapshot_prunes_date_partitions(spark):
     serving = jobs.publish_features(spark, tables_dir(SCALE))
     path = os.path.join(tempfile.mkdtemp(prefix="lw-plan-"), "serving")
