@@ -21,9 +21,13 @@ def daily_activity(fact: DataFrame) -> DataFrame:
     then are. Formats and currencies are few, so they are gathered as sets: Spark copies and
     shuffles every row again for each further ``count_distinct``. A sender with a large share
     of all rows still spreads over its days.
+
+    Gathering sets takes much more memory than the rows take on disk. The number of partitions
+    is therefore the session's: merged into fewer by their size on disk, they would spill.
     """
+    partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = ["customer_id", "feature_date", "counterparty_id", "amount", "payment_format", "payment_currency"]
-    dealt = fact.select(*columns, is_cross_currency().alias("crosses")).repartition("customer_id", "feature_date")
+    dealt = fact.select(*columns, is_cross_currency().alias("crosses")).repartition(partitions, "customer_id", "feature_date")
     return dealt.groupBy("customer_id", "feature_date").agg(
         F.count(F.lit(1)).cast("long").alias("tx_count_1d"),
         F.sum("amount").alias("tx_amount_sum_1d"),

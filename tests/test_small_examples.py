@@ -120,3 +120,8 @@ def test_daily_activity_shuffles_each_transfer_once(spark):
     assert (row.unique_counterparties_1d, row.unique_payment_formats_1d, row.unique_payment_currencies_1d) == (2, 1, 2)
     plan = daily._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_daily_activity_keeps_its_partitions_small(spark):
+    daily = daily_activity(spark.createDataFrame([("a", "2023-05-01", "b", 1.0, "Wire", "Euro", "Euro")], "customer_id string, feature_date string, counterparty_id string, amount double, payment_format string, payment_currency string, receiving_currency string"))
+    assert daily.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
