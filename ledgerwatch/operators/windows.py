@@ -57,6 +57,17 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def risk_ratios() -> dict[str, Column]:
+    """The features that are ratios of other features of the same row, by name."""
+    return {
+        "cross_currency_ratio_30d": _ratio(F.col("cross_currency_tx_count_30d"), F.col("tx_count_30d")),
+        "cross_currency_ratio_90d": _ratio(F.col("cross_currency_tx_count_90d"), F.col("tx_count_90d")),
+        "counterparty_concentration_30d": _ratio(F.col("unique_counterparties_30d"), F.col("tx_count_30d")),
+        "amount_max_to_avg_ratio_7d": _ratio(F.col("tx_amount_max_7d"), F.col("tx_amount_avg_7d")),
+        "velocity_spike_ratio_7d": _ratio(F.col("tx_count_7d"), F.col("tx_count_30d") / F.lit(30.0)),
+    }
+
+
 def customer_features(daily: DataFrame, run_ts: dt.datetime | Column, daily_columns: Sequence[str] = ()) -> DataFrame:
     """Daily activity to the 34-column computed feature table, followed by any
     ``daily_columns`` that it shall also keep.
@@ -102,21 +113,7 @@ def customer_features(daily: DataFrame, run_ts: dt.datetime | Column, daily_colu
     )
     return windowed.select(
         *[c for c in windowed.columns],
-        _ratio(F.col("cross_currency_tx_count_30d"), F.col("tx_count_30d")).alias(
-            "cross_currency_ratio_30d"
-        ),
-        _ratio(F.col("cross_currency_tx_count_90d"), F.col("tx_count_90d")).alias(
-            "cross_currency_ratio_90d"
-        ),
-        _ratio(F.col("unique_counterparties_30d"), F.col("tx_count_30d")).alias(
-            "counterparty_concentration_30d"
-        ),
-        _ratio(F.col("tx_amount_max_7d"), F.col("tx_amount_avg_7d")).alias(
-            "amount_max_to_avg_ratio_7d"
-        ),
-        _ratio(F.col("tx_count_7d"), F.col("tx_count_30d") / F.lit(30.0)).alias(
-            "velocity_spike_ratio_7d"
-        ),
+        *[ratio.alias(name) for name, ratio in risk_ratios().items()],
         F.lit(FEATURE_VERSION).alias("feature_version"),
         F.lit(SOURCE_MODEL).alias("source_model"),
         stamp.alias("feature_created_at"),

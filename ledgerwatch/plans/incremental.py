@@ -27,10 +27,10 @@ from ledgerwatch.operators.activity import daily_activity
 from ledgerwatch.operators.facts import transaction_fact
 from ledgerwatch.operators.pairs import pair_days, pair_summary, summed_pairs
 from ledgerwatch.operators.serving import publish_features
-from ledgerwatch.operators.windows import customer_features
+from ledgerwatch.operators.windows import customer_features, risk_ratios
 from ledgerwatch.schemas import COMPUTED_COLUMNS, DAILY_COLUMNS, PAIR_COLUMNS, SERVING_COLUMNS
 from ledgerwatch.session import remove_work_dir
-from ledgerwatch.sources.tables import staged, table_exists, write_partitioned, write_table
+from ledgerwatch.sources.tables import COMPRESSION, staged, table_exists, write_partitioned, write_table
 
 LOOKBACK_DAYS = 90
 # Days of history a 90-day window needs before its first day.
@@ -179,6 +179,13 @@ def changed_features(
     return start, rows
 
 
+def write_features(rows: DataFrame, path: str, dynamic: bool = False, clustered: bool = False, looked_up_by: str | None = None) -> None:
+    """Write computed or serving rows by feature date. With ``clustered`` they come from a table
+    that was written like this."""
+    how = {"compression": COMPRESSION, "derived": risk_ratios(), "clustered": clustered, "looked_up_by": looked_up_by}
+    write_partitioned(rows, path, "feature_date", ["customer_id"], dynamic=dynamic, **how)
+
+
 def incremental_features(
     spark: SparkSession,
     computed_path: str,
@@ -189,25 +196,28 @@ def incremental_features(
     daily_columns: Sequence[str] = (),
 ) -> tuple[dt.date | None, DataFrame]:
     """Refresh the computed feature table by :func:`changed_features`. Returns the first
-    rewritten date and the rewritten rows, staged, ready to publish.
+    rewritten date and the table's rows from then on, ready to publish.
 
     ``daily_columns`` are daily measures that the table takes on besides its own columns.
     Date folders before the first rewritten one stay as they are and read as NULL there."""
     start, rows = changed_features(read_if_stored(spark, computed_path), facts, new_facts, run_ts, mode, daily_columns)
-    rows, _ = staged(rows, "features")
-    write_partitioned(rows, computed_path, "feature_date", ["customer_id"], dynamic=start is not None)
-    return start, rows
+    rows, folder = staged(rows, "features")
+    write_features(rows, computed_path, dynamic=start is not None)
+    remove_work_dir(spark, folder)
+    stored = read_if_stored(spark, computed_path).select(*[F.col(c).cast(t) for c, t in rows.dtypes])
+    return start, stored if start is None else stored.filter(F.col("feature_date") >= F.lit(start))
 
 
-def incremental_publish(spark: SparkSession, serving_path: str, computed: DataFrame, start: dt.date | None) -> None:
+def incremental_publish(spark: SparkSession, serving_path: str, computed: DataFrame, start: dt.date | None, clustered: bool = False) -> None:
     """Republish serving rows dated ``start`` or later from ``computed`` (the whole
     computed table, or just the rows a refresh rewrote); a ``None`` start (or a
-    missing serving table) republishes everything."""
+    missing serving table) republishes everything. With ``clustered`` the rows are read from the
+    stored computed table, whose layout the serving table then takes over without a shuffle."""
     if start is None or not table_exists(spark, serving_path):
-        write_partitioned(publish_features(computed), serving_path, "feature_date", ["customer_id"])
+        write_features(publish_features(computed), serving_path, clustered=clustered)
         return
     rows = publish_features(computed.filter(F.col("feature_date") >= F.lit(start)))
-    _overwrite_dates(rows.select(*SERVING_COLUMNS), serving_path, "feature_date", ["customer_id"])
+    write_features(rows.select(*SERVING_COLUMNS), serving_path, dynamic=True, clustered=clustered)
 
 
 # --------------------------------------------------------------------------- pairs

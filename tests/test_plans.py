@@ -5,7 +5,9 @@ import tempfile
 
 from ledgerwatch import jobs
 from ledgerwatch.operators.scoring import latest_snapshot
-from ledgerwatch.operators.windows import customer_features
+from ledgerwatch.operators.windows import customer_features, risk_ratios
+from ledgerwatch.plans import incremental as inc
+from ledgerwatch.schemas import SERVING_COLUMNS
 from ledgerwatch.sources.tables import write_partitioned
 from tests.support import tables_dir
 
@@ -66,3 +68,19 @@ def test_statements_cluster_transfers_that_are_built_once(spark, monkeypatch):
     monkeypatch.setattr(jobs.statements, "write_clustered_by_both", lambda df, path: clustered.append(_plan(df)) or write(df, path))
     assert jobs.account_statement(spark, tables_dir(SCALE)).count() > 0
     assert len(clustered) == 1 and "Exchange" not in clustered[0]
+
+
+def test_serving_rows_keep_the_layout_of_the_computed_table(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="lw-layout-")
+    computed = jobs.customer_features(spark, tables_dir(SCALE))
+    inc.write_features(computed, f"{folder}/computed")
+    stored = spark.read.parquet(f"{folder}/computed")
+    shuffles = []
+    reshuffle = type(stored).repartitionByRange
+    monkeypatch.setattr(type(stored), "repartitionByRange", lambda df, *how: shuffles.append(df.columns) or reshuffle(df, *how))
+    inc.incremental_publish(spark, f"{folder}/serving", stored, None, clustered=True)
+    assert shuffles == []
+    inc.incremental_publish(spark, f"{folder}/afresh", stored, None)
+    assert len(shuffles) == 1 and not set(risk_ratios()) & set(shuffles[0])
+    serving, afresh = (spark.read.parquet(f"{folder}/{name}").select(*SERVING_COLUMNS) for name in ("serving", "afresh"))
+    assert serving.count() > 0 and serving.exceptAll(afresh).isEmpty() and afresh.exceptAll(serving).isEmpty()
