@@ -59,7 +59,6 @@ from ledgerwatch.sources.tables import latest_loaded_at, staged, table_exists, w
 log = logging.getLogger(__name__)
 
 FACT_CLUSTER = ["customer_id", "payment_format"]
-FEATURE_CLUSTER = ["customer_id"]
 CLEANED_CLUSTER = ["from_id", "to_id"]
 PAIR_CLUSTER = ["customer_id", "counterparty_id"]
 
@@ -196,19 +195,23 @@ def _build(spark: SparkSession, draft: Warehouse, run_ts: dt.datetime) -> dict[s
     write_table(summed_pairs(spark.read.parquet(draft.pair_days)), draft.pairs)
     write_table(customer_features(daily_activity(fact), run_ts), draft.computed)
     computed = read_computed(spark, draft)
-    write_table(publish_features(computed), draft.serving)
-    pairs, serving = spark.read.parquet(draft.pairs), read_serving(spark, draft)
+    pairs, serving = spark.read.parquet(draft.pairs), publish_features(computed)
     profiling.assert_tests_pass(profiling.schema_tests(fact, pairs, computed, serving))
     return _layer_counts({"cleaned": cleaned, "fact": fact, "pairs": pairs, "computed": computed, "serving": serving})
 
 
 def _publish(spark: SparkSession, draft: Warehouse, wh: Warehouse, dynamic: bool = False) -> None:
     """Write the draft's built tables over those of ``wh``; with ``dynamic`` only the date
-    folders that the draft holds."""
-    for source, target, cluster in (
-        (draft.fact, wh.fact, FACT_CLUSTER), (draft.pair_days, wh.pair_days, PAIR_CLUSTER), (draft.computed, wh.computed, FEATURE_CLUSTER), (draft.serving, wh.serving, FEATURE_CLUSTER)
-    ):
+    folders that the draft holds. The serving rows are those of the computed table just written,
+    whose layout they keep, so they need no shuffle."""
+    for source, target, cluster in ((draft.fact, wh.fact, FACT_CLUSTER), (draft.pair_days, wh.pair_days, PAIR_CLUSTER)):
         write_partitioned(spark.read.parquet(source), target, "feature_date", cluster, dynamic=dynamic, looked_up_by="customer_id")
+    computed = spark.read.parquet(draft.computed)
+    inc.write_features(computed, wh.computed, dynamic, looked_up_by="customer_id")
+    serving = publish_features(read_computed(spark, wh))
+    if dynamic:
+        serving = serving.filter(F.col("feature_date").isin([r[0] for r in computed.select("feature_date").distinct().collect()]))
+    inc.write_features(serving, wh.serving, dynamic, clustered=True, looked_up_by="customer_id")
     write_table(spark.read.parquet(draft.pairs), wh.pairs, sort_cols=["customer_id", "counterparty_id"])
 
 
@@ -371,10 +374,9 @@ def _build_daily(spark: SparkSession, bronze: DataFrame, wh: Warehouse, folders:
     _, features = inc.changed_features(stored, facts, new_facts, run_ts or max(stamps.values()))
     write_table(features if run_ts else stamped_by_runs(features, runs), draft.computed)
     computed = read_computed(spark, draft)
-    write_table(publish_features(computed), draft.serving)
     # The changed date folders are a complete test: a key can only repeat within one.
     profiling.assert_tests_pass(
-        profiling.schema_tests(changed, spark.read.parquet(draft.pairs), computed, read_serving(spark, draft))
+        profiling.schema_tests(changed, spark.read.parquet(draft.pairs), computed, publish_features(computed))
     )
     rows = cleaned.count()
     entries = [manifest.manifest_entries(spark, [d], rows, stamps.get(d, run_ts)) for d in folders]
@@ -474,8 +476,7 @@ def _build_corrected(spark: SparkSession, bronze: DataFrame, wh: Warehouse, fold
     changed = inc.recompute_features_from(others.unionByName(facts), start, run_ts, features) if start else features.limit(0)
     write_table(changed, draft.computed)
     computed = read_computed(spark, draft)
-    write_table(publish_features(computed), draft.serving)
-    profiling.assert_tests_pass(profiling.schema_tests(facts, spark.read.parquet(draft.pairs), computed, read_serving(spark, draft)))
+    profiling.assert_tests_pass(profiling.schema_tests(facts, spark.read.parquet(draft.pairs), computed, publish_features(computed)))
     write_table(manifest.manifest_entries(spark, folders, cleaned.count(), run_ts), draft.manifest)
 
     replaced = features.filter(F.col("feature_date") >= F.lit(start)) if start else features.limit(0)
@@ -491,7 +492,6 @@ def _build_corrected(spark: SparkSession, bronze: DataFrame, wh: Warehouse, fold
     write_table(others.unionByName(facts), whole.fact)
     write_table(pair_days(read_fact(spark, whole)), whole.pair_days)
     write_table(kept.unionByName(computed), whole.computed)
-    write_table(publish_features(read_computed(spark, whole)), whole.serving)
     write_table(spark.read.parquet(draft.pairs), whole.pairs)
     write_table(spark.read.parquet(draft.manifest), whole.manifest)
     remove_work_dir(spark, draft.root)
